@@ -129,6 +129,20 @@ def fit_scaler(train: DataFrame) -> DataFrame:
     return spark.createDataFrame([(n, float(m), float(scale))], "n bigint, mean double, scale double")
 
 
+def normalised_versions(clean: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
+    """Clean points of versions whose median flux lies in ``[low, high]``.
+
+    The detector scales flux with one global mean and spread, which only makes
+    sense for curves normalised to about 1; raw-count uploads (flux in the
+    thousands) would swamp the statistics and leave a single label value.
+    The median is approximate (partial aggregation, so hot versions cost no
+    more than others); only the version's membership depends on it.
+    """
+    medians = clean.groupBy("upload_id").agg(F.percentile_approx("flux", 0.5, 10000).alias("_med"))
+    keep = medians.where(F.col("_med").between(low, high)).select("upload_id")
+    return clean.join(keep, "upload_id", "left_semi")
+
+
 def fit_detector(train: DataFrame, model_id: str = "fitted", k: float = 0.75, C: float = 1.0,
                  max_iter: int = 1000, tol: float = 1e-12) -> Detector:
     """Train the detector on ``train`` (clean points with ``flux``).

@@ -196,8 +196,17 @@ def fit_scaler(spark: SparkSession, root: str) -> DataFrame:
     return detector.fit_scaler(_clean(spark, root))
 
 
+def training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Training points: clean points of the normalised (flux near 1) versions."""
+    return detector.normalised_versions(_clean(spark, root))
+
+
 def fit_detector(spark: SparkSession, root: str, model_id: str = "fitted") -> DataFrame:
-    """Train the logistic detector on every clean point."""
-    det = detector.fit_detector(_clean(spark, root), model_id=model_id)
+    """Train the logistic detector on the clean points of normalised versions.
+
+    Raw-count versions are left out: with them in, the rule labels take a
+    single value and no detector can be fitted.
+    """
+    det = detector.fit_detector(training_set(spark, root), model_id=model_id)
     return det.to_df(spark)
 
