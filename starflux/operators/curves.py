@@ -70,6 +70,20 @@ def clean_curves(points: DataFrame) -> DataFrame:
     )
 
 
+def order_points(points: DataFrame) -> DataFrame:
+    """Keep points with finite time and flux and number them by ``(time, seq)``.
+
+    For curves whose time axis is already settled (for example parsed files
+    whose time was filled from the line position).
+    """
+    kept = points.where(is_finite(F.col("time")) & is_finite(F.col("flux")))
+    w = _by_upload().orderBy("time", "seq")
+    return kept.select(
+        "upload_id", "curve_id", "seq", "time", "flux",
+        (F.row_number().over(w) - 1).cast("long").alias("pos"),
+    )
+
+
 def current_versions(points: DataFrame) -> DataFrame:
     """``(curve_id, upload_id)`` of each star's latest version (largest id).
 

@@ -99,3 +99,24 @@ def upload_quality_report(points: DataFrame) -> DataFrame:
     return per_point.join(per_upload, "upload_id").select(
         "upload_id", "curve_id", "rows", (F.col("rows") - F.col("points")).alias("repeated"),
         "points", "no_time", "bad_flux", "kept", "tied", "first_received", "last_received")
+
+
+def with_fallback(versions: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Left-join summaries to ``(curve_id, upload_id)`` rows; a version without a
+    clean point gets detected false, confidence 0.0 and null statistics."""
+    s = summaries.drop("curve_id")
+    out = versions.join(s, "upload_id", "left")
+    missing = F.col("count").isNull()
+    return out.select(
+        "curve_id", "upload_id",
+        F.when(missing, F.lit(False)).otherwise(F.col("detected")).alias("detected"),
+        F.when(missing, F.lit(0.0)).otherwise(F.col("detection_confidence")).alias("detection_confidence"),
+        "min_flux", "avg_flux", "count", "estimated_period", "transit_depth", "transit_duration")
+
+
+def current_summaries(points: DataFrame, det: Detector) -> DataFrame:
+    """One summary per star for its latest version (fallback row when it has no clean point)."""
+    from starflux.operators.curves import clean_curves, current_points, current_versions
+
+    s = curve_summary(clean_curves(current_points(points)), det)
+    return with_fallback(current_versions(points), s)

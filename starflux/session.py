@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/starflux-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def store_dir(spark: SparkSession, name: str) -> str:
-    """A stable store folder (kept across runs) under the shared folder."""
-    return f"{checkpoint_root(spark)}/starflux-store/{name}"
+def store_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A stable store folder (kept across runs) under the shared folder.
+
+    ``source`` (the input tables' folder) is folded into the name, so stores
+    built from different inputs never mix.
+    """
+    if source is None:
+        return f"{checkpoint_root(spark)}/starflux-store/{name}"
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+    return f"{checkpoint_root(spark)}/starflux-store/{name}-{digest}"

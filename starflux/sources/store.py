@@ -55,3 +55,51 @@ def write_versions(curves: DataFrame, path: str) -> None:
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("upload_id", "curve_id", "seq", "time", "flux")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def bucket_of(key: str, buckets: int):
+    """Stable bucket number of a key column, used to partition keyed stores."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def upsert(rows: DataFrame, path: str, key: str, buckets: int = 64) -> None:
+    """Merge ``rows`` into the keyed table at ``path`` (insert or replace by ``key``).
+
+    The table is partitioned by a hash bucket of ``key``; only the buckets
+    holding a changed key are rewritten (dynamic partition overwrite), each
+    with its unchanged rows plus the new ones. The merged rows are written to
+    the checkpoint folder first, so the overwrite never reads its own target.
+    If a run stops midway, a bucket holds either its old or its new rows, and
+    rerunning the job brings it up to date.
+    """
+    spark = rows.sparkSession
+    new = rows.withColumn("bucket", bucket_of(key, buckets))
+    if path_exists(spark, path):
+        old = spark.read.parquet(path)
+        touched = new.select("bucket").distinct()
+        keep = (old.join(touched, "bucket", "left_semi")
+                .join(new.select(key), key, "left_anti")
+                .select(*new.columns))
+        merged = keep.unionByName(new)
+    else:
+        merged = new
+    merged = merged.checkpoint(eager=True)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The keyed table at ``path`` without its bucket column, or None if absent."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).drop("bucket")
