@@ -76,8 +76,9 @@ def parse_points(checked: DataFrame, fill_time: bool = False) -> DataFrame:
     field, time is null, or ``seq`` when ``fill_time`` is set. Missing fields
     of short lines give null.
     """
+    stamp = F.col("uploaded_at") if "uploaded_at" in checked.columns else F.lit(None).cast("timestamp")
     ok = checked.where("ok").select(
-        "file_id", "curve_id", "uploaded_at", "data",
+        "file_id", "curve_id", stamp.alias("uploaded_at"), "data",
         F.array_position("header", "flux").cast("int").alias("_fi"),
         F.array_position("header", "time").cast("int").alias("_ti"))
     rows = ok.select("file_id", "curve_id", "uploaded_at", "_fi", "_ti",
