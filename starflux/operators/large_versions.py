@@ -1,0 +1,184 @@
+"""Curve versions too large for one task, and routing of versions by size.
+
+The per-version window plan (``curves``, ``transits``, ``summary``) puts each
+version in one task. Versions with more than ``hot_rows`` points take this
+path instead, where no step needs a whole version in one task:
+
+- copies are removed by an aggregation on ``(upload_id, seq)``;
+- positions and flux ranks come from ``ranking.rank_within`` (range sort);
+- quantile, baseline and noise are rank lookups and grouped aggregates;
+- dips are gaps-and-islands: consecutive below points share
+  ``pos - rank among below points``, so a dip is a group of an aggregation;
+- period, depth and duration medians are rank lookups over the dip table.
+
+Per-version statistics of large versions are one row each (there are at most
+``total_rows / hot_rows`` of them), so they are broadcast back to the points.
+The routing counts points per version with a partial aggregation and reads
+back only the ids of the large ones.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starflux.functions.columns import is_finite, round_half_up
+from starflux.operators import curves, ranking, summary, transits
+from starflux.operators.detector import DEFAULT_THRESHOLD, Detector
+
+DEFAULT_HOT_ROWS = 2_000_000
+KEY = "upload_id"
+
+
+def large_version_ids(points: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> list[int]:
+    """Ids of versions with more than ``hot_rows`` rows (at most total / hot_rows ids)."""
+    sizes = points.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
+    return [r[KEY] for r in sizes.select(KEY).collect()]
+
+
+def split_versions(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS
+                   ) -> tuple[DataFrame, DataFrame | None]:
+    """``(regular, large)`` points; ``large`` is None when no version is large."""
+    if hot_rows is None:
+        return points, None
+    ids = large_version_ids(points, hot_rows)
+    if not ids:
+        return points, None
+    inside = F.col(KEY).isin(ids)
+    return points.where(~inside), points.where(inside)
+
+
+def clean_large(points: DataFrame) -> DataFrame:
+    """``curves.clean_curves`` for large versions."""
+    d = points.select(*curves.POINT_COLUMNS).dropDuplicates([KEY, "seq"])
+    has_time = d.groupBy(KEY).agg((F.count("time") > 0).alias("_ht"))
+    d = d.join(F.broadcast(has_time), KEY)
+    d = d.withColumn("time", F.when(F.col("_ht"), F.col("time")).otherwise(F.col("seq").cast("double")))
+    kept = d.where(F.col("time").isNotNull() & ~F.isnan("time") & is_finite(F.col("flux")))
+    return ranking.rank_within(kept.select(*curves.POINT_COLUMNS), KEY, ["time", "seq"], "pos")
+
+
+def _lerp(lo_val: Column, hi_val: Column, t: Column) -> Column:
+    diff = hi_val - lo_val
+    return F.when(t >= 0.5, hi_val - diff * (1.0 - t)).otherwise(lo_val + diff * t)
+
+
+def annotate_large(clean: DataFrame, q: float = transits.DEFAULT_Q, floor: float = transits.DEFAULT_FLOOR,
+                   n_sigma: float = transits.DEFAULT_N_SIGMA,
+                   min_points: int = transits.DEFAULT_MIN_POINTS) -> DataFrame:
+    """``transits.annotate_dips`` for large versions (same columns)."""
+    ranked = ranking.rank_within(clean, KEY, ["flux", "pos"], "_r")
+    n = ranked.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
+    h = F.lit(q) * (F.col("n") - 1)
+    t1 = n.select(KEY, "n", F.floor(h).cast("long").alias("_lo"), F.ceil(h).cast("long").alias("_hi"),
+                  (h - F.floor(h)).alias("_t"))
+    v1 = ranking.value_at_ranks(ranked, KEY, "_r", "flux", t1, ["_lo", "_hi"])
+    stats = t1.join(v1, KEY).select(KEY, "n", _lerp(F.col("_lo_value"), F.col("_hi_value"), F.col("_t"))
+                                    .alias("upper_q"))
+    upper = ranked.join(F.broadcast(stats), KEY).where(F.col("flux") >= F.col("upper_q"))
+    spread = upper.groupBy(KEY).agg(F.count(F.lit(1)).alias("_m"),
+                                    F.stddev_pop("flux").alias("_sd"))
+    k = F.col("n") - F.col("_m")
+    t2 = stats.join(spread, KEY).select(
+        KEY, "n", "upper_q", F.greatest(F.col("_sd"), F.lit(floor)).alias("noise"),
+        (k + F.floor((F.col("_m") - 1) / 2)).cast("long").alias("_ra"),
+        (k + F.ceil((F.col("_m") - 1) / 2)).cast("long").alias("_rb"))
+    v2 = ranking.value_at_ranks(ranked, KEY, "_r", "flux", t2, ["_ra", "_rb"])
+    per_version = t2.join(v2, KEY).select(
+        KEY, "n", "upper_q", "noise",
+        F.when(F.col("_ra") == F.col("_rb"), F.col("_ra_value"))
+         .otherwise((F.col("_ra_value") + F.col("_rb_value")) / 2.0).alias("baseline"))
+    enough = F.col("n") >= min_points
+    pts = clean.join(F.broadcast(per_version), KEY)
+    pts = pts.withColumn("threshold", F.when(enough, F.col("baseline") - F.lit(n_sigma) * F.col("noise")))
+    pts = pts.withColumn("below", F.coalesce(F.col("flux") < F.col("threshold"), F.lit(False)))
+    below = ranking.rank_within(pts.where("below").select(KEY, "seq", "pos"), KEY, ["pos"], "_br")
+    below = below.withColumn("_island", F.col("pos") - F.col("_br"))
+    islands = below.groupBy(KEY, "_island").agg(F.min("pos").alias("_first_pos"))
+    numbered = ranking.rank_within(islands, KEY, ["_first_pos"], "_dr").select(
+        KEY, "_island", (F.col("_dr") + 1).alias("dip_no"))
+    dip_of = below.join(numbered, [KEY, "_island"]).select(KEY, "seq", "dip_no")
+    out = pts.join(dip_of, [KEY, "seq"], "left")
+    return out.select("upload_id", "curve_id", "seq", "time", "flux", "pos", "n", "upper_q", "noise",
+                      "baseline", "threshold", "below", "dip_no")
+
+
+def rollup_large(annotated: DataFrame, digits: int | None = 6) -> DataFrame:
+    """``transits.transit_rollup`` (without extras) for large versions."""
+    dips = (annotated.where(F.col("dip_no").isNotNull()).groupBy(KEY, "dip_no")
+            .agg(F.min_by("time", "pos").alias("start"), F.max_by("time", "pos").alias("end"),
+                 F.min_by("time", F.struct("flux", "pos")).alias("center"),
+                 (F.max("baseline") - F.min("flux")).alias("depth")))
+    dips = dips.withColumn("duration", F.col("end") - F.col("start"))
+    ranked = ranking.rank_within(dips, KEY, ["center", "dip_no"], "_cr")
+    a, b = ranked.alias("a"), ranked.alias("b")
+    gaps = a.join(b, (F.col(f"a.{KEY}") == F.col(f"b.{KEY}")) & (F.col("a._cr") == F.col("b._cr") + 1)).select(
+        F.col(f"a.{KEY}").alias(KEY), F.col("a._cr").alias("_cr"),
+        (F.col("a.center") - F.col("b.center")).alias("gap"))
+    period = ranking.median_within(gaps, KEY, "gap", "_cr", "period")
+    depth = ranking.median_within(dips, KEY, "depth", "dip_no", "depth")
+    duration = ranking.median_within(dips, KEY, "duration", "dip_no", "duration")
+    base = annotated.groupBy(KEY).agg(F.max("curve_id").alias("curve_id"), F.max("n").alias("n"))
+    n_dips = dips.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_dips"))
+    out = (base.join(n_dips, KEY, "left").join(period, KEY, "left").join(depth, KEY, "left")
+           .join(duration, KEY, "left")
+           .withColumn("n_dips", F.coalesce(F.col("n_dips"), F.lit(0))))
+    if digits is not None:
+        for c in ("period", "depth", "duration"):
+            out = out.withColumn(c, round_half_up(F.col(c), digits))
+    return out.select(KEY, "curve_id", "n", "n_dips", "period", "depth", "duration")
+
+
+def summary_large(clean: DataFrame, det: Detector, threshold: float = DEFAULT_THRESHOLD,
+                  digits: bool = True) -> DataFrame:
+    """``summary.curve_summary`` for large versions."""
+    rolled = rollup_large(annotate_large(clean), 6 if digits else None)
+    base = clean.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("count"), F.avg("flux").alias("_avg"), F.min("flux").alias("_min_flux"),
+        (F.avg(det.proba(F.col("flux"))) * 100.0).alias("_conf"))
+    r = (lambda c, d: round_half_up(c, d)) if digits else (lambda c, d: c)
+    return rolled.join(base, KEY).select(
+        KEY, "curve_id",
+        (F.col("_conf") >= F.lit(threshold)).alias("detected"),
+        r(F.col("_conf"), 2).alias("detection_confidence"),
+        r(F.col("_min_flux"), 6).alias("min_flux"),
+        r(F.col("_avg"), 6).alias("avg_flux"),
+        F.col("count").cast("long").alias("count"),
+        F.col("period").alias("estimated_period"),
+        F.col("depth").alias("transit_depth"),
+        F.col("duration").alias("transit_duration"))
+
+
+# ------------------------------------------------------------------ routing
+
+def clean_points(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Clean points of every version, large versions through the spread plan."""
+    regular, large = split_versions(points, hot_rows)
+    out = curves.clean_curves(regular)
+    return out if large is None else out.unionByName(clean_large(large))
+
+
+def annotated_points(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Clean points with threshold, below flag and dip number, routed by size."""
+    regular, large = split_versions(points, hot_rows)
+    out = transits.annotate_dips(curves.clean_curves(regular)).drop("_r")
+    if large is None:
+        return out
+    return out.unionByName(annotate_large(clean_large(large)))
+
+
+def curve_summaries(points: DataFrame, det: Detector, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """``summary.curve_summary`` of every version, routed by size."""
+    regular, large = split_versions(points, hot_rows)
+    out = summary.curve_summary(curves.clean_curves(regular), det)
+    return out if large is None else out.unionByName(summary_large(clean_large(large), det))
+
+
+def transit_parameters(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """``transits.transit_parameters`` of every version, routed by size."""
+    regular, large = split_versions(points, hot_rows)
+    out = transits.transit_parameters(curves.clean_curves(regular))
+    if large is None:
+        return out
+    rolled = rollup_large(annotate_large(clean_large(large)))
+    return out.unionByName(rolled.select("upload_id", "curve_id", "period", "depth", "duration"))

@@ -114,9 +114,14 @@ def with_fallback(versions: DataFrame, summaries: DataFrame) -> DataFrame:
         "min_flux", "avg_flux", "count", "estimated_period", "transit_depth", "transit_duration")
 
 
-def current_summaries(points: DataFrame, det: Detector) -> DataFrame:
-    """One summary per star for its latest version (fallback row when it has no clean point)."""
-    from starflux.operators.curves import clean_curves, current_points, current_versions
+def current_summaries(points: DataFrame, det: Detector, hot_rows: int | None = None) -> DataFrame:
+    """One summary per star for its latest version (fallback row when it has no clean point).
 
-    s = curve_summary(clean_curves(current_points(points)), det)
+    ``hot_rows`` routes versions larger than that through the spread plan of
+    ``large_versions``.
+    """
+    from starflux.operators import large_versions
+    from starflux.operators.curves import current_points, current_versions
+
+    s = large_versions.curve_summaries(current_points(points), det, hot_rows)
     return with_fallback(current_versions(points), s)

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starflux.operators import curves, detector, summary, transits
+from starflux.operators import curves, detector, large_versions, summary, transits
+from starflux.session import large_version_rows
 from starflux.sources import tables
 
 REPORT_TIME = dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -19,7 +20,15 @@ def _points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
-    return curves.clean_curves(_points(spark, root))
+    return large_versions.clean_points(_points(spark, root), large_version_rows(spark))
+
+
+def _annotated(spark: SparkSession, root: str) -> DataFrame:
+    return large_versions.annotated_points(_points(spark, root), large_version_rows(spark))
+
+
+def _summaries(spark: SparkSession, root: str) -> DataFrame:
+    return large_versions.curve_summaries(_points(spark, root), _detector(spark, root), large_version_rows(spark))
 
 
 def _detector(spark: SparkSession, root: str, model_id: str = detector.DEFAULT_MODEL_ID):
@@ -38,7 +47,7 @@ def fill_time(spark: SparkSession, root: str) -> DataFrame:
 
 def current_curves(spark: SparkSession, root: str) -> DataFrame:
     """Clean points of each star's latest version."""
-    return curves.current_curves(_points(spark, root))
+    return large_versions.clean_points(curves.current_points(_points(spark, root)), large_version_rows(spark))
 
 
 def nan_to_null(spark: SparkSession, root: str) -> DataFrame:
@@ -53,37 +62,39 @@ def inject_transit(spark: SparkSession, root: str) -> DataFrame:
 
 def estimate_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Per version: point count, 0.8 quantile of flux and the baseline above it."""
-    return transits.estimate_baseline(_clean(spark, root))
+    return _annotated(spark, root).groupBy("upload_id").agg(
+        F.max("n").alias("n"), F.max("upper_q").alias("upper_q"), F.max("baseline").alias("baseline"))
 
 
 def estimate_noise(spark: SparkSession, root: str) -> DataFrame:
     """Per version: noise of the brightest fifth of points."""
-    return transits.estimate_noise(_clean(spark, root))
+    return _annotated(spark, root).groupBy("upload_id").agg(F.max("noise").alias("noise"))
 
 
 def flag_dips(spark: SparkSession, root: str) -> DataFrame:
     """Per point: threshold and below flag, for versions of 10 points or more."""
-    return transits.flag_dips(_clean(spark, root))
+    ann = _annotated(spark, root).where(F.col("n") >= transits.DEFAULT_MIN_POINTS)
+    return ann.select("upload_id", "seq", "pos", "threshold", "below")
 
 
 def segment_dips(spark: SparkSession, root: str) -> DataFrame:
     """Below-threshold points numbered by dip."""
-    return transits.segment_dips(transits.annotate_dips(_clean(spark, root)))
+    return transits.segment_dips(_annotated(spark, root))
 
 
 def measure_dips(spark: SparkSession, root: str) -> DataFrame:
     """One row per dip with start, end, center, duration and depth."""
-    return transits.measure_dips(transits.annotate_dips(_clean(spark, root)))
+    return transits.measure_dips(_annotated(spark, root))
 
 
 def transit_parameters(spark: SparkSession, root: str) -> DataFrame:
     """Per version: transit period, depth and duration."""
-    return transits.transit_parameters(_clean(spark, root))
+    return large_versions.transit_parameters(_points(spark, root), large_version_rows(spark))
 
 
 def curve_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per version: verdict, confidence, flux statistics and transit parameters."""
-    return summary.curve_summary(_clean(spark, root), _detector(spark, root))
+    return _summaries(spark, root)
 
 
 def flux_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +151,7 @@ def detector_backtest(spark: SparkSession, root: str) -> DataFrame:
     scan of current points in one aggregation (one column per detector).
     """
     dets = detector.all_detectors(tables.detectors(spark, root))
-    cur = curves.current_curves(_points(spark, root))
+    cur = current_curves(spark, root)
     per_star = cur.groupBy("curve_id").agg(
         *[(F.avg(d.proba(F.col("flux"))) * 100.0).alias(f"c{i}") for i, d in enumerate(dets)])
     aggs = []
@@ -168,14 +179,14 @@ def curve_preview(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
 
 def current_curve_previews(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
     """First ``n`` clean points of each star's current curve with their average."""
-    pts = curves.current_curves(_points(spark, root)).where(F.col("pos") < n)
+    pts = current_curves(spark, root).where(F.col("pos") < n)
     w = Window.partitionBy("curve_id")
     return pts.select("curve_id", "pos", "time", "flux", F.avg("flux").over(w).alias("avg_line"))
 
 
 def version_verdict_changes(spark: SparkSession, root: str) -> DataFrame:
     """Versions whose verdict differs from the star's previous summarised version."""
-    s = summary.curve_summary(_clean(spark, root), _detector(spark, root))
+    s = _summaries(spark, root)
     w = Window.partitionBy("curve_id").orderBy("upload_id")
     s = s.select("curve_id", "upload_id", "detected", "detection_confidence",
                  F.lag("upload_id").over(w).alias("previous_upload_id"),

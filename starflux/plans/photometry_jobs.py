@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starflux.functions.columns import trim_ws
 from starflux.operators import catalog as cat
-from starflux.operators import curves, photometry as ph, reports
-from starflux.session import work_dir
+from starflux.operators import curves, large_versions, photometry as ph, reports
+from starflux.session import large_version_rows, work_dir
 from starflux.sources import store, tables
 from starflux.sources.catalog import read_catalog
 
@@ -132,7 +132,7 @@ def kepler_lightcurve_requests(spark: SparkSession, root: str) -> DataFrame:
 def star_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile of every star with a current uploaded curve."""
     pts = tables.read_table(spark, root, "curve_points", "upload_id", "curve_id", "seq", "time", "flux")
-    cur = curves.current_curves(pts)
+    cur = large_versions.clean_points(curves.current_points(pts), large_version_rows(spark))
     stats = cur.groupBy("curve_id").agg(
         F.count(F.lit(1)).alias("data_points"), F.min("time").alias("time_start"),
         F.max("time").alias("time_end"), F.avg("flux").alias("mean"), F.min("flux").alias("min"),
@@ -157,10 +157,9 @@ def pixel_upload_consistency(spark: SparkSession, root: str) -> DataFrame:
     px = ph.pixel_curves(pixels).groupBy("kepid").agg(
         F.count("flux").alias("pixel_points"), F.stddev_pop("flux").alias("pixel_std"))
     pts = tables.read_table(spark, root, "curve_points", "upload_id", "curve_id", "seq", "time", "flux")
-    cur = curves.current_curves(pts)
-    from pyspark.sql import Window
-    med = F.median("flux").over(Window.partitionBy("upload_id"))
-    rel = cur.withColumn("_med", med).select(
+    cur = large_versions.clean_points(curves.current_points(pts), large_version_rows(spark))
+    med = cur.groupBy("upload_id").agg(F.median("flux").alias("_med"))
+    rel = cur.join(med, "upload_id").select(
         "curve_id", F.when(F.col("_med") != 0, F.col("flux") / F.col("_med")).alias("rel"))
     up = rel.groupBy("curve_id").agg(F.count(F.lit(1)).alias("upload_points"),
                                      F.stddev_pop("rel").alias("upload_std"))

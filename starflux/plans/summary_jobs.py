@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from starflux.functions.columns import utc_date
 from starflux.operators import catalog as cat
-from starflux.operators import curves, detector, reports, summary
+from starflux.operators import curves, detector, large_versions, reports, summary
 from starflux.plans import catalog_jobs, photometry_jobs
-from starflux.session import store_dir, work_dir
+from starflux.session import ensure_checkpoint_dir, large_version_rows, store_dir, work_dir
 from starflux.sources import store, tables
 from starflux.sources.catalog import read_catalog
 
@@ -36,7 +36,8 @@ def _catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_catalog(spark, tables.table_path(root, "koi_catalog"))
 
 
-def refresh_summaries(points: DataFrame, det: detector.Detector, store_path: str) -> DataFrame:
+def refresh_summaries(points: DataFrame, det: detector.Detector, store_path: str,
+                      hot_rows: int | None = None) -> DataFrame:
     """Bring the stored per-star summaries up to date and return the stored table.
 
     Only stars whose stored ``upload_id`` is missing or differs from their
@@ -49,10 +50,11 @@ def refresh_summaries(points: DataFrame, det: detector.Detector, store_path: str
     stale = cur
     if stored is not None:
         stale = cur.join(stored.select("curve_id", "upload_id"), ["curve_id", "upload_id"], "left_anti")
+    ensure_checkpoint_dir(spark)
     stale = stale.checkpoint(eager=True)
     if stale.limit(1).count():
         pts = points.join(stale, ["upload_id", "curve_id"], "left_semi")
-        fresh = summary.with_fallback(stale, summary.curve_summary(curves.clean_curves(pts), det))
+        fresh = summary.with_fallback(stale, large_versions.curve_summaries(pts, det, hot_rows))
         store.upsert(fresh, store_path, "curve_id")
     return store.read_keyed(spark, store_path).select(*SUMMARY_COLUMNS)
 
@@ -60,12 +62,13 @@ def refresh_summaries(points: DataFrame, det: detector.Detector, store_path: str
 def refresh_current_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Up-to-date summary of each star's latest version, kept in a summary store."""
     return refresh_summaries(_points(spark, root), _detector(spark, root),
-                             store_dir(spark, "summaries", root))
+                             store_dir(spark, "summaries", root), large_version_rows(spark))
 
 
 def current_summaries(spark: SparkSession, root: str) -> DataFrame:
     """The per-star current summaries (same rows as the store holds)."""
-    return summary.current_summaries(_points(spark, root), _detector(spark, root)).select(*SUMMARY_COLUMNS)
+    return summary.current_summaries(_points(spark, root), _detector(spark, root),
+                                     large_version_rows(spark)).select(*SUMMARY_COLUMNS)
 
 
 def export_json(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +81,7 @@ def export_json(spark: SparkSession, root: str) -> DataFrame:
 def write_curves(spark: SparkSession, root: str) -> DataFrame:
     """Store every version's clean curve (replacing those versions) and read it back."""
     path = store_dir(spark, "curves", root)
-    store.write_versions(curves.clean_curves(_points(spark, root)), path)
+    store.write_versions(large_versions.clean_points(_points(spark, root), large_version_rows(spark)), path)
     return store.read_versions(spark, path)
 
 
@@ -109,7 +112,8 @@ def train_or_load(detectors: DataFrame, training: DataFrame, model_id: str, stor
 def train_or_load_detector(spark: SparkSession, root: str,
                            model_id: str = detector.DEFAULT_MODEL_ID) -> DataFrame:
     """The stored detector ``model_id`` when complete, otherwise a newly trained one."""
-    training = detector.normalised_versions(curves.clean_curves(_points(spark, root)))
+    training = detector.normalised_versions(
+        large_versions.clean_points(_points(spark, root), large_version_rows(spark)))
     return train_or_load(tables.detectors(spark, root), training, model_id,
                          store_dir(spark, "detectors", root))
 
@@ -121,7 +125,7 @@ def interpret(spark: SparkSession, root: str) -> DataFrame:
 
 def analysis_report(spark: SparkSession, root: str, generated_at=REPORT_TIME) -> DataFrame:
     """Numbered report lines of every uploaded version's summary."""
-    s = summary.curve_summary(curves.clean_curves(_points(spark, root)), _detector(spark, root))
+    s = large_versions.curve_summaries(_points(spark, root), _detector(spark, root), large_version_rows(spark))
     return reports.analysis_report(s, generated_at, key="upload_id")
 
 
@@ -182,7 +186,7 @@ def approx_flux_quantiles(spark: SparkSession, root: str, accuracy: int = 1000)
     aggregated in parallel instead of in one task.
     """
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
-    clean = curves.clean_curves(_points(spark, root))
+    clean = large_versions.clean_points(_points(spark, root), large_version_rows(spark))
     agg = clean.groupBy("upload_id").agg(F.percentile_approx("flux", qs, accuracy).alias("_v"))
     return agg.select("upload_id", F.posexplode("_v").alias("_i", "value")).select(
         "upload_id", F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("_i") + 1).alias("q"), "value")
@@ -190,7 +194,7 @@ def approx_flux_quantiles(spark: SparkSession, root: str, accuracy: int = 1000)
 
 def approx_baseline(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
     """Approximate 0.8 quantile and baseline of every version, from sketches."""
-    clean = curves.clean_curves(_points(spark, root))
+    clean = large_versions.clean_points(_points(spark, root), large_version_rows(spark))
     upper = clean.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("flux", 0.8, accuracy).alias("upper_q"))
     top = clean.join(upper, "upload_id").where(F.col("flux") >= F.col("upper_q"))

@@ -60,3 +60,24 @@ def store_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
         return f"{checkpoint_root(spark)}/starflux-store/{name}"
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
     return f"{checkpoint_root(spark)}/starflux-store/{name}-{digest}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder from the session settings."""
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/checkpoints")
+
+
+LARGE_VERSION_KEY = "starflux.largeVersionRows"
+DEFAULT_LARGE_VERSION_ROWS = 2_000_000
+
+
+def large_version_rows(spark: SparkSession) -> int | None:
+    """Point count above which a curve version is spread over many tasks.
+
+    Read from the session setting ``starflux.largeVersionRows`` (``off`` keeps
+    every version in the per-version window plan).
+    """
+    value = spark.conf.get(LARGE_VERSION_KEY, str(DEFAULT_LARGE_VERSION_ROWS))
+    return None if value == "off" else int(value)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starflux.session import ensure_checkpoint_dir
+
 
 def json_records(df: DataFrame, key: str) -> DataFrame:
     """``(key, json)``: each row as a JSON object with nulls written out.
@@ -89,6 +91,7 @@ def upsert(rows: DataFrame, path: str, key: str, buckets: int = 64) -> None:
         merged = keep.unionByName(new)
     else:
         merged = new
+    ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
