@@ -8,6 +8,7 @@ generation with no join. Training aggregates over the cluster (MLlib).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -143,14 +144,54 @@ def normalised_versions(clean: DataFrame, low: float = 0.5, high: float = 2.0) -
     return clean.join(keep, "upload_id", "left_semi")
 
 
+def _newton_sums(data: DataFrame, coef: float, intercept: float, C: float) -> tuple:
+    """Loss, gradient and Hessian of the objective at ``(coef, intercept)``, in one pass."""
+    y, z = F.col("label"), F.col("z")
+    x = F.lit(coef) * z + F.lit(intercept)
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
+    w = p * (F.lit(1.0) - p)
+    r = data.agg(F.sum(F.log1p(F.exp(-F.abs(x))) + F.greatest(x, F.lit(0.0)) - y * x),
+                 F.sum((p - y) * z), F.sum(p - y), F.sum(w * z * z), F.sum(w * z), F.sum(w)).first()
+    return (C * r[0] + coef * coef / 2.0, (C * r[1] + coef, C * r[2]),
+            (C * r[3] + 1.0, C * r[4], C * r[5]))
+
+
+def _polish(data: DataFrame, coef: float, intercept: float, C: float, tol: float,
+            max_steps: int = 20) -> tuple[float, float]:
+    """Newton steps on the exact objective until the step is below ``tol``.
+
+    Started next to the optimum, one or two passes reach machine precision.
+    A step that does not lower the objective is halved.
+    """
+    loss, g, h = _newton_sums(data, coef, intercept, C)
+    for _ in range(max_steps):
+        det = h[0] * h[2] - h[1] * h[1]
+        step_c = (h[2] * g[0] - h[1] * g[1]) / det
+        step_i = (h[0] * g[1] - h[1] * g[0]) / det
+        if max(abs(step_c), abs(step_i)) <= tol * max(1.0, abs(coef), abs(intercept)):
+            return coef - step_c, intercept - step_i
+        t = 1.0
+        while True:
+            new = (coef - t * step_c, intercept - t * step_i)
+            new_loss, new_g, new_h = _newton_sums(data, new[0], new[1], C)
+            if new_loss <= loss or t < 1e-8:
+                break
+            t /= 2.0
+        (coef, intercept), loss, g, h = new, new_loss, new_g, new_h
+    return coef, intercept
+
+
 def fit_detector(train: DataFrame, model_id: str = "fitted", k: float = 0.75, C: float = 1.0,
                  max_iter: int = 1000, tol: float = 1e-12) -> Detector:
     """Train the detector on ``train`` (clean points with ``flux``).
 
-    Labels come from ``label_points``; the feature is the scaled flux. The
-    objective ``C * sum(logloss) + coef^2 / 2`` with an unpenalised intercept
-    equals MLlib's ``mean(logloss) + regParam / 2 * coef^2`` with
-    ``regParam = 1 / (C * n)`` and no internal standardisation.
+    Labels come from ``label_points``; the feature is the flux scaled with the
+    training mean and population spread. ``coef`` and ``intercept`` minimise
+    ``C * sum(logloss) + coef^2 / 2`` with the intercept not penalised, which
+    is MLlib's ``mean(logloss) + regParam / 2 * coef^2`` with
+    ``regParam = 1 / (C * n)`` and no internal standardisation. MLlib's L-BFGS
+    gets close; Newton steps on the exact objective (one aggregation pass
+    each) finish the solve.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
@@ -162,16 +203,16 @@ def fit_detector(train: DataFrame, model_id: str = "fitted", k: float = 0.75, C:
     cut = m - k * (s + 1e-8)
     data = train.select(
         ((F.col("flux") - F.lit(m)) / F.lit(scale)).alias("z"),
-        (F.col("flux") < F.lit(cut)).cast("double").alias("label"))
-    positives = data.agg(F.sum("label")).first()[0] or 0.0
-    if positives == 0 or positives == n:
-        raise ValueError("training data has only one label value")
-    features = VectorAssembler(inputCols=["z"], outputCol="features").transform(data).persist()
+        (F.col("flux") < F.lit(cut)).cast("double").alias("label")).persist()
     try:
+        positives = data.agg(F.sum("label")).first()[0] or 0.0
+        if positives == 0 or positives == n:
+            raise ValueError("training data has only one label value")
+        features = VectorAssembler(inputCols=["z"], outputCol="features").transform(data)
         lr = LogisticRegression(regParam=1.0 / (C * n), elasticNetParam=0.0, standardization=False,
                                 fitIntercept=True, maxIter=max_iter, tol=tol)
         model = lr.fit(features)
+        coef, intercept = _polish(data, float(model.coefficients[0]), float(model.intercept), C, tol)
     finally:
-        features.unpersist()
-    return Detector(model_id, float(m), float(scale), float(model.coefficients[0]),
-                    float(model.intercept))
+        data.unpersist()
+    return Detector(model_id, float(m), float(scale), float(coef), float(intercept))
