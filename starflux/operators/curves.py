@@ -110,6 +110,21 @@ def current_curves(points: DataFrame) -> DataFrame:
     return clean_curves(current_points(points))
 
 
+def current_or_default(uploads: DataFrame, defaults: DataFrame) -> DataFrame:
+    """Clean points of each star's latest version, or its default curve.
+
+    ``defaults`` holds fallback clean curves (``curve_id, seq, time, flux``) for
+    stars; a star whose latest version has no clean point, or that has no
+    upload at all, gets its default curve (cleaned the same way). The anti-join
+    is on ``curve_id`` only.
+    """
+    current = current_curves(uploads).select("curve_id", "seq", "time", "flux", "pos")
+    fallback = clean_curves(defaults.select(
+        F.col("curve_id").alias("upload_id"), "curve_id", "seq", "time", "flux"))
+    fallback = fallback.join(current.select("curve_id").distinct(), "curve_id", "left_anti")
+    return current.unionByName(fallback.select("curve_id", "seq", "time", "flux", "pos"))
+
+
 def nan_to_null_points(points: DataFrame) -> DataFrame:
     """NaN time or flux becomes null; every row (copies included) is kept."""
     return points.select(

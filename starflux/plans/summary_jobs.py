@@ -132,15 +132,21 @@ def analysis_report(spark: SparkSession, root: str, generated_at=REPORT_TIME) ->
 def current_analysis_reports(spark: SparkSession, root: str, generated_at=REPORT_TIME) -> DataFrame:
     """Report lines of every star's current summary, kept in a report table.
 
-    The table is upserted by star, so only stars whose summary changed are
-    rewritten.
+    The table holds each star's lines with the version they describe; only
+    stars whose current version differs from the stored one are re-rendered
+    and upserted.
     """
     s = refresh_current_summaries(spark, root)
     lines = reports.analysis_report(s, generated_at, key="curve_id")
-    path = store_dir(spark, "reports", root)
-    per_star = lines.groupBy("curve_id").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "label", "text"))).alias("lines"))
-    store.upsert(per_star, path, "curve_id")
+    path = store_dir(spark, "report_lines", root)
+    stored = store.read_keyed(spark, path)
+    changed = s.select("curve_id", "upload_id")
+    if stored is not None and "upload_id" in stored.columns:
+        changed = changed.join(stored.select("curve_id", "upload_id"), ["curve_id", "upload_id"], "left_anti")
+    if changed.limit(1).count():
+        per_star = (lines.join(changed, "curve_id").groupBy("curve_id", "upload_id")
+                    .agg(F.sort_array(F.collect_list(F.struct("line_no", "label", "text"))).alias("lines")))
+        store.upsert(per_star, path, "curve_id")
     return lines
 
 

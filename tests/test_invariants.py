@@ -120,3 +120,13 @@ def test_one_label_value_fails(spark):
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_odd_tables_match_reference_sql(spark, duck_odd, job, query, keys):
     assert_same(spark_pdf(job(spark, ODD)), duck_odd.execute(query).df(), keys, abs_=1.01e-6)
+
+
+def test_current_or_default(spark):
+    uploads = spark.createDataFrame(
+        [(1, 7, 0, 0.0, 1.0), (1, 7, 1, 1.0, 1.0), (2, 7, 0, 0.0, float("nan")), (3, 8, 0, 0.0, 2.0)], SCHEMA)
+    defaults = spark.createDataFrame([(7, 0, 5.0, 0.5), (9, 0, 1.0, 0.9), (9, 1, 0.0, 0.8)],
+                                     "curve_id long, seq long, time double, flux double")
+    got = sorted(map(tuple, curves.current_or_default(uploads, defaults).collect()))
+    # Star 7's latest version has no clean point, so its default is used; 8 keeps its upload.
+    assert got == [(7, 0, 5.0, 0.5, 0), (8, 0, 0.0, 2.0, 0), (9, 0, 1.0, 0.9, 1), (9, 1, 0.0, 0.8, 0)]
