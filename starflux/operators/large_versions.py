@@ -54,6 +54,16 @@ def split_versions(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS
     return points.where(~inside), points.where(inside)
 
 
+def fill_time_large(points: DataFrame) -> DataFrame:
+    """``curves.fill_time`` for large versions."""
+    d = points.select(*curves.POINT_COLUMNS).dropDuplicates([KEY, "seq"])
+    has_time = d.groupBy(KEY).agg((F.count("time") > 0).alias("_ht"))
+    d = d.join(F.broadcast(has_time), KEY)
+    return d.select(KEY, "curve_id", "seq",
+                    F.when(F.col("_ht"), F.col("time")).otherwise(F.col("seq").cast("double")).alias("time"),
+                    "flux", (~F.col("_ht")).alias("filled"))
+
+
 def clean_large(points: DataFrame) -> DataFrame:
     """``curves.clean_curves`` for large versions."""
     d = points.select(*curves.POINT_COLUMNS).dropDuplicates([KEY, "seq"])
@@ -164,6 +174,13 @@ def clean_points(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) ->
     return out if large is None else out.unionByName(clean_large(large))
 
 
+def filled_points(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """``curves.fill_time`` of every version, routed by size."""
+    regular, large = split_versions(points, hot_rows)
+    out = curves.fill_time(regular)
+    return out if large is None else out.unionByName(fill_time_large(large))
+
+
 def annotated_points(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Clean points with threshold, below flag and dip number, routed by size."""
     regular, large = split_versions(points, hot_rows)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starflux.functions.columns import is_finite, round_half_up
 from starflux.operators import transits
-from starflux.operators.curves import distinct_points
 from starflux.operators.detector import DEFAULT_THRESHOLD, Detector
 
 SUMMARY_COLUMNS = ("detected", "detection_confidence", "min_flux", "avg_flux", "count",
@@ -72,33 +71,35 @@ def time_coverage(clean: DataFrame) -> DataFrame:
 def upload_quality_report(points: DataFrame) -> DataFrame:
     """Per version: rows, repeated rows, points, missing times, bad flux, kept, tied.
 
-    One shuffle on ``upload_id``; repeated rows are counted before they are
-    dropped and the tie count uses a window keyed by ``(upload_id, time)``,
-    which the same partitioning satisfies.
+    Built from aggregations only (no window holds a version): copies are
+    counted by grouping on ``(upload_id, seq)``, whether a version has any time
+    by a per-version aggregate, and ties by grouping kept points on
+    ``(upload_id, time)``. Every step aggregates map-side first, so a version
+    with a large share of the rows is spread over many tasks.
     """
     per_upload = points.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"))
-    w = Window.partitionBy("upload_id")
-    d = distinct_points(points.select("upload_id", "curve_id", "seq", "time", "flux"))
-    has_time = F.count("time").over(w) > 0
-    d = d.withColumn("_has_time", has_time)
-    kept = (F.col("time").isNotNull() | ~F.col("_has_time")) & is_finite(F.col("flux"))
+    distinct = points.groupBy("upload_id", "seq").agg(
+        F.max("curve_id").alias("curve_id"), F.first("time").alias("time"), F.first("flux").alias("flux"))
+    has_time = distinct.groupBy("upload_id").agg((F.count("time") > 0).alias("_has_time"))
+    d = distinct.join(has_time, "upload_id")
+    kept = (F.col("time").isNotNull() & ~F.isnan("time") | ~F.col("_has_time")) & is_finite(F.col("flux"))
     kept_time = F.when(F.col("_has_time"), F.col("time")).otherwise(F.col("seq").cast("double"))
-    d = d.withColumn("_kept", kept).withColumn("_kt", F.when(kept, kept_time))
-    tie_w = Window.partitionBy("upload_id", "_kt")
-    d = d.withColumn("_tied", F.col("_kept") & (F.count(F.lit(1)).over(tie_w) > 1))
+    d = d.withColumn("_kept", kept).withColumn("_kt", kept_time)
     per_point = d.groupBy("upload_id").agg(
         F.max("curve_id").alias("curve_id"),
         F.count(F.lit(1)).alias("points"),
         F.count_if(F.col("_has_time") & F.col("time").isNull()).alias("no_time"),
         F.count_if(~is_finite(F.col("flux"))).alias("bad_flux"),
-        F.count_if(F.col("_kept")).alias("kept"),
-        F.count_if(F.col("_tied")).alias("tied"))
-    return per_point.join(per_upload, "upload_id").select(
+        F.count_if(F.col("_kept")).alias("kept"))
+    ties = (d.where("_kept").groupBy("upload_id", "_kt").agg(F.count(F.lit(1)).alias("_c"))
+            .groupBy("upload_id").agg(F.sum(F.when(F.col("_c") > 1, F.col("_c")).otherwise(0)).alias("tied")))
+    return per_point.join(per_upload, "upload_id").join(ties, "upload_id", "left").select(
         "upload_id", "curve_id", "rows", (F.col("rows") - F.col("points")).alias("repeated"),
-        "points", "no_time", "bad_flux", "kept", "tied", "first_received", "last_received")
+        "points", "no_time", "bad_flux", "kept", F.coalesce(F.col("tied"), F.lit(0)).cast("long").alias("tied"),
+        "first_received", "last_received")
 
 
 def with_fallback(versions: DataFrame, summaries: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def clean_curves(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_time(spark: SparkSession, root: str) -> DataFrame:
     """Distinct points with a time axis filled for versions that had none."""
-    return curves.fill_time(_points(spark, root))
+    return large_versions.filled_points(_points(spark, root), large_version_rows(spark))
 
 
 def current_curves(spark: SparkSession, root: str) -> DataFrame:

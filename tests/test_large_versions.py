@@ -16,7 +16,9 @@ def _points(spark, root):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    def norm(v):
+        return "NaN" if isinstance(v, float) and v != v else v
+    return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
 
 
 @pytest.mark.parametrize("root", [SF, ODD], ids=["sf0.01", "odd"])
@@ -65,3 +67,8 @@ def test_median_within(spark):
     df = spark.createDataFrame(rows, "g long, v double, t long")
     got = {r["g"]: r["median"] for r in ranking.median_within(df, "g", "v", "t").collect()}
     assert got == {1: 2.0, 2: 3.0}
+
+
+def test_fill_time_equal(spark):
+    pts = _points(spark, ODD)
+    assert _rows(lv.filled_points(pts, None)) == _rows(lv.filled_points(pts, 300))
