@@ -68,17 +68,17 @@ def clip_bounds(curve: DataFrame, sigma: float = DEFAULT_SIGMA, max_iters: int =
     w = _by_product()
     df = curve.where(F.col("flux").isNotNull() & ~F.isnan("flux"))
     kept = F.lit(True)
+    helpers: list[str] = []
     for i in range(max_iters):
         values = F.when(kept, F.col("flux"))
-        df = (df.withColumn(f"_m{i}", F.median(values).over(w))
-              .withColumn(f"_s{i}", F.stddev_pop(values).over(w)))
-        lo = F.col(f"_m{i}") - F.lit(sigma) * F.col(f"_s{i}")
-        hi = F.col(f"_m{i}") + F.lit(sigma) * F.col(f"_s{i}")
-        df = df.withColumn(f"_lo{i}", lo).withColumn(f"_hi{i}", hi)
-        df = df.withColumn(f"_k{i}", kept & (F.col("flux") >= lo) & (F.col("flux") <= hi))
-        kept = F.col(f"_k{i}")
+        m, s, lo, hi, k = f"_m{i}", f"_s{i}", f"_lo{i}", f"_hi{i}", f"_k{i}"
+        df = df.withColumn(m, F.median(values).over(w)).withColumn(s, F.stddev_pop(values).over(w))
+        df = (df.withColumn(lo, F.col(m) - F.lit(sigma) * F.col(s))
+              .withColumn(hi, F.col(m) + F.lit(sigma) * F.col(s)))
+        df = df.withColumn(k, kept & (F.col("flux") >= F.col(lo)) & (F.col("flux") <= F.col(hi)))
+        kept = F.col(k)
+        helpers += [m, s, lo, hi, k]
     last = max_iters - 1
-    helpers = [c for c in df.columns if c.startswith("_") and c[1:2] in "mslhk" and c[2:].isdigit()]
     return (df.withColumn("lower", F.col(f"_lo{last}")).withColumn("upper", F.col(f"_hi{last}"))
             .drop(*helpers))
 
@@ -151,9 +151,13 @@ def curve_series(normalized: DataFrame, n: int = 500) -> DataFrame:
 
 
 def pixel_quality_summary(pixels: DataFrame, bitmask: int = DEFAULT_BITMASK, sigma: float = DEFAULT_SIGMA,
-                          max_iters: int = DEFAULT_MAX_ITERS) -> DataFrame:
+                          max_iters: int = DEFAULT_MAX_ITERS, bounds=None) -> DataFrame:
     """Per product: cadences, masked cadences, repeated rows, missing pixels,
-    empty cadences and clipped cadences."""
+    empty cadences and clipped cadences.
+
+    ``bounds`` computes the clipping bounds of the kept exposures (default
+    ``clip_bounds``; pass a size-routed version for very large products).
+    """
     px = pixels.select(*PIXEL_COLUMNS)
     per_pixel = px.groupBy("product_id", "cadence", "pixel").agg(
         F.count(F.lit(1)).alias("_copies"), F.max("quality").alias("quality"),
@@ -171,8 +175,9 @@ def pixel_quality_summary(pixels: DataFrame, bitmask: int = DEFAULT_BITMASK, sig
         F.max("kepid").alias("kepid"), F.max("time").alias("time"),
         F.sum(value).alias("flux"))
     kept = per_cadence.where("_kept")
-    bounds = clip_bounds(kept, sigma, max_iters).select("product_id", "cadence", "lower", "upper")
-    cad = per_cadence.join(bounds, ["product_id", "cadence"], "left")
+    bounds_fn = bounds or (lambda c: clip_bounds(c, sigma, max_iters))
+    limits = bounds_fn(kept).select("product_id", "cadence", "lower", "upper")
+    cad = per_cadence.join(limits, ["product_id", "cadence"], "left")
     clipped = F.col("_kept") & F.col("flux").isNotNull() & ~((F.col("flux") >= F.col("lower"))
                                                              & (F.col("flux") <= F.col("upper")))
     return cad.groupBy("product_id").agg(

@@ -81,3 +81,14 @@ def large_version_rows(spark: SparkSession) -> int | None:
     """
     value = spark.conf.get(LARGE_VERSION_KEY, str(DEFAULT_LARGE_VERSION_ROWS))
     return None if value == "off" else int(value)
+
+
+LARGE_PRODUCT_KEY = "starflux.largeProductCadences"
+DEFAULT_LARGE_PRODUCT_CADENCES = 2_000_000
+
+
+def large_product_cadences(spark: SparkSession) -> int | None:
+    """Exposure count above which a pixel product is spread over many tasks
+    (session setting ``starflux.largeProductCadences``; ``off`` disables it)."""
+    value = spark.conf.get(LARGE_PRODUCT_KEY, str(DEFAULT_LARGE_PRODUCT_CADENCES))
+    return None if value == "off" else int(value)
