@@ -172,3 +172,31 @@ PIXEL_UPLOAD_CONSISTENCY_SQL = PIXEL_CURVES.replace(
                 stddev_pop(CASE WHEN med.m <> 0 THEN c.flux / med.m END) AS upload_std
          FROM cur c JOIN med USING (upload_id) GROUP BY c.curve_id)
 SELECT curve_id, pixel_points, pixel_std, upload_points, upload_std FROM px JOIN up USING (curve_id)"""
+
+KEPLER_LIGHTCURVE_REQUESTS_SQL = PIXELS_TO_PROFILE_SQL.replace(
+    "SELECT c.star_id, c.product_id IS NOT NULL AS found,",
+    ", profile AS (SELECT c.star_id, c.product_id IS NOT NULL AS found,") + r"""
+)
+, req AS (
+  SELECT request_id, query, regexp_replace(query, '^\s+|\s+$', '', 'g') AS trimmed,
+         CASE WHEN regexp_full_match(regexp_replace(query, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+           THEN TRY_CAST(regexp_replace(regexp_replace(query, '^\s+|\s+$', '', 'g'), '^[+]', '') AS BIGINT)
+         END AS star_id
+  FROM lookup_requests WHERE kind = 'kepler'
+), answered AS (
+  SELECT r.request_id, r.star_id,
+         CASE WHEN r.trimmed IS NULL OR r.trimmed = '' THEN 'no_id'
+              WHEN r.star_id IS NULL OR NOT coalesce(p.found, false) THEN 'no_data' ELSE 'ok' END AS status,
+         p.*
+  FROM req r LEFT JOIN profile p ON p.star_id = r.star_id
+)
+SELECT request_id, star_id, status,
+       CASE WHEN status = 'ok' THEN data_points END AS data_points,
+       CASE WHEN status = 'ok' THEN total END AS total,
+       CASE WHEN status = 'ok' THEN confirmed END AS confirmed,
+       CASE WHEN status = 'ok' THEN candidates END AS candidates,
+       CASE WHEN status = 'ok' THEN mean END AS mean,
+       CASE WHEN status = 'ok' THEN std END AS std,
+       CASE WHEN status = 'ok' THEN times END AS times,
+       CASE WHEN status = 'ok' THEN fluxes END AS fluxes
+FROM answered"""

@@ -71,3 +71,5 @@ APPROX_DISTINCT_STARS_SQL = """
 SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(DISTINCT curve_id) AS stars,
        count(DISTINCT upload_id) AS versions, count(*) AS rows
 FROM curve_points GROUP BY 1"""
+
+CURRENT_SUMMARIES_SQL = REFRESH_CURRENT_SUMMARIES_SQL

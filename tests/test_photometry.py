@@ -90,3 +90,8 @@ def test_large_products_match_regular_plan(spark):
     qa = rows(ph.pixel_quality_summary(px, bounds=lambda c: lp.clip_bounds(c, None)))
     qb = rows(ph.pixel_quality_summary(px, bounds=lambda c: lp.clip_bounds(c, 100)))
     assert qa == qb
+
+
+def test_kepler_requests_match_reference_sql(spark, duck):
+    assert_same(spark_pdf(pj.kepler_lightcurve_answers(spark, SF)),
+                duck.execute(sql.KEPLER_LIGHTCURVE_REQUESTS_SQL).df(), ["request_id"], rel=1e-9, abs_=1e-9)

@@ -186,3 +186,10 @@ def test_parse_values(spark):
     assert all(r["time"] is None for r in pts)
     filled = uploads.parse_points(uploads.checked_files(df), fill_time=True).orderBy("seq").collect()
     assert [r["time"] for r in filled] == [float(i) for i in range(7)]
+
+
+def test_validate_files_matches_reference_sql(spark, duck):
+    from starflux.plans import upload_sql
+
+    assert_same(spark_pdf(uj.validate_files(spark, SF)), duck.execute(upload_sql.VALIDATE_FILES_SQL).df(),
+                ["file_id"])
