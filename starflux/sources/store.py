@@ -36,7 +36,7 @@ def export_json(df: DataFrame, path: str) -> None:
     df.select(*cols).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def write_versions(curves: DataFrame, path: str) -> None:
+def write_versions(curves: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Store clean curves partitioned by ``upload_id``, replacing only the versions written.
 
     Rows within each version are sorted by ``(time, seq)``. Dynamic partition
@@ -50,12 +50,16 @@ def write_versions(curves: DataFrame, path: str) -> None:
         (curves.select("upload_id", "curve_id", "seq", "time", "flux")
          .repartition("upload_id")
          .sortWithinPartitions("upload_id", "time", "seq")
-         .write.mode("overwrite").partitionBy("upload_id").parquet(path))
+         .write.mode("overwrite").partitionBy("upload_id").option("header", True).format(fmt).save(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def read_versions(spark: SparkSession, path: str) -> DataFrame:
+def read_versions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    if fmt == "csv":
+        schema = "curve_id long, seq long, time double, flux double, upload_id long"
+        return spark.read.schema(schema).option("header", True).csv(path).select(
+            "upload_id", "curve_id", "seq", "time", "flux")
     return spark.read.parquet(path).select("upload_id", "curve_id", "seq", "time", "flux")
 
 

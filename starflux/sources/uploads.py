@@ -96,3 +96,22 @@ def parse_points(checked: DataFrame, fill_time: bool = False) -> DataFrame:
 def read_curves(files: DataFrame) -> DataFrame:
     """Points of every accepted file: ``(file_id, curve_id, seq, time, flux)``."""
     return parse_points(checked_files(files)).drop("uploaded_at")
+
+
+def files_from_path(spark, path: str, pattern: str | None = None) -> DataFrame:
+    """Raw files in storage as submitted-file rows.
+
+    ``file_id`` is a hash of the full path, ``file_name`` the last path
+    component, ``uploaded_at`` the modification time and ``content`` the file
+    decoded as UTF-8; ``curve_id`` is null (no star was named). Each file is
+    one row, so validation and parsing stay row-local.
+    """
+    reader = spark.read.format("binaryFile")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    raw = reader.load(path)
+    return raw.select(
+        F.xxhash64("path").alias("file_id"), F.lit(None).cast("long").alias("curve_id"),
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        F.col("modificationTime").alias("uploaded_at"),
+        F.col("content").cast("string").alias("content"))

@@ -193,3 +193,26 @@ def test_validate_files_matches_reference_sql(spark, duck):
 
     assert_same(spark_pdf(uj.validate_files(spark, SF)), duck.execute(upload_sql.VALIDATE_FILES_SQL).df(),
                 ["file_id"])
+
+
+def test_files_from_path_and_csv_store(spark, tmp_path):
+    from starflux.operators import curves
+    from starflux.sources import store
+
+    # Made-up raw files written for the test.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.CSV").write_text("flux,time\n1.0,0\n0.99,1\n\n1.0,2\r\n")
+    (tmp_path / "in" / "b.txt").write_text("time,flux\n0,1\n")
+    (tmp_path / "in" / "c.csv").write_text("time,Flux\n0,1\n")
+    files = uploads.files_from_path(spark, str(tmp_path / "in"))
+    reasons = {r["file_name"]: r["reason"] for r in uploads.checked_files(files).collect()}
+    assert reasons == {"a.CSV": None, "b.txt": "not_csv", "c.csv": "no_flux"}
+    pts = uploads.parse_points(uploads.checked_files(files)).orderBy("seq").collect()
+    assert [(r["seq"], r["time"], r["flux"]) for r in pts] == [(0, 0.0, 1.0), (1, 1.0, 0.99), (2, 2.0, 1.0)]
+    clean = curves.clean_curves(uploads.parse_points(uploads.checked_files(files))
+                                .withColumnRenamed("file_id", "upload_id").drop("uploaded_at"))
+    out = str(tmp_path / "csv_store")
+    store.write_versions(clean, out, fmt="csv")
+    store.write_versions(clean, out, fmt="csv")
+    back = store.read_versions(spark, out, fmt="csv").orderBy("seq").collect()
+    assert [(r["seq"], r["flux"]) for r in back] == [(0, 1.0), (1, 0.99), (2, 1.0)]
