@@ -22,19 +22,23 @@ DEFAULT_HOT_CADENCES = 2_000_000
 KEY = "product_id"
 
 
-def large_product_ids(curve: DataFrame, hot_cadences: int = DEFAULT_HOT_CADENCES) -> list[int]:
-    """Ids of products with more than ``hot_cadences`` exposures."""
-    if curve.limit(hot_cadences + 1).count() <= hot_cadences:
+def large_product_ids(pixels: DataFrame, hot_cadences: int | None = DEFAULT_HOT_CADENCES) -> list[int]:
+    """Ids of products with more than about ``hot_cadences`` exposures.
+
+    Decided once from the pixel scan: if the scan has no more rows than
+    ``hot_cadences`` (a limited count) no product can be large; otherwise an
+    approximate distinct count of exposures per product (partial aggregation)
+    picks them. Both plans are exact, so a product near the cut-off may go
+    either way without changing results.
+    """
+    if hot_cadences is None or pixels.limit(hot_cadences + 1).count() <= hot_cadences:
         return []
-    sizes = curve.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_cadences)
-    return [r[KEY] for r in sizes.select(KEY).collect()]
+    sizes = pixels.groupBy(KEY).agg(F.approx_count_distinct("cadence", 0.02).alias("_n"))
+    return [r[KEY] for r in sizes.where(F.col("_n") > hot_cadences).select(KEY).collect()]
 
 
-def split_products(curve: DataFrame, hot_cadences: int | None = DEFAULT_HOT_CADENCES
-                   ) -> tuple[DataFrame, DataFrame | None]:
-    if hot_cadences is None:
-        return curve, None
-    ids = large_product_ids(curve, hot_cadences)
+def split_products(curve: DataFrame, ids: list[int]) -> tuple[DataFrame, DataFrame | None]:
+    """``(regular, large)`` rows of ``curve`` for the given large product ids."""
     if not ids:
         return curve, None
     inside = F.col(KEY).isin(ids)
@@ -85,20 +89,20 @@ def first_points_large(curve: DataFrame, n: int) -> DataFrame:
 
 # ------------------------------------------------------------------ routing
 
-def clip_bounds(curve: DataFrame, hot_cadences: int | None = DEFAULT_HOT_CADENCES, **kw) -> DataFrame:
-    regular, large = split_products(curve, hot_cadences)
+def clip_bounds(curve: DataFrame, ids: list[int], **kw) -> DataFrame:
+    regular, large = split_products(curve, ids)
     out = ph.clip_bounds(regular, **kw)
     return out if large is None else out.unionByName(clip_bounds_large(large, **kw))
 
 
-def remove_outliers(curve: DataFrame, hot_cadences: int | None = DEFAULT_HOT_CADENCES) -> DataFrame:
-    b = clip_bounds(curve, hot_cadences)
+def remove_outliers(curve: DataFrame, ids: list[int]) -> DataFrame:
+    b = clip_bounds(curve, ids)
     return b.where((F.col("flux") >= F.col("lower")) & (F.col("flux") <= F.col("upper")))
 
 
-def normalized_curves(curve: DataFrame, hot_cadences: int | None = DEFAULT_HOT_CADENCES) -> DataFrame:
-    """Clip and normalise every product's exposure curve, routed by size."""
-    regular, large = split_products(curve, hot_cadences)
+def normalized_curves(curve: DataFrame, ids: list[int]) -> DataFrame:
+    """Clip and normalise every product's exposure curve, large products spread."""
+    regular, large = split_products(curve, ids)
     out = ph.normalize_flux(ph.remove_outliers(regular))
     if large is None:
         return out
@@ -107,12 +111,12 @@ def normalized_curves(curve: DataFrame, hot_cadences: int | None = DEFAULT_HOT_C
     return out.unionByName(normalize_large(clipped))
 
 
-def pixel_curves(pixels: DataFrame, hot_cadences: int | None = DEFAULT_HOT_CADENCES) -> DataFrame:
-    """Mask, aperture-sum, clip and normalise, routing large products."""
-    return normalized_curves(ph.aperture_photometry(ph.mask_quality(pixels)), hot_cadences)
+def pixel_curves(pixels: DataFrame, ids: list[int]) -> DataFrame:
+    """Mask, aperture-sum, clip and normalise, large products spread."""
+    return normalized_curves(ph.aperture_photometry(ph.mask_quality(pixels)), ids)
 
 
-def first_points(curve: DataFrame, n: int, hot_cadences: int | None = DEFAULT_HOT_CADENCES) -> DataFrame:
-    regular, large = split_products(curve, hot_cadences)
+def first_points(curve: DataFrame, n: int, ids: list[int]) -> DataFrame:
+    regular, large = split_products(curve, ids)
     out = ph.first_points(regular, n)
     return out if large is None else out.unionByName(first_points_large(large, n))

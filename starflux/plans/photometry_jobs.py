@@ -41,20 +41,24 @@ def aperture_photometry(spark: SparkSession, root: str) -> DataFrame:
 
 def remove_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Exposures kept by iterative five-sigma clipping, with the final bounds."""
-    curve = ph.aperture_photometry(ph.mask_quality(_pixels(spark, root)))
-    return lp.remove_outliers(curve, large_product_cadences(spark)).select(
+    pixels = _pixels(spark, root)
+    ids = lp.large_product_ids(pixels, large_product_cadences(spark))
+    curve = ph.aperture_photometry(ph.mask_quality(pixels))
+    return lp.remove_outliers(curve, ids).select(
         "product_id", "cadence", "time", "flux", "lower", "upper")
 
 
 def normalize_flux(spark: SparkSession, root: str) -> DataFrame:
     """Clipped exposures divided by the product's median flux."""
-    return lp.pixel_curves(_pixels(spark, root), large_product_cadences(spark))
+    pixels = _pixels(spark, root)
+    return lp.pixel_curves(pixels, lp.large_product_ids(pixels, large_product_cadences(spark)))
 
 
 def curve_series(spark: SparkSession, root: str) -> DataFrame:
     """Per product, the first 500 normalised points as arrays and the curve mean."""
-    hot = large_product_cadences(spark)
-    fp = lp.first_points(lp.pixel_curves(_pixels(spark, root), hot), 500, hot)
+    pixels = _pixels(spark, root)
+    ids = lp.large_product_ids(pixels, large_product_cadences(spark))
+    fp = lp.first_points(lp.pixel_curves(pixels, ids), 500, ids)
     return fp.select("product_id", "times", "fluxes", F.col("mean").alias("avg_line"))
 
 
@@ -65,8 +69,9 @@ def select_product(spark: SparkSession, root: str) -> DataFrame:
 
 def pixel_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per product: flagged, repeated, missing, empty and clipped exposure counts."""
-    hot = large_product_cadences(spark)
-    return ph.pixel_quality_summary(_pixels(spark, root), bounds=lambda c: lp.clip_bounds(c, hot))
+    pixels = _pixels(spark, root)
+    ids = lp.large_product_ids(pixels, large_product_cadences(spark))
+    return ph.pixel_quality_summary(pixels, bounds=lambda c: lp.clip_bounds(c, ids))
 
 
 def profiles_for(spark: SparkSession, root: str, star_ids: DataFrame, n: int = 500) -> DataFrame:
@@ -79,8 +84,8 @@ def profiles_for(spark: SparkSession, root: str, star_ids: DataFrame, n: int = 5
     chosen = ph.select_product(products, star_ids)
     pids = chosen.where("found").select("product_id")
     pixels = _pixels(spark, root).join(pids, "product_id", "left_semi")
-    hot = large_product_cadences(spark)
-    stats = lp.first_points(lp.pixel_curves(pixels, hot), n, hot)
+    ids = lp.large_product_ids(pixels, large_product_cadences(spark))
+    stats = lp.first_points(lp.pixel_curves(pixels, ids), n, ids)
     meta = products.select("product_id", "ra", "dec", ph.parse_magnitude(F.col("magnitude")).alias("magnitude"))
     counts = cat.star_counts(_catalog(spark, root)).withColumnRenamed("kepid", "star_id")
     found = F.col("found")
@@ -159,7 +164,8 @@ def pixel_upload_consistency(spark: SparkSession, root: str) -> DataFrame:
     products = tables.target_products(spark, root)
     pids = ph.first_products(products).select("product_id")
     pixels = _pixels(spark, root).join(pids, "product_id", "left_semi")
-    px = lp.pixel_curves(pixels, large_product_cadences(spark)).groupBy("kepid").agg(
+    ids = lp.large_product_ids(pixels, large_product_cadences(spark))
+    px = lp.pixel_curves(pixels, ids).groupBy("kepid").agg(
         F.count("flux").alias("pixel_points"), F.stddev_pop("flux").alias("pixel_std"))
     pts = tables.read_table(spark, root, "curve_points", "upload_id", "curve_id", "seq", "time", "flux")
     cur = large_versions.clean_points(curves.current_points(pts), large_version_rows(spark))

@@ -72,23 +72,23 @@ def test_large_products_match_regular_plan(spark):
     from starflux.operators import large_products as lp
 
     px = spark.read.parquet(f"{SF}/target_pixels.parquet")
-    curve = ph.aperture_photometry(ph.mask_quality(px))
-    assert len(lp.large_product_ids(curve, 100)) > 5
+    ids = lp.large_product_ids(px, 100)
+    assert len(ids) > 5
 
     def rows(df):
         return sorted(tuple(r) for r in df.collect())
 
-    a, b = rows(lp.pixel_curves(px, None)), rows(lp.pixel_curves(px, 100))
+    a, b = rows(lp.pixel_curves(px, [])), rows(lp.pixel_curves(px, ids))
     assert len(a) == len(b)
     for x, y in zip(a, b):
         assert x[:4] == y[:4] and (x[4] == y[4] or abs(x[4] - y[4]) <= 1e-12)
-    norm = lp.pixel_curves(px, None)
-    fa, fb = rows(lp.first_points(norm, 50, None)), rows(lp.first_points(norm, 50, 100))
+    norm = lp.pixel_curves(px, [])
+    fa, fb = rows(lp.first_points(norm, 50, [])), rows(lp.first_points(norm, 50, ids))
     assert [(r[0], r[1], r[2], r[3], r[8], r[9]) for r in fa] == [(r[0], r[1], r[2], r[3], r[8], r[9]) for r in fb]
     for x, y in zip(fa, fb):
         assert x[4:8] == pytest.approx(y[4:8], rel=1e-12)
-    qa = rows(ph.pixel_quality_summary(px, bounds=lambda c: lp.clip_bounds(c, None)))
-    qb = rows(ph.pixel_quality_summary(px, bounds=lambda c: lp.clip_bounds(c, 100)))
+    qa = rows(ph.pixel_quality_summary(px, bounds=lambda c: lp.clip_bounds(c, [])))
+    qb = rows(ph.pixel_quality_summary(px, bounds=lambda c: lp.clip_bounds(c, ids)))
     assert qa == qb
 
 
