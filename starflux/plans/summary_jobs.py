@@ -80,7 +80,7 @@ def export_json(spark: SparkSession, root: str) -> DataFrame:
 
 def write_curves(spark: SparkSession, root: str) -> DataFrame:
     """Store every version's clean curve (replacing those versions) and read it back."""
-    path = store_dir(spark, "curves", root)
+    path = store_dir(spark, "curve_versions", root)
     store.write_versions(large_versions.clean_points(_points(spark, root), large_version_rows(spark)), path)
     return store.read_versions(spark, path)
 

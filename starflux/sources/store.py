@@ -36,20 +36,25 @@ def export_json(df: DataFrame, path: str) -> None:
     df.select(*cols).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def write_versions(curves: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Store clean curves partitioned by ``upload_id``, replacing only the versions written.
-
-    Rows within each version are sorted by ``(time, seq)``. Dynamic partition
-    overwrite leaves versions absent from ``curves`` untouched, and writing the
-    same input twice gives the same stored rows.
+def write_versions(curves: DataFrame, path: str, fmt: str = "parquet", buckets: int = 64) -> None:
+    """Store clean curves clustered by version, replacing only the versions written.
+
+    Parquet stores are hash-bucketed by ``upload_id`` and merged bucket by
+    bucket (``upsert``): versions in the input replace their stored rows,
+    versions absent from it keep theirs, writing the same input twice gives
+    the same rows, and rows within each file are sorted by
+    ``(upload_id, time, seq)``. CSV exports are written one folder per
+    version with dynamic partition overwrite.
     """
+    rows = curves.select("upload_id", "curve_id", "seq", "time", "flux")
+    if fmt == "parquet":
+        upsert(rows, path, "upload_id", buckets, sort=["upload_id", "time", "seq"])
+        return
     spark = curves.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (curves.select("upload_id", "curve_id", "seq", "time", "flux")
-         .repartition("upload_id")
-         .sortWithinPartitions("upload_id", "time", "seq")
+        (rows.repartition("upload_id").sortWithinPartitions("upload_id", "time", "seq")
          .write.mode("overwrite").partitionBy("upload_id").option("header", True).format(fmt).save(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
@@ -74,7 +79,7 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def upsert(rows: DataFrame, path: str, key: str, buckets: int = 64) -> None:
+def upsert(rows: DataFrame, path: str, key: str, buckets: int = 64, sort: list[str] | None = None) -> None:
     """Merge ``rows`` into the keyed table at ``path`` (insert or replace by ``key``).
 
     The table is partitioned by a hash bucket of ``key``; only the buckets
@@ -82,7 +87,8 @@ def upsert(rows: DataFrame, path: str, key: str, buckets: int = 64) -> None:
     with its unchanged rows plus the new ones. The merged rows are written to
     the checkpoint folder first, so the overwrite never reads its own target.
     If a run stops midway, a bucket holds either its old or its new rows, and
-    rerunning the job brings it up to date.
+    rerunning the job brings it up to date. A key may have many rows (all of
+    them are replaced); ``sort`` orders the rows within each written file.
     """
     spark = rows.sparkSession
     new = rows.withColumn("bucket", bucket_of(key, buckets))
@@ -100,7 +106,10 @@ def upsert(rows: DataFrame, path: str, key: str, buckets: int = 64) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        out = merged.repartition("bucket")
+        if sort:
+            out = out.sortWithinPartitions(*sort)
+        out.write.mode("overwrite").partitionBy("bucket").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -141,3 +141,17 @@ def test_train_or_load_fits_missing_detector(spark, tmp_path):
     assert out["trained"] is True and out["coef"] < 0
     again = sj.train_or_load(dets, training, "m1", store).collect()[0]
     assert again["trained"] is False and again["coef"] == out["coef"]
+
+
+def test_curve_store_replaces_only_written_versions(spark, tmp_path):
+    from starflux.sources import store
+
+    schema = "upload_id long, curve_id long, seq long, time double, flux double"
+    path = str(tmp_path / "curves")
+    v1 = [(1, 7, 0, 1.0, 1.0), (1, 7, 1, 0.0, 1.0), (2, 8, 0, 0.0, 2.0)]
+    store.write_versions(spark.createDataFrame(v1, schema), path)
+    store.write_versions(spark.createDataFrame(v1, schema), path)
+    assert store.read_versions(spark, path).count() == 3
+    store.write_versions(spark.createDataFrame([(1, 7, 5, 3.0, 0.5)], schema), path)
+    got = sorted(map(tuple, store.read_versions(spark, path).collect()))
+    assert got == [(1, 7, 5, 3.0, 0.5), (2, 8, 0, 0.0, 2.0)]
