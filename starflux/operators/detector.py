@@ -8,7 +8,6 @@ generation with no join. Training aggregates over the cluster (MLlib).
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from starflux.operators import curves, detector, large_versions, summary, transi
 from starflux.session import large_version_rows
 from starflux.sources import tables
 
-REPORT_TIME = dt.datetime(2026, 7, 1, 0, 0, 0)
 
 
 def _points(spark: SparkSession, root: str) -> DataFrame:
