@@ -195,15 +195,17 @@ def fit_detector(train: DataFrame, model_id: str = "fitted", k: float = 0.75, C:
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
-    n, m, s = _training_stats(train)
-    if n == 0:
-        raise ValueError("empty training set")
-    scale = 1.0 if s == 0 else s
-    cut = m - k * (s + 1e-8)
-    data = train.select(
-        ((F.col("flux") - F.lit(m)) / F.lit(scale)).alias("z"),
-        (F.col("flux") < F.lit(cut)).cast("double").alias("label")).persist()
+    flux = train.select("flux").persist()
+    data = None
     try:
+        n, m, s = _training_stats(flux)
+        if n == 0:
+            raise ValueError("empty training set")
+        scale = 1.0 if s == 0 else s
+        cut = m - k * (s + 1e-8)
+        data = flux.select(
+            ((F.col("flux") - F.lit(m)) / F.lit(scale)).alias("z"),
+            (F.col("flux") < F.lit(cut)).cast("double").alias("label")).persist()
         positives = data.agg(F.sum("label")).first()[0] or 0.0
         if positives == 0 or positives == n:
             raise ValueError("training data has only one label value")
@@ -213,5 +215,7 @@ def fit_detector(train: DataFrame, model_id: str = "fitted", k: float = 0.75, C:
         model = lr.fit(features)
         coef, intercept = _polish(data, float(model.coefficients[0]), float(model.intercept), C, tol)
     finally:
-        data.unpersist()
+        if data is not None:
+            data.unpersist()
+        flux.unpersist()
     return Detector(model_id, float(m), float(scale), float(coef), float(intercept))

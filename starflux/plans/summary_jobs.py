@@ -19,6 +19,7 @@ from starflux.session import ensure_checkpoint_dir, large_version_rows, store_di
 from starflux.sources import store, tables
 from starflux.sources.catalog import read_catalog
 
+# Stamp printed on reports when no generation time is given, so reruns give identical lines.
 REPORT_TIME = dt.datetime(2026, 7, 1, 0, 0, 0)
 SUMMARY_COLUMNS = ("curve_id", "upload_id", "detected", "detection_confidence", "min_flux", "avg_flux",
                    "count", "estimated_period", "transit_depth", "transit_duration")
