@@ -205,3 +205,46 @@ def transit_parameters(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROW
         return out
     rolled = rollup_large(annotate_large(clean_large(large)))
     return out.unionByName(rolled.select("upload_id", "curve_id", "period", "depth", "duration"))
+
+
+def _gaps_regular(clean: DataFrame) -> DataFrame:
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(KEY).orderBy("pos")
+    steps = clean.select(KEY, "curve_id", "pos", F.lag("time").over(w).alias("gap_start"),
+                         F.col("time").alias("gap_end"))
+    return steps.where(F.col("gap_start").isNotNull())
+
+
+def _gaps_large(clean: DataFrame) -> DataFrame:
+    prev = clean.select(KEY, (F.col("pos") + 1).alias("pos"), F.col("time").alias("gap_start"))
+    return clean.select(KEY, "curve_id", "pos", F.col("time").alias("gap_end")).join(prev, [KEY, "pos"])
+
+
+def curve_gaps(points: DataFrame, factor: float = 5.0, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Interruptions of each version: steps between consecutive clean points
+    longer than ``factor`` times the version's median step.
+
+    One row per gap: ``upload_id``, ``curve_id``, ``gap_no`` (1-based in time
+    order), ``gap_start``, ``gap_end``, ``duration`` and ``median_step``.
+    A version whose median step is 0 (mostly repeated times) reports every
+    positive step. Regular versions take the step from a window ``lag``;
+    large versions join each point to its predecessor on ``pos - 1`` and take
+    the median by rank, so no version is held in one task.
+    """
+    regular, large = split_versions(points, hot_rows)
+    steps = _gaps_regular(curves.clean_curves(regular))
+    med = steps.groupBy(KEY).agg(F.median(F.col("gap_end") - F.col("gap_start")).alias("median_step"))
+    if large is not None:
+        big = _gaps_large(clean_large(large))
+        steps = steps.unionByName(big.select(*steps.columns))
+        big_med = ranking.median_within(big.withColumn("_d", F.col("gap_end") - F.col("gap_start")),
+                                        KEY, "_d", "pos", "median_step")
+        med = med.unionByName(big_med)
+    gaps = (steps.join(med, KEY)
+            .where((F.col("gap_end") - F.col("gap_start")) > F.lit(factor) * F.col("median_step")))
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(KEY).orderBy("pos")
+    return gaps.select(KEY, "curve_id", F.row_number().over(w).cast("int").alias("gap_no"), "gap_start", "gap_end",
+                       (F.col("gap_end") - F.col("gap_start")).alias("duration"), "median_step")

@@ -219,3 +219,8 @@ def fit_detector(spark: SparkSession, root: str, model_id: str = "fitted") -> Da
     det = detector.fit_detector(training_set(spark, root), model_id=model_id)
     return det.to_df(spark)
 
+
+
+def curve_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Interruptions of every version: steps over five times its median step."""
+    return large_versions.curve_gaps(_points(spark, root), hot_rows=large_version_rows(spark))

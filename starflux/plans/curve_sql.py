@@ -211,3 +211,19 @@ FIT_SCALER_SQL = CLEAN_POINTS + """
 SELECT count(*) AS n, avg(flux) AS mean,
        CASE WHEN stddev_pop(flux) = 0 THEN 1e0 ELSE stddev_pop(flux) END AS scale
 FROM clean"""
+
+CURVE_GAPS_SQL = CLEAN_POINTS + """
+, steps AS (
+  SELECT upload_id, curve_id, pos, lag(time) OVER (PARTITION BY upload_id ORDER BY pos) AS gap_start,
+         time AS gap_end
+  FROM clean
+), med AS (
+  SELECT upload_id, median(gap_end - gap_start) AS median_step FROM steps WHERE gap_start IS NOT NULL
+  GROUP BY upload_id
+), gaps AS (
+  SELECT s.*, m.median_step FROM steps s JOIN med m USING (upload_id)
+  WHERE s.gap_start IS NOT NULL AND s.gap_end - s.gap_start > 5e0 * m.median_step
+)
+SELECT upload_id, curve_id, CAST(row_number() OVER (PARTITION BY upload_id ORDER BY pos) AS INTEGER) AS gap_no,
+       gap_start, gap_end, gap_end - gap_start AS duration, median_step
+FROM gaps"""

@@ -72,3 +72,14 @@ def test_median_within(spark):
 def test_fill_time_equal(spark):
     pts = _points(spark, ODD)
     assert _rows(lv.filled_points(pts, None)) == _rows(lv.filled_points(pts, 300))
+
+
+def test_curve_gaps_match_sql_and_spread_plan(spark, duck):
+    from starflux.plans import curve_sql
+    from tests.frames import assert_same, spark_pdf
+
+    pts = _points(spark, SF)
+    regular = lv.curve_gaps(pts, hot_rows=None)
+    assert_same(spark_pdf(regular), duck.execute(curve_sql.CURVE_GAPS_SQL).df(), ["upload_id", "gap_no"])
+    spread = lv.curve_gaps(pts, hot_rows=300)
+    assert _rows(regular) == _rows(spread)
