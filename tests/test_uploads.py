@@ -216,3 +216,15 @@ def test_files_from_path_and_csv_store(spark, tmp_path):
     store.write_versions(clean, out, fmt="csv")
     back = store.read_versions(spark, out, fmt="csv").orderBy("seq").collect()
     assert [(r["seq"], r["flux"]) for r in back] == [(0, 1.0), (1, 0.99), (2, 1.0)]
+
+
+@pytest.mark.parametrize("job,query,keys", [
+    ("read_curves", "READ_CURVES_SQL", ["file_id", "seq"]),
+    ("ingest_upload_files", "INGEST_UPLOAD_FILES_SQL", ["file_id"]),
+    ("analyze_upload_files", "ANALYZE_UPLOAD_FILES_SQL", ["file_id"]),
+])
+def test_upload_jobs_match_reference_sql(spark, duck, job, query, keys):
+    from starflux.plans import upload_sql
+
+    actual = spark_pdf(getattr(uj, job)(spark, SF))
+    assert_same(actual, duck.execute(getattr(upload_sql, query)).df(), keys, abs_=1.01e-6)
