@@ -189,3 +189,22 @@ def test_parse_star_id_edge_cases(spark):
     df = spark.createDataFrame([(i, q) for i, q in enumerate(qs)], "request_id long, query string")
     got = [r["star_id"] for r in cat.parse_star_ids(df).orderBy("request_id").collect()]
     assert got == [42, 42, 7, -3, None, None, None, None, None, None]
+
+
+def test_literal_and_regex_paths_agree(spark):
+    # Made-up catalog and queries: literal queries take the automaton path.
+    rows = [(i, i, f"K{i:05d}.0{i % 3 + 1}", f"Kepler-{i % 40} {'bcd'[i % 3]}" if i % 4 else None, "CONFIRMED")
+            for i in range(1, 300)]
+    catalog = spark.createDataFrame(rows, "row_id long, kepid long, kepoi_name string, "
+                                          "kepler_name string, koi_disposition string")
+    literal = ["kepler-1", "k0001", "b", "kepler-39 d", "zzz", "0", "kepler-1 b"]
+    as_regex = [q.replace("-", "[-]") for q in literal]
+    q = spark.createDataFrame([(x,) for x in literal + as_regex], "normalized string")
+    got = {}
+    for r in cat.match_queries(catalog, q).collect():
+        got.setdefault(r["normalized"], []).append((r["rank"], r["row_id"]))
+    for a, b in zip(literal, as_regex):
+        assert sorted(got.get(a, [])) == sorted(got.get(b, [])), a
+    pdf = catalog.toPandas()
+    for a in literal:
+        assert [rid for _, rid in sorted(got.get(a, []))] == _python_search(pdf, a)
