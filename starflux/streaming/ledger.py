@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from starflux.sources.store import path_exists
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as partition ``batch_id`` of the table at ``path``, replacing it."""
+def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as partition ``batch_id`` of the table at ``path``, replacing it.
+
+    ``by`` names extra partition columns placed before ``batch_id`` (for
+    example a hash bucket of a key, so readers can prune by bucket).
+    """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(path))
+         .write.mode("overwrite").partitionBy(*by, "batch_id").parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -33,14 +37,19 @@ def read_all(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
-def new_rows(batch: DataFrame, store_path: str, batch_id: int, keys: list[str]) -> DataFrame:
+def new_rows(batch: DataFrame, store_path: str, batch_id: int, keys: list[str],
+             buckets: list[int] | None = None) -> DataFrame:
     """Rows of ``batch`` whose key is neither repeated in it nor stored by an earlier batch.
 
-    Deterministic for a given batch, so a replay computes the same rows.
+    Deterministic for a given batch, so a replay computes the same rows. With
+    ``buckets`` (the store's bucket values the batch touches) only those
+    bucket partitions of the store are read.
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(keys)
     prior = read_before(spark, store_path, batch_id)
+    if prior is not None and buckets is not None:
+        prior = prior.where(F.col("bucket").isin(buckets))
     if prior is not None:
         fresh = fresh.join(prior.select(*keys), keys, "left_anti")
     return fresh

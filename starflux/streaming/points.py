@@ -10,6 +10,7 @@ from starflux.operators.detector import Detector
 from starflux.streaming import ledger
 
 POINT_KEYS = ["upload_id", "seq"]
+STORE_BUCKETS = 64
 STORED_COLUMNS = ["upload_id", "curve_id", "seq", "time", "flux", "received_at"]
 
 
@@ -18,12 +19,24 @@ def _paths(root: str) -> dict[str, str]:
             "checkpoint": f"{root}/checkpoint"}
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
-    """Store the batch's new points (raw, NaN and null kept) and return them."""
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("upload_id"), F.lit(STORE_BUCKETS)).cast("int")
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame, list[int]]:
+    """Store the batch's new points (raw, NaN and null kept).
+
+    The store is partitioned by a hash bucket of ``upload_id`` and the batch
+    id, so de-duplication against earlier batches reads only the buckets this
+    batch touches. Returns the stored new points and those buckets.
+    """
     paths = _paths(root)
-    fresh = ledger.new_rows(batch.select(*STORED_COLUMNS), paths["points"], batch_id, POINT_KEYS)
-    ledger.write_batch(fresh, paths["points"], batch_id)
-    return batch.sparkSession.read.parquet(paths["points"]).where(F.col("batch_id") == batch_id).drop("batch_id")
+    rows = batch.select(*STORED_COLUMNS).withColumn("bucket", _bucket())
+    buckets = sorted(r[0] for r in rows.select("bucket").distinct().collect())
+    fresh = ledger.new_rows(rows, paths["points"], batch_id, POINT_KEYS, buckets)
+    ledger.write_batch(fresh, paths["points"], batch_id, by=("bucket",))
+    stored = batch.sparkSession.read.parquet(paths["points"])
+    return stored.where(F.col("batch_id") == batch_id).drop("batch_id"), buckets
 
 
 def stream_points(stream: DataFrame, root: str, det: Detector | None = None,
@@ -44,10 +57,11 @@ def stream_points(stream: DataFrame, root: str, det: Detector | None = None,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = ingest_batch(batch, batch_id, root)
+        fresh, buckets = ingest_batch(batch, batch_id, root)
         if det is not None:
             touched = fresh.select("upload_id").distinct()
-            stored = spark.read.parquet(paths["points"]).where(F.col("batch_id") <= batch_id)
+            stored = spark.read.parquet(paths["points"]).where(
+                (F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets))
             pts = stored.join(touched, "upload_id", "left_semi").select(*curves.POINT_COLUMNS)
             s = large_versions.curve_summaries(pts, det, hot_rows)
             ledger.write_batch(s, paths["summaries"], batch_id)
