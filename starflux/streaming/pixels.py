@@ -9,17 +9,24 @@ from starflux.operators.photometry import DEFAULT_BITMASK, PIXEL_COLUMNS, is_goo
 from starflux.streaming import ledger
 
 PIXEL_KEYS = ["product_id", "cadence", "pixel"]
+STORE_BUCKETS = 64
 
 
 def stream_pixel_photometry(stream: DataFrame, root: str, bitmask: int = DEFAULT_BITMASK,
                             available_now: bool = True):
     """Per micro-batch: keep new good-quality pixel rows (each pixel of a cadence
-    once, across batches) and log per-exposure partial aperture sums."""
+    once, across batches) and log per-exposure partial aperture sums.
+
+    Stored pixel rows are partitioned by a hash bucket of ``(product_id,
+    cadence)`` and the batch id, so the repeat check reads only the buckets the
+    batch touches."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        good = batch.select(*PIXEL_COLUMNS).where(is_good_quality(bitmask))
-        fresh = ledger.new_rows(good, f"{root}/pixels", batch_id, PIXEL_KEYS)
-        ledger.write_batch(fresh, f"{root}/pixels", batch_id)
+        bucket = F.pmod(F.xxhash64("product_id", "cadence"), F.lit(STORE_BUCKETS)).cast("int")
+        good = batch.select(*PIXEL_COLUMNS).where(is_good_quality(bitmask)).withColumn("bucket", bucket)
+        buckets = sorted(r[0] for r in good.select("bucket").distinct().collect())
+        fresh = ledger.new_rows(good, f"{root}/pixels", batch_id, PIXEL_KEYS, buckets)
+        ledger.write_batch(fresh, f"{root}/pixels", batch_id, by=("bucket",))
         stored = spark.read.parquet(f"{root}/pixels").where(F.col("batch_id") == batch_id)
         value = F.when(F.col("in_aperture") & ~F.isnan("pixel_flux"), F.col("pixel_flux"))
         partial = stored.groupBy("product_id", "cadence").agg(
