@@ -139,7 +139,7 @@ def detect_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     stacked = ", ".join(f"{t}, t{t}" for t in thresholds)
     return counts.selectExpr(f"stack({len(thresholds)}, {stacked}) AS (threshold, n_uploads)", "_all").select(
         F.col("threshold").cast("int"), F.col("n_uploads").cast("long"),
-        (F.col("n_uploads") / F.col("_all")).alias("share"))
+        F.try_divide(F.col("n_uploads").cast("double"), F.col("_all").cast("double")).alias("share"))
 
 
 def detector_backtest(spark: SparkSession, root: str) -> DataFrame:
