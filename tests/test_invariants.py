@@ -130,3 +130,34 @@ def test_current_or_default(spark):
     got = sorted(map(tuple, curves.current_or_default(uploads, defaults).collect()))
     # Star 7's latest version has no clean point, so its default is used; 8 keeps its upload.
     assert got == [(7, 0, 5.0, 0.5, 0), (8, 0, 0.0, 2.0, 0), (9, 0, 1.0, 0.9, 1), (9, 1, 0.0, 0.8, 0)]
+
+
+def test_report_omits_zero_duration_and_numbers_without_gaps(spark):
+    import datetime as dt
+
+    from starflux.operators import reports
+
+    s = summary.curve_summary(curves.clean_curves(_curve(spark, [1.0, 1, 1, 1, 0.99, 1, 1, 1, 1, 1])), DET)
+    lines = reports.analysis_report(s, dt.datetime(2026, 3, 4, 5, 6, 7)).orderBy("line_no").collect()
+    labels = [r["label"] for r in lines]
+    assert labels == ["Generated on", "Detection Status", "Detection Confidence", "Average Flux", "Minimum Flux",
+                      "Data Points Analyzed", "Transit Depth", "Interpretation"]
+    assert [r["line_no"] for r in lines] == list(range(1, 9))
+    assert lines[0]["text"] == "2026-03-04 05:06:07"
+    assert lines[6]["text"] == "0.010000"
+
+
+def test_star_sheet_zero_and_null_values(spark):
+    from starflux.operators import reports
+    from starflux.sources.catalog import CATALOG_SCHEMA
+
+    # Made-up catalog row: zero score, null disposition, empty name.
+    row = {f.name: None for f in CATALOG_SCHEMA.fields}
+    row.update(row_id=1, kepid=5, kepoi_name="K00005.01", kepler_name="", koi_score=0.0, koi_period=2.675,
+               koi_depth=1234.5, ra=291.0)
+    df = spark.createDataFrame([tuple(row[f.name] for f in CATALOG_SCHEMA.fields)], CATALOG_SCHEMA)
+    got = {r["field"]: r["text"] for r in reports.star_sheet(df).collect()}
+    assert got["koi_score"] == "N/A" and got["kepler_name"] == "N/A" and got["koi_disposition"] == "Unknown"
+    assert got["koi_period"] in ("2.67 days", "2.68 days")
+    assert got["koi_depth"] in ("1234 ppm", "1235 ppm") and got["ra"] == "291.000000°"
+    assert len(got) == 21
