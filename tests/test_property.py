@@ -108,3 +108,19 @@ def test_numpy_reference_on_known_curve(spark):
     s = summary.curve_summary(curves.clean_curves(spark.createDataFrame(
         [(0, 100, i, t, f) for i, (t, f) in enumerate(pts)], SCHEMA)), DET).first()
     assert s["estimated_period"] == 7.0
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-5, 5)), min_size=1, max_size=400),
+       st.integers(1, 9))
+def test_rank_within_matches_row_number(spark, rows, parts):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from starflux.operators import ranking
+
+    df = spark.createDataFrame([(g, v, i) for i, (g, v) in enumerate(rows)], "g long, v long, u long")
+    got = sorted(tuple(r) for r in ranking.rank_within(df, "g", ["v", "u"], "rk", parts=parts).collect())
+    w = Window.partitionBy("g").orderBy("v", "u")
+    expected = sorted(tuple(r) for r in df.withColumn("rk", (F.row_number().over(w) - 1).cast("long")).collect())
+    assert got == expected
