@@ -44,73 +44,68 @@ def normalize_query(c):
     return F.lower(trim_ws(c))
 
 
-_REGEX_SYNTAX = frozenset(".^$*+?{}[]\\|()")
-
-
-def _is_literal(q: str) -> bool:
-    """True when the pattern has no regex syntax, so a match is a plain substring."""
-    return not any(ch in _REGEX_SYNTAX for ch in q)
-
-
-def _literal_matches(queries: list[str], names, limit: int):
-    """First ``limit`` rows (in catalog order) containing each literal query.
-
-    One Aho-Corasick automaton over the batch's queries scans every name once,
-    instead of one search per (query, name) pair.
-    """
-    import ahocorasick
-
-    auto = ahocorasick.Automaton()
-    for q in queries:
-        auto.add_word(q, q)
-    auto.make_automaton()
-    counts: dict[str, int] = {}
-    done = 0
-    for rid, k1, k2 in names:
-        hit = set()
-        for text in (k1, k2):
-            if text is not None:
-                hit.update(q for _, q in auto.iter(text))
-        for q in hit:
-            c = counts.get(q, 0)
-            if c < limit:
-                counts[q] = c + 1
-                yield q, c + 1, rid
-                if c + 1 == limit:
-                    done += 1
-        if done == len(queries):
-            return
-
-
-def _regex_matches(q: str, names, limit: int):
-    try:
-        pattern = re.compile(q)
-    except (re.error, RecursionError, OverflowError):
-        return
-    search = pattern.search
-    found = 0
-    for rid, k1, k2 in names:
-        if (k1 is not None and search(k1)) or (k2 is not None and search(k2)):
-            found += 1
-            yield q, found, rid
-            if found >= limit:
+def _matcher(names_bc, limit: int):
+    """The per-task matching function (self-contained, so tasks need only the standard
+    library, pandas and optionally ``ahocorasick``)."""
+    regex_syntax = frozenset(".^$*+?{}[]\\|()")
+
+    def is_literal(q: str) -> bool:
+        # No regex syntax: a match is a plain substring.
+        return not any(ch in regex_syntax for ch in q)
+
+    def literal_matches(queries, names):
+        # One Aho-Corasick automaton over the batch's queries scans every name
+        # once, in catalog order, counting up to ``limit`` rows per query.
+        import ahocorasick
+
+        auto = ahocorasick.Automaton()
+        for q in queries:
+            auto.add_word(q, q)
+        auto.make_automaton()
+        counts: dict[str, int] = {}
+        done = 0
+        for rid, k1, k2 in names:
+            hit = set()
+            for text in (k1, k2):
+                if text is not None:
+                    hit.update(q for _, q in auto.iter(text))
+            for q in hit:
+                c = counts.get(q, 0)
+                if c < limit:
+                    counts[q] = c + 1
+                    yield q, c + 1, rid
+                    if c + 1 == limit:
+                        done += 1
+            if done == len(queries):
                 return
 
+    def regex_matches(q, names):
+        try:
+            pattern = re.compile(q)
+        except (re.error, RecursionError, OverflowError):
+            return
+        search = pattern.search
+        found = 0
+        for rid, k1, k2 in names:
+            if (k1 is not None and search(k1)) or (k2 is not None and search(k2)):
+                found += 1
+                yield q, found, rid
+                if found >= limit:
+                    return
 
-def _matcher(names_bc, limit: int):
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row_ids, keplers, kepois = names_bc.value
         names = list(zip(row_ids, keplers, kepois))
         use_automaton = importlib.util.find_spec("ahocorasick") is not None
         for batch in batches:
             qs = [q for q in batch["normalized"] if q]
-            literal = sorted({q for q in qs if _is_literal(q)}) if use_automaton else []
+            literal = sorted({q for q in qs if is_literal(q)}) if use_automaton else []
             out = []
             if literal:
-                out.extend(_literal_matches(literal, names, limit))
+                out.extend(literal_matches(literal, names))
             for q in qs:
-                if not (use_automaton and _is_literal(q)):
-                    out.extend(_regex_matches(q, names, limit))
+                if not (use_automaton and is_literal(q)):
+                    out.extend(regex_matches(q, names))
             yield pd.DataFrame({"normalized": pd.Series([o[0] for o in out], dtype="object"),
                                 "rank": pd.Series([o[1] for o in out], dtype="int32"),
                                 "row_id": pd.Series([o[2] for o in out], dtype="int64")})
