@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflux.llm.common import checkpointed, row_blocks, text_bytes
+from starflux.llm.common import checkpointed, id_texts, row_blocks, text_bytes
 from starflux.llm.rolling import Sequence, mixed, runs
 
 # Splits a batch of texts into sequences: (row of each, its first token, codes, bounds).
@@ -132,7 +132,7 @@ def with_repeats(documents: DataFrame, read: Reader, length: int, gram: int, ear
     lists single ones. With ``earlier_only`` a window counts as repeated if a text with
     a smaller id holds it, otherwise if it occurs at any other place.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = id_texts(documents)
     found = (texts.mapInArrow(_run_rows(read, length, gram), "key long, body long, doc_id long, run long")
              .repartitionByRange("key", "body", "doc_id", "run")
              .sortWithinPartitions("key", "body", "doc_id", "run")

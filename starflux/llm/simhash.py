@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflux.llm.common import checkpointed
+from starflux.llm.common import checkpointed, id_texts
 from starflux.sources.tables import read_table
 
 _SLICE = 1 << 16
@@ -127,13 +127,13 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -
     """Group documents whose SimHash fingerprints are linked at ``distance`` bits or fewer.
 
     ``documents`` needs ``doc_id`` (unique) and ``text``; other columns are
-    ignored. Returns ``doc_id, fingerprint, component_id``: the fingerprint as a
+    ignored, and so are rows without an id. Returns ``doc_id, fingerprint, component_id``: the fingerprint as a
     signed 64-bit integer and the smallest id reachable over links. Texts without
     words, null ones included, share fingerprint 0 and form a group like any
     other. An empty table gives an empty result.
     """
-    marked = checkpointed(documents.select("doc_id", F.col("text").cast("string"))
-                          .mapInArrow(_fingerprints(shingle), "doc_id long, fingerprint long"))
+    marked = checkpointed(id_texts(documents).mapInArrow(
+        _fingerprints(shingle), "doc_id long, fingerprint long"))
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     tied = components(links(distinct.select("fingerprint"), distance))
     rooted = (distinct.join(tied.withColumnRenamed("a", "fingerprint"), "fingerprint", "left")

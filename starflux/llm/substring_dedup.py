@@ -49,7 +49,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 13) -> DataFram
     """Cut every word covered by ``length`` words in a row that an earlier document holds.
 
     ``documents`` needs ``doc_id`` (unique) and ``text``; other columns are
-    ignored. Earlier means a smaller ``doc_id``, so the first holder keeps its
+    ignored, and so are rows without an id. Earlier means a smaller ``doc_id``, so the first holder keeps its
     passage. Words are runs without ASCII white space, a null text has none;
     passages are judged on the input.
 

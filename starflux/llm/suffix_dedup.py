@@ -65,7 +65,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400) -> DataFrame:
     """Cut every byte covered by a ``length``-byte string that also starts elsewhere.
 
     ``documents`` needs ``doc_id`` (unique) and ``text``; other columns are
-    ignored. Texts are read as UTF-8, a null text as an empty one. All copies of
+    ignored, and so are rows without an id. Texts are read as UTF-8, a null text as an empty one. All copies of
     a repeated string go, the first included; strings are judged on the input.
 
     Returns ``doc_id, n_bytes, n_removed, kept, spans``: ``kept`` is what is
