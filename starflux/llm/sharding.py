@@ -40,9 +40,8 @@ def number_slots(records: DataFrame, group: str, order: list[str], slot: str = "
                        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
     within = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order))
     ranked = dealt.withColumn("_rank", within)
-    # One row per group and bucket: its size depends on the session, not on the data.
     same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_bucket") == F.col("_place"))
-    return (ranked.join(F.broadcast(offsets), same)
+    return (ranked.join(offsets, same)
             .withColumn(slot, F.col("_rank") - 1 + F.col("_before"))
             .drop("_bucket", "_rank", "_group", "_place", "_before"))
 
