@@ -1,15 +1,17 @@
 """Quality rules whose cutoffs keep the loss of good documents under a stated risk.
 
 Every rule rejects documents with too high a rate of something, such as symbols
-per word. Cutoffs come from labelled documents. For each rule and stratum the
-lowest cutoff is taken at which an exact binomial test shows that fewer than the
-allowed share of good documents is rejected. All tests together are wrong with
-probability ``error`` at most (Bonferroni), and the rules share the allowed loss,
-so the guarantee holds for them jointly in every stratum.
+per word. Cutoffs come from labelled documents. For each rule and stratum, exact
+binomial tests go from the mildest cutoff down, as long as they show that fewer
+than the allowed share of good documents is rejected. Such a sequence needs no
+correction of its own; those of all rules and strata together are wrong with
+probability ``error`` at most (Bonferroni), and the rules share the allowed loss.
+Of the cutoffs shown to be safe, the one that best tells bad from good is taken.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -36,31 +38,35 @@ def binomial_tail(hits: int, trials: int, share: float) -> float:
     return float(np.exp(logs).sum())
 
 
-def select_cutoffs(good: DataFrame, loss: float = 0.02, error: float = 0.05) -> list[dict]:
-    """Per stratum, the lowest safe cutoff of each rule (None: no cutoff is safe).
+def select_cutoffs(labelled: DataFrame, loss: float = 0.05, error: float = 0.05) -> list[dict]:
+    """Per stratum, the best safe cutoff of each rule (None: no cutoff is safe).
 
-    ``good`` has a column ``stratum`` and the columns of ``count_text`` for
-    documents labelled good. Only counts per stratum reach the driver.
+    ``labelled`` has the columns of ``count_text`` and ``quality`` (1: good). Only
+    counts per stratum reach the driver.
     """
-    measured = good.select("stratum", *(c.alias(name) for name, c in rates().items() if name in RULES))
-    over = [F.count_if(F.col(rule) > cutoff).alias(f"{rule} {cutoff}") for rule in RULES for cutoff in CUTOFFS]
-    strata = measured.groupBy("stratum").agg(F.count(F.lit(1)).alias("total"), *over).collect()
-    level = error / max(1, len(strata) * len(over))
+    measured = labelled.select("stratum", (F.col("quality") == 1).alias("good"),
+                               *(c.alias(name) for name, c in rates().items() if name in RULES))
+    over = [F.count_if((F.col(rule) > cutoff) & (F.col("good") == good)).alias(f"{rule} {cutoff} {good}")
+            for rule in RULES for cutoff in CUTOFFS for good in (True, False)]
+    strata = measured.groupBy("stratum").agg(F.count_if("good").alias("total"), *over).collect()
+    level = error / max(1, len(strata) * len(RULES))
     chosen = []
     for row in strata:
-        safe = {rule: [c for c in CUTOFFS if binomial_tail(row[f"{rule} {c}"], row["total"], loss / len(RULES)) <= level]
-                for rule in RULES}
-        chosen.append({"stratum": row["stratum"], **{f"max_{rule}": min(found, default=None)
-                                                     for rule, found in safe.items()}})
+        best: dict[str, float | None] = {}
+        for rule in RULES:
+            safe = itertools.takewhile(
+                lambda c: binomial_tail(row[f"{rule} {c} True"], row["total"], loss / len(RULES)) <= level, CUTOFFS[::-1])
+            best[f"max_{rule}"] = max(safe, default=None, key=lambda c: row[f"{rule} {c} False"] - row[f"{rule} {c} True"])
+        chosen.append({"stratum": row["stratum"], **best})
     return chosen
 
 
-def judge_documents(documents: DataFrame, labels: DataFrame, stratum: str = "lang", loss: float = 0.02,
+def judge_documents(documents: DataFrame, labels: DataFrame, stratum: str = "lang", loss: float = 0.05,
                     error: float = 0.05) -> DataFrame:
     """Judge every document by the base rule and by risk-controlled rules.
 
     ``documents`` needs ``doc_id`` (unique), ``text`` and the ``stratum`` column,
-    ``labels`` needs ``doc_id`` and ``quality`` (1: good); other columns are
+    ``labels`` needs ``doc_id`` and ``quality`` (1: good, 0: bad); other columns are
     ignored. A document fails the base rule with fewer than 20 words or with more
     than 30 % of its words in repeated 8-word windows.
 
@@ -71,10 +77,10 @@ def judge_documents(documents: DataFrame, labels: DataFrame, stratum: str = "lan
     """
     spark = documents.sparkSession
     counted = checkpointed(count_text(documents, stratum))
-    good = labels.where("quality = 1").select("doc_id").distinct()
+    known = labels.where("quality IN (0, 1)").select("doc_id", "quality")
     limits = [f"max_{rule}" for rule in RULES]
     schema = "stratum string, " + ", ".join(f"{c} double" for c in limits)
-    cutoffs = spark.createDataFrame(select_cutoffs(counted.join(good, "doc_id"), loss, error), schema)
+    cutoffs = spark.createDataFrame(select_cutoffs(counted.join(known, "doc_id"), loss, error), schema)
     judged = counted.join(F.broadcast(cutoffs), "stratum", "left").withColumn("base_failed", F.expr(BASE_FAILED))
     kept: Column = ~F.col("base_failed")
     for rule in RULES:

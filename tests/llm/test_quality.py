@@ -78,7 +78,7 @@ def test_rules_reject_junk_and_spare_good_documents(labelled):
 
 def test_cutoffs_need_enough_labels(spark):
     counted = count_text(spark.createDataFrame([(i, "a b c") for i in range(30)], "doc_id long, text string"))
-    [row] = select_cutoffs(counted)
+    [row] = select_cutoffs(counted.selectExpr("*", "1 AS quality"))
     assert set(row.values()) == {"", None}
 
 
