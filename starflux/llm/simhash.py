@@ -9,7 +9,8 @@ the first three. A fingerprint without a partner on any such chain is alone.
 The distance check lists no pairs. Two fingerprints differ in at most two bits
 exactly if flipping at most one bit in each can make them equal, so each one is
 filed under itself and its 64 neighbours, and those in one file are linked to the
-file's smallest. A group of n close fingerprints takes 65 n rows.
+file's smallest. A group of n close fingerprints takes 65 n rows. Joins are merge
+joins by hint, because any side here can grow with the corpus.
 """
 
 from __future__ import annotations
@@ -90,11 +91,11 @@ def links(fingerprints: DataFrame, distance: int = 2) -> DataFrame:
     chained = fingerprints.select("fingerprint", F.explode(_chains(F.col("fingerprint"))).alias("k"))
     chained = chained.select("fingerprint", "k.chain", "k.value")
     shared = chained.groupBy("chain", "value").count().where("count > 1").drop("count")
-    candidates = chained.join(shared, ["chain", "value"]).select("fingerprint").distinct()
+    candidates = chained.join(shared.hint("merge"), ["chain", "value"]).select("fingerprint").distinct()
     filed = candidates.select("fingerprint", F.explode(_neighbours(F.col("fingerprint"), distance)).alias("k"))
     filed = filed.select("fingerprint", "k.bit", "k.near")
     smallest = filed.groupBy("bit", "near").agg(F.min("fingerprint").alias("b"), F.count(F.lit(1)).alias("n"))
-    return (filed.join(smallest.where("n > 1").drop("n"), ["bit", "near"]).where("fingerprint > b")
+    return (filed.join(smallest.where("n > 1").drop("n").hint("merge"), ["bit", "near"]).where("fingerprint > b")
             .select(F.col("fingerprint").alias("a"), "b").distinct())
 
 
@@ -114,10 +115,10 @@ def components(edges: DataFrame) -> DataFrame:
         before = state
         both = edges.union(edges.select("b", "a")).toDF("node", "other")
         least = both.groupBy("node").agg(F.min("other").alias("m"))
-        larger = (both.where("other > node").join(least, "node")
+        larger = (both.where("other > node").join(least.hint("merge"), "node")
                   .select(F.col("other").alias("a"), F.least("node", "m").alias("b")).distinct())
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        tied = larger.join(least, "a").select(
+        tied = larger.join(least.hint("merge"), "a").select(
             F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))))
             .alias("e")).select("e.*")
         edges = checkpointed(tied.where("a > b").distinct())
@@ -136,11 +137,11 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -
         _fingerprints(shingle), "doc_id long, fingerprint long"))
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     tied = components(links(distinct.select("fingerprint"), distance))
-    rooted = (distinct.join(tied.withColumnRenamed("a", "fingerprint"), "fingerprint", "left")
+    rooted = (distinct.join(tied.withColumnRenamed("a", "fingerprint").hint("merge"), "fingerprint", "left")
               .select("fingerprint", "first", F.coalesce("b", "fingerprint").alias("root")))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = rooted.join(smallest.hint("merge"), "root").select("fingerprint", "component_id")
+    return marked.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
