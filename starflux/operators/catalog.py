@@ -6,161 +6,88 @@ lower-cased ``kepler_name`` or ``kepoi_name``; the first ``limit`` matches in
 ``row_id`` order are returned. Spark's ``rlike`` uses Java regex syntax and
 fails the job on an invalid pattern, so matching runs in ``mapInPandas`` with
 Python's ``re``: an invalid pattern simply matches nothing. Queries without
-regex syntax (most typed names) are plain substrings; each task matches all of
-its literal queries with one Aho-Corasick scan of the names.
-
-Only *distinct* normalised queries are matched. The catalog's name columns
-(three small columns) are shipped to the tasks as a broadcast variable once
-their row count is checked against ``max_broadcast_rows``; a larger catalog
-is matched in row-id chunks of that size, one broadcast per chunk, and the
-per-chunk top matches are merged.
+regex syntax (most typed names) are plain substrings; one Aho-Corasick scan of
+the names finds all of them.
+
+The catalog stays where it is: every task searches its own rows for all *distinct*
+normalised queries and keeps the first matches of each; these are merged by
+``row_id``. Queries reach the tasks in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-import importlib.util
 import re
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starflux.functions.columns import parse_long, trim_ws
 
 DEFAULT_LIMIT = 20
-MAX_BROADCAST_ROWS = 2_000_000
-
-MATCH_SCHEMA = T.StructType([
-    T.StructField("normalized", T.StringType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("row_id", T.LongType()),
-])
-
+QUERY_BLOCK = 20_000
 
 def normalize_query(c):
     """Trimmed of white space and lower-cased (null stays null)."""
     return F.lower(trim_ws(c))
 
 
-def _matcher(names_bc, limit: int):
-    """The per-task matching function (self-contained, so tasks need only the standard
-    library, pandas and optionally ``ahocorasick``)."""
-    regex_syntax = frozenset(".^$*+?{}[]\\|()")
+def _matcher(queries: list[str], limit: int):
+    """Searches a task's catalog rows, sorted by ``row_id``, for all ``queries``.
 
-    def is_literal(q: str) -> bool:
-        # No regex syntax: a match is a plain substring.
-        return not any(ch in regex_syntax for ch in q)
+    Self-contained, so tasks need only the standard library, pandas and ``ahocorasick``.
+    """
+    regex_syntax = frozenset(".^$*+?{}[]\\|()")
 
-    def literal_matches(queries, names):
-        # One Aho-Corasick automaton over the batch's queries scans every name
-        # once, in catalog order, counting up to ``limit`` rows per query.
+    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import ahocorasick
 
-        auto = ahocorasick.Automaton()
+        literal, patterns = ahocorasick.Automaton(), {}
         for q in queries:
-            auto.add_word(q, q)
-        auto.make_automaton()
-        counts: dict[str, int] = {}
-        done = 0
-        for rid, k1, k2 in names:
-            hit = set()
-            for text in (k1, k2):
-                if text is not None:
-                    hit.update(q for _, q in auto.iter(text))
-            for q in hit:
-                c = counts.get(q, 0)
-                if c < limit:
-                    counts[q] = c + 1
-                    yield q, c + 1, rid
-                    if c + 1 == limit:
-                        done += 1
-            if done == len(queries):
-                return
-
-    def regex_matches(q, names):
-        try:
-            pattern = re.compile(q)
-        except (re.error, RecursionError, OverflowError):
-            return
-        search = pattern.search
-        found = 0
-        for rid, k1, k2 in names:
-            if (k1 is not None and search(k1)) or (k2 is not None and search(k2)):
-                found += 1
-                yield q, found, rid
-                if found >= limit:
-                    return
-
-    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        row_ids, keplers, kepois = names_bc.value
-        names = list(zip(row_ids, keplers, kepois))
-        use_automaton = importlib.util.find_spec("ahocorasick") is not None
+            if not regex_syntax.intersection(q):
+                literal.add_word(q, q)
+                continue
+            try:
+                patterns[q] = re.compile(q).search
+            except (re.error, RecursionError, OverflowError):
+                pass
+        literal.make_automaton()
+        found: dict[str, int] = {}
         for batch in batches:
-            qs = [q for q in batch["normalized"] if q]
-            literal = sorted({q for q in qs if is_literal(q)}) if use_automaton else []
             out = []
-            if literal:
-                out.extend(literal_matches(literal, names))
-            for q in qs:
-                if not (use_automaton and is_literal(q)):
-                    out.extend(regex_matches(q, names))
-            yield pd.DataFrame({"normalized": pd.Series([o[0] for o in out], dtype="object"),
-                                "rank": pd.Series([o[1] for o in out], dtype="int32"),
-                                "row_id": pd.Series([o[2] for o in out], dtype="int64")})
+            for row_id, *names in batch.itertuples(index=False):
+                texts = [n.lower() for n in names if isinstance(n, str)]
+                hit = {q for t in texts for _, q in literal.iter(t)} if len(literal) else set()
+                hit.update(q for q, search in patterns.items() if any(search(t) for t in texts))
+                for q in hit:
+                    found[q] = found.get(q, 0) + 1
+                    if found[q] <= limit:
+                        out.append((q, row_id))
+                    if found[q] == limit:
+                        patterns.pop(q, None)
+            yield pd.DataFrame(out, columns=["normalized", "row_id"]).astype({"row_id": "int64"})
     return match
 
 
-def _names_chunk(catalog: DataFrame, lo: int | None, hi: int | None) -> tuple[list, list, list]:
-    names = catalog.select("row_id", "kepler_name", "kepoi_name")
-    if lo is not None:
-        names = names.where((F.col("row_id") >= lo) & (F.col("row_id") < hi))
-    pdf = names.orderBy("row_id").toPandas()
-    lower = (lambda s: s.lower() if isinstance(s, str) else None)
-    return (pdf["row_id"].astype("int64").tolist(),
-            [lower(s) for s in pdf["kepler_name"]],
-            [lower(s) for s in pdf["kepoi_name"]])
-
-
 def match_queries(catalog: DataFrame, queries: DataFrame, limit: int = DEFAULT_LIMIT,
-                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                  block: int = QUERY_BLOCK) -> DataFrame:
     """``(normalized, rank, row_id)`` for up to ``limit`` matches per distinct query.
 
     ``queries`` has a column ``normalized`` (already trimmed and lower-cased).
+    About ``block`` queries at a time pass through the Spark driver.
     """
-    spark = catalog.sparkSession
-    distinct_q = queries.select("normalized").where(
-        F.col("normalized").isNotNull() & (F.col("normalized") != "")).distinct()
-    parts = max(spark.sparkContext.defaultParallelism, 1)
-    distinct_q = distinct_q.repartition(parts)
-    bounds = catalog.agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("lo"),
-                         F.max("row_id").alias("hi")).first()
-    n = int(bounds["n"])
-    if n == 0:
-        return spark.createDataFrame([], MATCH_SCHEMA)
-    if n <= max_broadcast_rows:
-        chunks = [(None, None)]
-    else:
-        # Row-id ranges of roughly equal row counts, cut at approximate
-        # quantiles of row_id; one spare chunk absorbs the rank error.
-        k = -(-n // max_broadcast_rows) + 1
-        cuts = catalog.agg(F.percentile_approx(
-            "row_id", [i / k for i in range(1, k)], 100000).alias("c")).first()["c"]
-        edges = [int(bounds["lo"])] + sorted({int(c) for c in cuts}) + [int(bounds["hi"]) + 1]
-        chunks = [(a, b) for a, b in zip(edges[:-1], edges[1:]) if b > a]
-    results = []
-    for lo_, hi_ in chunks:
-        names_bc = spark.sparkContext.broadcast(_names_chunk(catalog, lo_, hi_))
-        results.append(distinct_q.mapInPandas(_matcher(names_bc, limit), MATCH_SCHEMA))
-    if len(results) == 1:
-        return results[0]
-    merged = results[0]
-    for r in results[1:]:
-        merged = merged.unionByName(r)
+    distinct_q = queries.select("normalized").where("normalized != ''").distinct()
+    blocks = max(1, -(-distinct_q.count() // block))
+    names = catalog.select("row_id", "kepler_name", "kepoi_name").sortWithinPartitions("row_id")
+    found = None
+    for part in range(blocks):
+        own = distinct_q.where(F.pmod(F.xxhash64("normalized"), F.lit(blocks)) == part)
+        matches = names.mapInPandas(_matcher([r[0] for r in own.collect()], limit), "normalized string, row_id long")
+        found = matches if found is None else found.unionAll(matches)
     w = Window.partitionBy("normalized").orderBy("row_id")
-    return (merged.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= limit))
+    return (found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= limit)
+            .select("normalized", "rank", "row_id"))
 
 
 def search_requests(catalog: DataFrame, requests: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:

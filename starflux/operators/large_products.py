@@ -25,13 +25,11 @@ KEY = "product_id"
 def large_product_ids(pixels: DataFrame, hot_cadences: int | None = DEFAULT_HOT_CADENCES) -> list[int]:
     """Ids of products with more than about ``hot_cadences`` exposures.
 
-    Decided once from the pixel scan: if the scan has no more rows than
-    ``hot_cadences`` (a limited count) no product can be large; otherwise an
-    approximate distinct count of exposures per product (partial aggregation)
-    picks them. Both plans are exact, so a product near the cut-off may go
+    Decided once from the pixel scan by an approximate distinct count of
+    exposures per product, combined before the shuffle. Both plans are exact, so a product near the cut-off may go
     either way without changing results.
     """
-    if hot_cadences is None or pixels.limit(hot_cadences + 1).count() <= hot_cadences:
+    if hot_cadences is None:
         return []
     sizes = pixels.groupBy(KEY).agg(F.approx_count_distinct("cadence", 0.02).alias("_n"))
     return [r[KEY] for r in sizes.where(F.col("_n") > hot_cadences).select(KEY).collect()]

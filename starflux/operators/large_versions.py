@@ -33,11 +33,8 @@ KEY = "upload_id"
 def large_version_ids(points: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> list[int]:
     """Ids of versions with more than ``hot_rows`` rows (at most total / hot_rows ids).
 
-    When the whole input has no more than ``hot_rows`` rows, no version can be
-    large and the grouped count is skipped (a limited count stops early).
+    A grouped count over one column, combined before the shuffle.
     """
-    if points.limit(hot_rows + 1).count() <= hot_rows:
-        return []
     sizes = points.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
     return [r[KEY] for r in sizes.select(KEY).collect()]
 

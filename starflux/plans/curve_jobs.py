@@ -157,9 +157,11 @@ def detector_backtest(spark: SparkSession, root: str) -> DataFrame:
         aggs += [F.count(f"c{i}").alias(f"n{i}"), F.count_if(F.col(f"c{i}") >= 50.0).alias(f"d{i}"),
                  F.avg(f"c{i}").alias(f"m{i}")]
     rows = per_star.agg(*aggs)
-    stacked = ", ".join(f"'{d.model_id}', n{i}, d{i}, m{i}" for i, d in enumerate(dets))
-    result = rows.selectExpr(
-        f"stack({len(dets)}, {stacked}) AS (model_id, n_curves, n_detected, mean_confidence)")
+    per_detector = F.array(*[
+        F.struct(F.lit(d.model_id).alias("model_id"), F.col(f"n{i}").alias("n_curves"),
+                 F.col(f"d{i}").alias("n_detected"), F.col(f"m{i}").alias("mean_confidence"))
+        for i, d in enumerate(dets)])
+    result = rows.select(F.inline(per_detector))
     all_ids = tables.detectors(spark, root).select("model_id")
     return all_ids.join(result, "model_id", "left").select(
         "model_id",

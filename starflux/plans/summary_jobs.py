@@ -7,6 +7,7 @@ keyed by the folder of the input tables, so different inputs never mix.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,31 +40,37 @@ def _catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_summaries(points: DataFrame, det: detector.Detector, store_path: str,
                       hot_rows: int | None = None) -> DataFrame:
-    """Bring the stored per-star summaries up to date and return the stored table.
+    """Bring the stored per-star summaries up to date and return those of the stars in ``points``.
 
-    Only stars whose stored ``upload_id`` is missing or differs from their
-    current version are recomputed (their points are selected by a semi-join
-    before cleaning); the recomputed rows are upserted by ``curve_id``.
+    ``basis`` is a checksum of what a summary rests on: the current version, its
+    points and the detector. Only stars whose stored basis is missing or differs
+    are recomputed (their points are selected by a semi-join before cleaning) and
+    upserted by ``curve_id``, so the result is the one a new store would give.
     """
     spark = points.sparkSession
-    cur = curves.current_versions(points)
+    content = points.groupBy("curve_id", "upload_id").agg(
+        F.sum(F.xxhash64("seq", "time", "flux").cast("decimal(38,0)")).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    numbers = [F.lit(float(x)) for x in (det.mean, det.scale, det.coef, det.intercept)]
+    cur = curves.current_versions(points).join(content, ["curve_id", "upload_id"]).select(
+        "curve_id", "upload_id", F.xxhash64("upload_id", F.col("_sum").cast("string"), "_n", *numbers).alias("basis"))
+    ensure_checkpoint_dir(spark)
+    cur = cur.checkpoint(eager=True)
     stored = store.read_keyed(spark, store_path)
     stale = cur
     if stored is not None:
-        stale = cur.join(stored.select("curve_id", "upload_id"), ["curve_id", "upload_id"], "left_anti")
-    ensure_checkpoint_dir(spark)
-    stale = stale.checkpoint(eager=True)
-    if stale.limit(1).count():
+        stale = cur.join(stored.select("curve_id", "basis"), ["curve_id", "basis"], "left_anti")
+    if stale.take(1):
         pts = points.join(stale, ["upload_id", "curve_id"], "left_semi")
         fresh = summary.with_fallback(stale, large_versions.curve_summaries(pts, det, hot_rows))
-        store.upsert(fresh, store_path, "curve_id")
-    return store.read_keyed(spark, store_path).select(*SUMMARY_COLUMNS)
+        store.upsert(fresh.join(stale.select("curve_id", "basis"), "curve_id"), store_path, "curve_id")
+    kept = store.read_keyed(spark, store_path)
+    return kept.join(cur.select("curve_id"), "curve_id", "left_semi").select(*SUMMARY_COLUMNS)
 
 
 def refresh_current_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Up-to-date summary of each star's latest version, kept in a summary store."""
     return refresh_summaries(_points(spark, root), _detector(spark, root),
-                             store_dir(spark, "summaries", root), large_version_rows(spark))
+                             store_dir(spark, "star_summaries", root), large_version_rows(spark))
 
 
 def current_summaries(spark: SparkSession, root: str) -> DataFrame:
@@ -86,12 +93,13 @@ def write_curves(spark: SparkSession, root: str) -> DataFrame:
     return store.read_versions(spark, path)
 
 
-def train_or_load(detectors: DataFrame, training: DataFrame, model_id: str, store_path: str) -> DataFrame:
-    """Reuse a complete stored detector, else fit one on ``training`` and store it.
+def train_or_load(detectors: DataFrame, training: Callable[[], DataFrame], model_id: str,
+                  store_path: str) -> DataFrame:
+    """Reuse a complete stored detector, else fit one on the points ``training`` gives and store it.
 
     Stored detectors are the given table plus the store at ``store_path``; a
-    row with a missing number counts as absent. A fitted detector is appended
-    under its own ``model_id`` partition, never replacing a complete one.
+    row with a missing number counts as absent. A fitted detector is appended,
+    never replacing a complete one.
     """
     spark = detectors.sparkSession
     cols = ["model_id", "mean", "scale", "coef", "intercept"]
@@ -104,19 +112,21 @@ def train_or_load(detectors: DataFrame, training: DataFrame, model_id: str, stor
         return spark.createDataFrame([(r["model_id"], r["mean"], r["scale"], r["coef"], r["intercept"], False)],
                                      "model_id string, mean double, scale double, coef double, "
                                      "intercept double, trained boolean")
-    det = detector.fit_detector(training, model_id=model_id)
+    det = detector.fit_detector(training(), model_id=model_id)
     fitted = det.to_df(spark).withColumn("fitted_at", F.current_timestamp())
-    fitted.write.mode("append").partitionBy("model_id").parquet(store_path)
+    fitted.write.mode("append").parquet(store_path)
     return det.to_df(spark).withColumn("trained", F.lit(True))
 
 
 def train_or_load_detector(spark: SparkSession, root: str,
                            model_id: str = detector.DEFAULT_MODEL_ID) -> DataFrame:
     """The stored detector ``model_id`` when complete, otherwise a newly trained one."""
-    training = detector.normalised_versions(
-        large_versions.clean_points(_points(spark, root), large_version_rows(spark)))
+    def training() -> DataFrame:
+        return detector.normalised_versions(
+            large_versions.clean_points(_points(spark, root), large_version_rows(spark)))
+
     return train_or_load(tables.detectors(spark, root), training, model_id,
-                         store_dir(spark, "detectors", root))
+                         store_dir(spark, "fitted_detectors", root))
 
 
 def interpret(spark: SparkSession, root: str) -> DataFrame:
@@ -133,19 +143,18 @@ def analysis_report(spark: SparkSession, root: str, generated_at=REPORT_TIME) ->
 def current_analysis_reports(spark: SparkSession, root: str, generated_at=REPORT_TIME) -> DataFrame:
     """Report lines of every star's current summary, kept in a report table.
 
-    The table holds each star's lines with the version they describe; only
-    stars whose current version differs from the stored one are re-rendered
-    and upserted.
+    The table holds each star's lines with a checksum of the summary they
+    describe; only stars whose summary differs are upserted.
     """
     s = refresh_current_summaries(spark, root)
     lines = reports.analysis_report(s, generated_at, key="curve_id")
-    path = store_dir(spark, "report_lines", root)
+    path = store_dir(spark, "star_reports", root)
     stored = store.read_keyed(spark, path)
-    changed = s.select("curve_id", "upload_id")
-    if stored is not None and "upload_id" in stored.columns:
-        changed = changed.join(stored.select("curve_id", "upload_id"), ["curve_id", "upload_id"], "left_anti")
-    if changed.limit(1).count():
-        per_star = (lines.join(changed, "curve_id").groupBy("curve_id", "upload_id")
+    changed = s.select("curve_id", F.xxhash64(*SUMMARY_COLUMNS).alias("basis"))
+    if stored is not None:
+        changed = changed.join(stored.select("curve_id", "basis"), ["curve_id", "basis"], "left_anti")
+    if changed.take(1):
+        per_star = (lines.join(changed, "curve_id").groupBy("curve_id", "basis")
                     .agg(F.sort_array(F.collect_list(F.struct("line_no", "label", "text"))).alias("lines")))
         store.upsert(per_star, path, "curve_id")
     return lines

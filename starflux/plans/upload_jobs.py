@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflux.functions.columns import is_finite
-from starflux.operators import curves, detector, summary
+from starflux.operators import curves, detector, ranking, summary
 from starflux.session import store_dir, work_dir
 from starflux.sources import store, tables, uploads
 
@@ -25,21 +25,15 @@ def read_curves(spark: SparkSession, root: str) -> DataFrame:
     return uploads.read_curves(_files(spark, root))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def ingest_files(files: DataFrame, base_points: DataFrame, store_path: str) -> DataFrame:
     """Validate, parse and add each new accepted file as a curve version.
 
-    Layout under ``store_path``: ``points`` (partitioned by ``upload_id``, with
-    the ``file_id`` each version came from) and ``quarantine`` (rejected files
+    Layout under ``store_path``: ``points`` (with the ``file_id`` each version
+    came from) and ``quarantine`` (rejected files
     and their reason). Files already in the store are skipped, so a rerun adds
     nothing; a failed run leaves no partial version because each table is
-    written by one job. New versions get ids above every stored one: the
-    largest existing id plus the file's offset from the smallest new file id.
+    written by one job. New versions are numbered upwards from the largest
+    existing id in the order of their file ids.
     Returns one row per file with its counts.
     """
     spark = files.sparkSession
@@ -53,22 +47,22 @@ def ingest_files(files: DataFrame, base_points: DataFrame, store_path: str) -> D
         F.when(F.col("ok"), F.coalesce(F.col("n_kept"), F.lit(0)).cast("long")).alias("n_kept"))
 
     points_path, quarantine_path = f"{store_path}/points", f"{store_path}/quarantine"
-    stored = spark.read.parquet(points_path) if _path_exists(spark, points_path) else None
+    stored = spark.read.parquet(points_path) if store.path_exists(spark, points_path) else None
     accepted = checked.where("ok").select("file_id")
     if stored is not None:
         accepted = accepted.join(stored.select("file_id").distinct(), "file_id", "left_anti")
-    new_ids = accepted.agg(F.min("file_id").alias("lo"), F.count(F.lit(1)).alias("n")).first()
-    if new_ids["n"]:
+    if accepted.take(1):
         top = base_points.agg(F.max("upload_id")).first()[0] or 0
         if stored is not None:
             top = max(top, stored.agg(F.max("upload_id")).first()[0] or 0)
-        fresh = points.join(accepted, "file_id", "left_semi").select(
-            (F.lit(top + 1) + F.col("file_id") - F.lit(new_ids["lo"])).alias("upload_id"),
+        numbered = ranking.rank_within(accepted.withColumn("all", F.lit(1)), "all", ["file_id"])
+        fresh = points.join(numbered, "file_id").select(
+            (F.lit(top + 1) + F.col("rank")).alias("upload_id"),
             "curve_id", "seq", "time", "flux", F.col("uploaded_at").alias("received_at"), "file_id")
-        fresh.repartition("upload_id").write.mode("append").partitionBy("upload_id").parquet(points_path)
+        fresh.write.mode("append").parquet(points_path)
 
     rejected = checked.where(~F.col("ok")).select("file_id", "file_name", "reason", "uploaded_at")
-    if _path_exists(spark, quarantine_path):
+    if store.path_exists(spark, quarantine_path):
         rejected = rejected.join(spark.read.parquet(quarantine_path).select("file_id"), "file_id", "left_anti")
     if rejected.limit(1).count():
         rejected.write.mode("append").parquet(quarantine_path)
@@ -78,7 +72,7 @@ def ingest_files(files: DataFrame, base_points: DataFrame, store_path: str) -> D
 def ingest_upload_files(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the submitted files into the curve store under the shared folder."""
     base = tables.read_table(spark, root, "curve_points", "upload_id")
-    return ingest_files(_files(spark, root), base, store_dir(spark, "uploads", root))
+    return ingest_files(_files(spark, root), base, store_dir(spark, "ingested", root))
 
 
 def analyze_files(files: DataFrame, det: detector.Detector, store_path: str | None = None) -> DataFrame:

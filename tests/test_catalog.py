@@ -150,14 +150,14 @@ def test_search_limit_and_order(spark):
     assert [r["rank"] for r in got] == list(range(1, 21))
 
 
-def test_search_chunked_catalog_equals_broadcast(spark):
+def test_search_in_several_query_blocks(spark):
     rows = [(i * 3, i, f"K{i:05d}.01", f"Kepler-{i % 7} b" if i % 2 else None, "CANDIDATE")
             for i in range(1, 400)]
     catalog = spark.createDataFrame(rows, "row_id long, kepid long, kepoi_name string, "
                                           "kepler_name string, koi_disposition string")
     q = spark.createDataFrame([("kepler-3",), ("k000",), ("1.01",), ("[",)], "normalized string")
-    whole = sorted(map(tuple, cat.match_queries(catalog, q).collect()))
-    chunked = sorted(map(tuple, cat.match_queries(catalog, q, max_broadcast_rows=37).collect()))
+    whole = sorted(map(tuple, cat.match_queries(catalog.repartition(5), q).collect()))
+    chunked = sorted(map(tuple, cat.match_queries(catalog, q, block=1).collect()))
     assert whole == chunked
     assert len(whole) == 60
 

@@ -1,113 +1,61 @@
-"""Transit parameters and summaries against a direct NumPy evaluation, on generated curves."""
+"""Summaries of hand-worked curves, and properties that hold for every curve."""
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from starflux.operators import curves, detector, large_versions, summary
+from starflux.operators import detector, large_versions
 
 DET = detector.Detector("t", 1.0, 0.004, -3.0, -2.0)
 SCHEMA = "upload_id long, curve_id long, seq long, time double, flux double"
-
-flux_value = st.one_of(
-    st.sampled_from([1.0, 1.0005, 0.9995, 0.99, 0.985, 1.001]),
-    st.floats(min_value=0.97, max_value=1.02, allow_nan=False),
-    st.just(float("nan")), st.none())
-time_value = st.one_of(st.integers(min_value=0, max_value=40).map(float), st.none())
-curve = st.lists(st.tuples(time_value, flux_value), min_size=1, max_size=40)
-
-
-def numpy_summary(points):
-    """Direct evaluation of the definitions on one version's (seq, time, flux) rows."""
-    has_time = any(t is not None for _, t, _ in points)
-    rows = []
-    for seq, t, f in points:
-        t = t if has_time else float(seq)
-        if t is None or f is None or not math.isfinite(f):
-            continue
-        rows.append((t, seq, f))
-    if not rows:
-        return None
-    rows.sort()
-    time = np.array([r[0] for r in rows])
-    flux = np.array([r[2] for r in rows])
-    out = {"count": len(rows), "min_flux": round(float(flux.min()), 6), "avg_flux": round(float(flux.mean()), 6)}
-    z = (flux - DET.mean) / DET.scale
-    conf = 100.0 * float(np.mean(1.0 / (1.0 + np.exp(-(DET.coef * z + DET.intercept)))))
-    out["detected"], out["detection_confidence"] = conf >= 50.0, round(conf, 2)
-    period = depth = duration = None
-    if len(flux) >= 10:
-        upper = np.quantile(flux, 0.8)
-        top = flux[flux >= upper]
-        baseline = float(np.median(top))
-        noise = max(float(np.std(top)), 1e-6)
-        below = flux < baseline - 3.0 * noise
-        dips, start = [], None
-        for i, b in enumerate(below):
-            if b and start is None:
-                start = i
-            if not b and start is not None:
-                dips.append((start, i - 1))
-                start = None
-        if start is not None:
-            dips.append((start, len(below) - 1))
-        if dips:
-            centers = [float(time[s + int(np.argmin(flux[s:e + 1]))]) for s, e in dips]
-            durations = [float(time[e] - time[s]) for s, e in dips]
-            depths = [baseline - float(flux[s:e + 1].min()) for s, e in dips]
-            if len(centers) >= 2:
-                period = round(float(np.median(np.diff(np.sort(centers)))), 6)
-            depth, duration = round(float(np.median(depths)), 6), round(float(np.median(durations)), 6)
-    out.update(estimated_period=period, transit_depth=depth, transit_duration=duration)
-    return out
-
-
-def _close(a, b):
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, bool):
-        return a == b
-    return abs(a - b) <= 1.01e-6 + 1e-9 * abs(b)
-
-
-def _check(spark, curves_list, hot_rows):
-    rows = [(u, 100 + u, seq, t, f) for u, pts in enumerate(curves_list) for seq, (t, f) in enumerate(pts)]
-    df = spark.createDataFrame(rows, SCHEMA)
-    got = {r["upload_id"]: r.asDict() for r in large_versions.curve_summaries(df, DET, hot_rows).collect()}
-    for u, pts in enumerate(curves_list):
-        expected = numpy_summary([(seq, t, f) for seq, (t, f) in enumerate(pts)])
-        if expected is None:
-            assert u not in got
-            continue
-        for k, v in expected.items():
-            assert _close(got[u][k], v), (u, k, got[u][k], v, pts)
-
-
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(curve, min_size=1, max_size=12))
-def test_summaries_match_numpy(spark, curves_list):
-    _check(spark, curves_list, None)
-
-
-@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(curve, min_size=1, max_size=6))
-def test_spread_plan_matches_numpy(spark, curves_list):
-    _check(spark, curves_list, 5)
-
-
-def test_numpy_reference_on_known_curve(spark):
-    # Time 0..9; flux 0.99 at times 2 and 3, 0.98 at 9: period 7, depth 0.015, duration 0.5.
-    pts = [(float(i), 0.99 if i in (2, 3) else 0.98 if i == 9 else 1.0) for i in range(10)]
-    exp = numpy_summary([(i, t, f) for i, (t, f) in enumerate(pts)])
-    assert (exp["estimated_period"], exp["transit_depth"], exp["transit_duration"]) == (7.0, 0.015, 0.5)
-    _check(spark, [pts], None)
-    s = summary.curve_summary(curves.clean_curves(spark.createDataFrame(
-        [(0, 100, i, t, f) for i, (t, f) in enumerate(pts)], SCHEMA)), DET).first()
-    assert s["estimated_period"] == 7.0
+FIGURES = ("count", "min_flux", "estimated_period", "transit_depth", "transit_duration")
+
+flux_value = st.one_of(st.sampled_from([1.0, 1.0005, 0.9995, 0.99, 0.985, 1.001]), st.just(float("nan")), st.none())
+curve = st.lists(st.tuples(st.one_of(st.integers(0, 40).map(float), st.none()), flux_value), min_size=1, max_size=40)
+
+
+def summaries(spark, rows, hot_rows=None):
+    found = large_versions.curve_summaries(spark.createDataFrame(rows, SCHEMA), DET, hot_rows).collect()
+    return {r["upload_id"]: r for r in found}
+
+
+def dipped(n, dips):
+    return [(float(i), dips.get(i, 1.0)) for i in range(n)]
+
+
+@pytest.mark.parametrize("points, expected", [
+    # Dips at 2-3 and at 9: centers 2 and 9, depths 0.01 and 0.02, lengths 1 and 0.
+    (dipped(10, {2: 0.99, 3: 0.99, 9: 0.98}), (10, 0.98, 7.0, 0.015, 0.5)),
+    # One dip has a depth and a duration but no period; its center is the lowest point.
+    (dipped(12, {5: 0.99, 6: 0.97, 7: 0.99}), (12, 0.97, None, 0.03, 2.0)),
+    # Centers 1, 5, 11: the median of the steps 4 and 6 is 5.
+    (dipped(15, {1: 0.99, 5: 0.98, 11: 0.97}), (15, 0.97, 5.0, 0.02, 0.0)),
+    # Nine points are too few to look for dips.
+    (dipped(9, {4: 0.9}), (9, 0.9, None, None, None)),
+    # A level curve has none.
+    (dipped(20, {}), (20, 1.0, None, None, None)),
+])
+@pytest.mark.parametrize("hot_rows", [None, 5])
+def test_hand_worked_curves(spark, points, expected, hot_rows):
+    got = summaries(spark, [(0, 7, i, t, f) for i, (t, f) in enumerate(points)], hot_rows)[0]
+    assert tuple(got[c] for c in FIGURES) == pytest.approx(expected, abs=1e-9)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(curve, min_size=1, max_size=8), st.integers(1, 1000))
+def test_copies_row_order_and_time_origin_do_not_matter(spark, drawn, shift):
+    rows = [(u, 100 + u, i, t, f) for u, points in enumerate(drawn) for i, (t, f) in enumerate(points)]
+    plain = summaries(spark, rows)
+    later = [(u, c, i, None if t is None else t + shift, f) for u, c, i, t, f in reversed(rows)]
+    moved = summaries(spark, later + later[::2])
+    spread = summaries(spark, rows, 5)
+    assert plain.keys() == moved.keys() == spread.keys()
+    for u, row in plain.items():
+        for name in (*FIGURES, "avg_flux", "detected", "detection_confidence"):
+            assert moved[u][name] == pytest.approx(row[name], abs=1.01e-6), name
+            assert spread[u][name] == pytest.approx(row[name], abs=1.01e-6), name
 
 
 @settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

@@ -79,6 +79,31 @@ def test_refresh_recomputes_only_changed_stars(spark, tmp_path):
     assert third == second
 
 
+def test_refresh_equals_a_new_store(spark, tmp_path):
+    """Late points, another detector and a removed star; all made up for the test."""
+    schema = "upload_id long, curve_id long, seq long, time double, flux double"
+    old = [(s, s, i, float(i), 0.98 if i == 4 else 1.0) for s in (1, 2, 3) for i in range(12)]
+    late = [(1, 1, i, float(i), 0.97 if i == 14 else 1.0) for i in range(12, 17)]
+    first, second = (sj.detector.Detector("m", 1.0, 0.004, coef, -2.0) for coef in (-3.0, 3.0))
+    used = str(tmp_path / "used")
+    assert sj.refresh_summaries(spark.createDataFrame(old, schema), first, used).count() == 3
+    now = spark.createDataFrame([r for r in old if r[0] != 2] + late, schema)
+    for det in (first, second):
+        rows = sorted(sj.refresh_summaries(now, det, used).collect())
+        assert rows == sorted(sj.refresh_summaries(now, det, str(tmp_path / f"new{det.coef}")).collect())
+        assert [(r["curve_id"], r["count"]) for r in rows] == [(1, 17), (3, 12)]
+
+
+def test_fitted_detectors_keep_text_ids(spark, tmp_path):
+    rows = [(1, 1, i, float(i), 0.99 if 40 <= i < 50 else 1.0 + 0.0001 * (i % 3)) for i in range(200)]
+    training = spark.createDataFrame(rows, "upload_id long, curve_id long, seq long, time double, flux double")
+    none = spark.createDataFrame([], "model_id string, mean double, scale double, coef double, intercept double")
+    for trained in (True, False):
+        for name in ("007", "o'k"):
+            row = sj.train_or_load(none, lambda: training, name, str(tmp_path / "d")).first()
+            assert (row["model_id"], row["trained"]) == (name, trained)
+
+
 def test_export_json_has_every_key(spark, duck):
     got = spark_pdf(sj.export_json(spark, SF))
     expected = duck.execute(sql.REFRESH_CURRENT_SUMMARIES_SQL).df().set_index("curve_id")
@@ -126,7 +151,7 @@ def test_approx_baseline_within_rank_bound(spark, duck):
 def test_train_or_load_reuses_complete_detector(spark, tmp_path):
     dets = spark.read.parquet(f"{SF}/detectors.parquet")
     training = sj.curves.clean_curves(sj._points(spark, SF))
-    out = sj.train_or_load(dets, training, "flux-lr-2026a", str(tmp_path / "d")).collect()
+    out = sj.train_or_load(dets, lambda: training, "flux-lr-2026a", str(tmp_path / "d")).collect()
     assert len(out) == 1 and out[0]["trained"] is False and out[0]["coef"] == -3.62
 
 
@@ -137,9 +162,9 @@ def test_train_or_load_fits_missing_detector(spark, tmp_path):
     dets = spark.createDataFrame([("m1", 1.0, None, -1.0, 0.0)],
                                  "model_id string, mean double, scale double, coef double, intercept double")
     store = str(tmp_path / "d")
-    out = sj.train_or_load(dets, training, "m1", store).collect()[0]
+    out = sj.train_or_load(dets, lambda: training, "m1", store).collect()[0]
     assert out["trained"] is True and out["coef"] < 0
-    again = sj.train_or_load(dets, training, "m1", store).collect()[0]
+    again = sj.train_or_load(dets, lambda: training, "m1", store).collect()[0]
     assert again["trained"] is False and again["coef"] == out["coef"]
 
 
