@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starflux.operators import ranking
+
 DEFAULT_MODEL_ID = "flux-lr-2026a"
 DEFAULT_THRESHOLD = 50.0
 DETECTED_TEXT = "Exoplanet Detected"
@@ -129,18 +131,16 @@ def fit_scaler(train: DataFrame) -> DataFrame:
     return spark.createDataFrame([(n, float(m), float(scale))], "n bigint, mean double, scale double")
 
 
-def normalised_versions(clean: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
-    """Clean points of versions whose median flux lies in ``[low, high]``.
+def relative_flux(clean: DataFrame) -> DataFrame:
+    """Clean points with flux divided by their version's median flux.
 
     The detector scales flux with one global mean and spread, which only makes
-    sense for curves normalised to about 1; raw-count uploads (flux in the
-    thousands) would swamp the statistics and leave a single label value.
-    The median is approximate (partial aggregation, so hot versions cost no
-    more than others); only the version's membership depends on it.
+    sense for curves on a common level; raw counts in the thousands would swamp
+    those of normalised curves. Where the median is 0, flux stays as it is.
     """
-    medians = clean.groupBy("upload_id").agg(F.percentile_approx("flux", 0.5, 10000).alias("_med"))
-    keep = medians.where(F.col("_med").between(low, high)).select("upload_id")
-    return clean.join(keep, "upload_id", "left_semi")
+    medians = ranking.exact_median(clean, "upload_id", "flux", "_median")
+    level = F.when(F.col("_median") != 0, F.col("_median")).otherwise(1.0)
+    return clean.join(medians, "upload_id").withColumn("flux", F.col("flux") / level).drop("_median")
 
 
 def _newton_sums(data: DataFrame, coef: float, intercept: float, C: float) -> tuple:
@@ -182,7 +182,7 @@ def _polish(data: DataFrame, coef: float, intercept: float, C: float, tol: float
 
 def fit_detector(train: DataFrame, model_id: str = "fitted", k: float = 0.75, C: float = 1.0,
                  max_iter: int = 1000, tol: float = 1e-12) -> Detector:
-    """Train the detector on ``train`` (clean points with ``flux``).
+    """Train the detector on ``train`` (clean points with ``flux``, see ``relative_flux``).
 
     Labels come from ``label_points``; the feature is the flux scaled with the
     training mean and population spread. ``coef`` and ``intercept`` minimise

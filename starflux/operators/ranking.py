@@ -81,3 +81,23 @@ def median_within(df: DataFrame, key: str, value: str, tiebreak: str, out: str =
     ranked = rank_within(present, key, [value, tiebreak], "_rk", parts)
     vals = value_at_ranks(ranked, key, "_rk", value, targets, ["_a", "_b"])
     return vals.select(key, ((F.col("_a_value") + F.col("_b_value")) / 2.0).alias(out))
+
+
+def exact_median(df: DataFrame, key: str, value: str, out: str = "median") -> DataFrame:
+    """Exact median of ``value`` per ``key``, nulls ignored, with no group held in memory.
+
+    A mergeable sketch gives two values that enclose the middle. Only the rows
+    between them are counted by value, and the running count finds the median.
+    Groups without a value are absent from the result.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(key, F.col(value).alias("_v"))
+    near = rows.groupBy(key).agg(F.percentile_approx("_v", [0.498, 0.502], 1000).alias("_e"),
+                                 F.count(F.lit(1)).alias("_n"))
+    below = F.when(F.col("_v") >= F.col("_e")[0], F.col("_v"))
+    counts = (rows.join(near, key).where(F.col("_v") <= F.col("_e")[1]).groupBy(key, below.alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_c"), F.max("_n").alias("_n")))
+    upto = F.sum("_c").over(Window.partitionBy(key).orderBy(F.col("_v").asc_nulls_first()))
+    # Of n values in order, the median lies between number n / 2 and number n / 2 + 1.
+    middle = (2 * F.col("_to") >= F.col("_n")) & (2 * (F.col("_to") - F.col("_c")) <= F.col("_n"))
+    return (counts.withColumn("_to", upto).where(middle).groupBy(key)
+            .agg(((F.min("_v") + F.max("_v")) / 2.0).alias(out)))

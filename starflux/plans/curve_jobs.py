@@ -208,21 +208,16 @@ def fit_scaler(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
-    """Training points: clean points of the normalised (flux near 1) versions."""
-    return detector.normalised_versions(_clean(spark, root))
+    """Training points: all clean points, flux divided by their version's median."""
+    return detector.relative_flux(_clean(spark, root))
 
 
 def fit_detector(spark: SparkSession, root: str, model_id: str = "fitted") -> DataFrame:
-    """Train the logistic detector on the clean points of normalised versions.
-
-    Raw-count versions are left out: with them in, the rule labels take a
-    single value and no detector can be fitted.
-    """
+    """Train the logistic detector on the clean points of all versions, each scaled by its median flux."""
     det = detector.fit_detector(training_set(spark, root), model_id=model_id)
     return det.to_df(spark)
 
 
-
 def curve_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Interruptions of every version: steps over five times its median step."""
     return large_versions.curve_gaps(_points(spark, root), hot_rows=large_version_rows(spark))

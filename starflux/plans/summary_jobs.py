@@ -93,6 +93,11 @@ def write_curves(spark: SparkSession, root: str) -> DataFrame:
     return store.read_versions(spark, path)
 
 
+def store_detector(det: detector.Detector, spark: SparkSession, store_path: str) -> None:
+    """Append a fitted detector to the store; the rows of others stay as they are."""
+    det.to_df(spark).withColumn("fitted_at", F.current_timestamp()).write.mode("append").parquet(store_path)
+
+
 def train_or_load(detectors: DataFrame, training: Callable[[], DataFrame], model_id: str,
                   store_path: str) -> DataFrame:
     """Reuse a complete stored detector, else fit one on the points ``training`` gives and store it.
@@ -113,8 +118,7 @@ def train_or_load(detectors: DataFrame, training: Callable[[], DataFrame], model
                                      "model_id string, mean double, scale double, coef double, "
                                      "intercept double, trained boolean")
     det = detector.fit_detector(training(), model_id=model_id)
-    fitted = det.to_df(spark).withColumn("fitted_at", F.current_timestamp())
-    fitted.write.mode("append").parquet(store_path)
+    store_detector(det, spark, store_path)
     return det.to_df(spark).withColumn("trained", F.lit(True))
 
 
@@ -122,7 +126,7 @@ def train_or_load_detector(spark: SparkSession, root: str,
                            model_id: str = detector.DEFAULT_MODEL_ID) -> DataFrame:
     """The stored detector ``model_id`` when complete, otherwise a newly trained one."""
     def training() -> DataFrame:
-        return detector.normalised_versions(
+        return detector.relative_flux(
             large_versions.clean_points(_points(spark, root), large_version_rows(spark)))
 
     return train_or_load(tables.detectors(spark, root), training, model_id,
