@@ -48,6 +48,11 @@ def current_curves(spark: SparkSession, root: str) -> DataFrame:
     return large_versions.clean_points(curves.current_points(_points(spark, root)), large_version_rows(spark))
 
 
+def current_annotated(spark: SparkSession, root: str) -> DataFrame:
+    """Clean points of each star's latest version with threshold, flag and dip number."""
+    return large_versions.annotated_points(curves.current_points(_points(spark, root)), large_version_rows(spark))
+
+
 def nan_to_null(spark: SparkSession, root: str) -> DataFrame:
     """Every stored point with NaN time or flux replaced by null."""
     return curves.nan_to_null_points(tables.curve_points(spark, root))

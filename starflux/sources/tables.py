@@ -12,6 +12,7 @@ TABLE_NAMES = (
     "curve_points",
     "upload_files",
     "koi_catalog",
+    "koi_epochs",
     "target_products",
     "target_pixels",
     "lookup_requests",
