@@ -109,6 +109,14 @@ def profile_sheet(profiles: DataFrame, key: str = "star_id") -> DataFrame:
         num("max", "%.6f").alias("max_text"), num("std", "%.6f").alias("std_text"))
 
 
+def request_outcomes(requests: DataFrame, answered: DataFrame) -> DataFrame:
+    """Per kind of request, how many are among the ``request_id`` values of ``answered``, which are unique."""
+    known = answered.select("request_id", F.lit(True).alias("_answered"))
+    return requests.join(known, "request_id", "left").groupBy("kind").agg(
+        F.count(F.lit(1)).alias("requests"), F.count("_answered").alias("answered")
+    ).withColumn("unanswered", F.col("requests") - F.col("answered"))
+
+
 def analysis_report(summaries: DataFrame, generated_at, key: str = "upload_id") -> DataFrame:
     """Numbered ``(label, text)`` report lines for each summary row.
 

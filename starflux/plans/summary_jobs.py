@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from starflux.functions.columns import utc_date
 from starflux.operators import catalog as cat
 from starflux.operators import curves, detector, large_versions, reports, summary
-from starflux.plans import catalog_jobs, photometry_jobs
+from starflux.plans import catalog_jobs, curve_jobs, photometry_jobs
 from starflux.session import ensure_checkpoint_dir, large_version_rows, store_dir, work_dir
 from starflux.sources import store, tables
 from starflux.sources.catalog import read_catalog
+from starflux.sources.detector_store import known_detectors, save_detector
 
 # Stamp printed on reports when no generation time is given, so reruns give identical lines.
 REPORT_TIME = dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -89,15 +90,12 @@ def export_json(spark: SparkSession, root: str) -> DataFrame:
 def write_curves(spark: SparkSession, root: str) -> DataFrame:
     """Store every version's clean curve (replacing those versions) and read it back."""
     path = store_dir(spark, "curve_versions", root)
-    store.write_versions(large_versions.clean_points(_points(spark, root), large_version_rows(spark)), path)
+    points = _points(spark, root)
+    store.write_versions(large_versions.clean_points(points, large_version_rows(spark)), path,
+                         versions=points.select("upload_id", "curve_id").distinct())
     return store.read_versions(spark, path)
 
 
-def store_detector(det: detector.Detector, spark: SparkSession, store_path: str) -> None:
-    """Append a fitted detector to the store; the rows of others stay as they are."""
-    det.to_df(spark).withColumn("fitted_at", F.current_timestamp()).write.mode("append").parquet(store_path)
-
-
 def train_or_load(detectors: DataFrame, training: Callable[[], DataFrame], model_id: str,
                   store_path: str) -> DataFrame:
     """Reuse a complete stored detector, else fit one on the points ``training`` gives and store it.
@@ -107,18 +105,14 @@ def train_or_load(detectors: DataFrame, training: Callable[[], DataFrame], model
     never replacing a complete one.
     """
     spark = detectors.sparkSession
-    cols = ["model_id", "mean", "scale", "coef", "intercept"]
-    known = detectors.select(*cols)
-    if store.path_exists(spark, store_path):
-        known = known.unionByName(spark.read.parquet(store_path).select(*cols))
-    hit = known.where((F.col("model_id") == model_id) & detector.is_complete(known)).limit(1).collect()
+    hit = known_detectors(detectors, store_path).where(F.col("model_id") == model_id).collect()
     if hit:
         r = hit[0]
         return spark.createDataFrame([(r["model_id"], r["mean"], r["scale"], r["coef"], r["intercept"], False)],
                                      "model_id string, mean double, scale double, coef double, "
                                      "intercept double, trained boolean")
     det = detector.fit_detector(training(), model_id=model_id)
-    store_detector(det, spark, store_path)
+    save_detector(spark, det, store_path)
     return det.to_df(spark).withColumn("trained", F.lit(True))
 
 
@@ -133,6 +127,21 @@ def train_or_load_detector(spark: SparkSession, root: str,
                          store_dir(spark, "fitted_detectors", root))
 
 
+def retrain_and_rescore(spark: SparkSession, root: str, model_id: str = "retrained") -> DataFrame:
+    """Fit and store a new detector, and score every star's current curve with it and with the one in use."""
+    path = store_dir(spark, "fitted_detectors", root)
+    save_detector(spark, detector.fit_detector(curve_jobs.training_set(spark, root), model_id), path)
+    new = detector.load_detector(known_detectors(tables.detectors(spark, root), path), model_id)
+    old = _detector(spark, root).proba(F.col("flux"))
+    scored = detector.relative_flux(curve_jobs.current_curves(spark, root).withColumn("_old", old))
+    return scored.groupBy("curve_id", "upload_id").agg(
+        (F.avg("_old") * 100.0).alias("old_confidence"),
+        (F.avg(new.proba(F.col("flux"))) * 100.0).alias("new_confidence")).select(
+        "curve_id", "upload_id", "old_confidence",
+        (F.col("old_confidence") >= detector.DEFAULT_THRESHOLD).alias("old_detected"), "new_confidence",
+        (F.col("new_confidence") >= detector.DEFAULT_THRESHOLD).alias("new_detected"))
+
+
 def interpret(spark: SparkSession, root: str) -> DataFrame:
     """Plain-language interpretation of each star's current summary."""
     return reports.interpret(refresh_current_summaries(spark, root))
@@ -192,11 +201,8 @@ def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
     star = catalog_jobs.lookup_stars(spark, root).where("found").select("request_id")
     kepler = photometry_jobs.kepler_lightcurve_answers(spark, root).where(F.col("status") == "ok").select(
         "request_id")
-    answered = search.unionByName(star).unionByName(kepler).withColumn("_a", F.lit(True))
-    out = req.join(answered, "request_id", "left")
-    return out.groupBy("kind").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("_a").isNotNull()).alias("answered")
-    ).select("kind", "requests", "answered", (F.col("requests") - F.col("answered")).alias("unanswered"))
+    answered = search.unionByName(star).unionByName(kepler)
+    return reports.request_outcomes(req, answered)
 
 
 def approx_flux_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflux.functions.columns import is_finite
-from starflux.operators import curves, detector, ranking, summary
-from starflux.session import store_dir, work_dir
+from starflux.operators import curves, detector, large_versions, ranking, summary
+from starflux.session import ensure_checkpoint_dir, large_version_rows, store_dir, work_dir
 from starflux.sources import store, tables, uploads
 
 
@@ -48,7 +48,7 @@ def ingest_files(files: DataFrame, base_points: DataFrame, store_path: str) -> D
 
     points_path, quarantine_path = f"{store_path}/points", f"{store_path}/quarantine"
     stored = spark.read.parquet(points_path) if store.path_exists(spark, points_path) else None
-    accepted = checked.where("ok").select("file_id")
+    accepted = checked.where(F.col("ok") & (F.size("data") > 0)).select("file_id")
     if stored is not None:
         accepted = accepted.join(stored.select("file_id").distinct(), "file_id", "left_anti")
     if accepted.take(1):
@@ -104,3 +104,71 @@ def analyze_upload_files(spark: SparkSession, root: str) -> DataFrame:
     """Validate, parse, clean, score and summarise every submitted file."""
     det = detector.load_detector(tables.detectors(spark, root))
     return analyze_files(_files(spark, root), det, work_dir(spark, "analyzed-files"))
+
+
+def default_curves(stars: DataFrame) -> DataFrame:
+    """A made curve with one transit for each ``curve_id``: 200 points, a tenth of a day apart."""
+    number = F.col("seq")
+    numbered = stars.select("curve_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(199).cast("long"))).alias("seq"))
+    return numbered.select("curve_id", "seq", (number / 10.0).alias("time"),
+                           F.when(number.between(80, 100), 0.996).otherwise(1.0).alias("flux"))
+
+
+def choose_current(files: DataFrame, points: DataFrame) -> DataFrame:
+    """Which curve is each star's current one: ``curve_id, source, file_id, upload_id``.
+
+    The newest readable file comes first, then the latest stored version; a star
+    that has only rejected files gets the default curve.
+    """
+    checked = uploads.checked_files(files).where("curve_id IS NOT NULL")
+    newest = checked.groupBy("curve_id").agg(F.max(F.when(F.col("ok"), F.struct("uploaded_at", "file_id"))).alias("f"))
+    both = newest.select("curve_id", "f.file_id").join(curves.current_versions(points), "curve_id", "full")
+    is_file = F.col("file_id").isNotNull()
+    return both.select(
+        "curve_id", F.when(is_file, "file").when(F.col("upload_id").isNotNull(), "version").otherwise("default")
+        .alias("source"), "file_id", F.when(~is_file, F.col("upload_id")).alias("upload_id"))
+
+
+def publish_files(files: DataFrame, points: DataFrame, det: detector.Detector, store_path: str,
+                  hot_rows: int | None = None) -> DataFrame:
+    """Take in new files and bring every star's current curve and summary up to date.
+
+    Under ``store_path`` are the ingested and the rejected files (see
+    ``ingest_files``), ``curves`` with each star's current clean curve (its key
+    ``upload_id`` holds the star's id) and ``summaries``. Returns the summaries of
+    all stars in ``files`` and ``points``. A second run changes nothing.
+    """
+    spark = files.sparkSession
+    ingest_files(files, points.select("upload_id"), f"{store_path}/ingested")
+    ensure_checkpoint_dir(spark)
+    current = choose_current(files, points).checkpoint(eager=True)
+    columns = ["upload_id", "curve_id", "seq", "time", "flux"]
+    versions = points.select(*columns).join(
+        current.where("source = 'version'").select("upload_id", "curve_id"), ["upload_id", "curve_id"], "left_semi")
+    clean = large_versions.clean_points(versions, hot_rows).select(*columns).unionByName(
+        default_curves(current.where("source = 'default'")).withColumn("upload_id", F.col("curve_id")))
+    if store.path_exists(spark, f"{store_path}/ingested/points"):
+        taken = spark.read.parquet(f"{store_path}/ingested/points").join(
+            current.where("source = 'file'").select("file_id"), "file_id", "left_semi")
+        clean = clean.unionByName(curves.order_points(taken).select(*columns))
+    stars = current.select("curve_id", F.col("curve_id").alias("upload_id"))
+    curve_path, summary_path = f"{store_path}/curves", f"{store_path}/summaries"
+    store.write_versions(clean.withColumn("upload_id", F.col("curve_id")), curve_path, versions=stars)
+
+    stored = store.read_versions(spark, curve_path).join(stars, ["upload_id", "curve_id"], "left_semi")
+    fresh = summary.with_fallback(stars, large_versions.curve_summaries(stored, det, hot_rows))
+    fresh = current.join(fresh.drop("upload_id"), "curve_id")
+    fresh = fresh.withColumn("basis", F.xxhash64(*fresh.columns)).checkpoint(eager=True)
+    changed, kept = fresh, store.read_keyed(spark, summary_path)
+    if kept is not None:
+        changed = fresh.join(kept.select("curve_id", "basis"), ["curve_id", "basis"], "left_anti")
+    if changed.take(1):
+        store.upsert(changed, summary_path, "curve_id")
+    return fresh.drop("basis")
+
+
+def publish_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Every star's current curve, taken from files, stored versions or a default, with its summary."""
+    return publish_files(_files(spark, root), tables.curve_points(spark, root),
+                         detector.load_detector(tables.detectors(spark, root)),
+                         store_dir(spark, "published", root), large_version_rows(spark))

@@ -36,18 +36,23 @@ def export_json(df: DataFrame, path: str) -> None:
     df.select(*cols).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def write_versions(curves: DataFrame, path: str, fmt: str = "parquet", buckets: int = 64) -> None:
+def write_versions(curves: DataFrame, path: str, fmt: str = "parquet", buckets: int = 64,
+                   versions: DataFrame | None = None) -> None:
     """Store clean curves clustered by version, replacing only the versions written.
 
     Parquet stores are hash-bucketed by ``upload_id`` and merged bucket by
     bucket (``upsert``): versions in the input replace their stored rows,
     versions absent from it keep theirs, writing the same input twice gives
     the same rows, and rows within each file are sorted by
-    ``(upload_id, time, seq)``. CSV exports are written one folder per
-    version with dynamic partition overwrite.
+    ``(upload_id, time, seq)``. ``versions`` (``upload_id, curve_id``) lists all
+    versions that are written: one without a clean point loses its stored rows
+    and is kept as a single row without ``seq``, which readers skip. CSV exports
+    are written one folder per version with dynamic partition overwrite.
     """
     rows = curves.select("upload_id", "curve_id", "seq", "time", "flux")
     if fmt == "parquet":
+        if versions is not None:
+            rows = versions.select("upload_id", "curve_id").join(rows.drop("curve_id"), "upload_id", "left")
         upsert(rows, path, "upload_id", buckets, sort=["upload_id", "time", "seq"])
         return
     spark = curves.sparkSession
@@ -65,7 +70,7 @@ def read_versions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
         schema = "curve_id long, seq long, time double, flux double, upload_id long"
         return spark.read.schema(schema).option("header", True).csv(path).select(
             "upload_id", "curve_id", "seq", "time", "flux")
-    return spark.read.parquet(path).select("upload_id", "curve_id", "seq", "time", "flux")
+    return spark.read.parquet(path).where("seq IS NOT NULL").select("upload_id", "curve_id", "seq", "time", "flux")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -91,22 +96,21 @@ def upsert(rows: DataFrame, path: str, key: str, buckets: int = 64, sort: list[s
     them are replaced); ``sort`` orders the rows within each written file.
     """
     spark = rows.sparkSession
-    new = rows.withColumn("bucket", bucket_of(key, buckets))
+    ensure_checkpoint_dir(spark)
+    new = rows.withColumn("bucket", bucket_of(key, buckets)).checkpoint(eager=True)
     if path_exists(spark, path):
         old = spark.read.parquet(path)
         touched = new.select("bucket").distinct()
         keep = (old.join(touched, "bucket", "left_semi")
                 .join(new.select(key), key, "left_anti")
                 .select(*new.columns))
-        merged = keep.unionByName(new)
+        merged = keep.unionByName(new).checkpoint(eager=True)
     else:
         merged = new
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        out = merged.repartition("bucket")
+        out = merged.hint("rebalance", F.col("bucket"))  # large buckets get several tasks
         if sort:
             out = out.sortWithinPartitions(*sort)
         out.write.mode("overwrite").partitionBy("bucket").parquet(path)

@@ -180,3 +180,15 @@ def test_curve_store_replaces_only_written_versions(spark, tmp_path):
     store.write_versions(spark.createDataFrame([(1, 7, 5, 3.0, 0.5)], schema), path)
     got = sorted(map(tuple, store.read_versions(spark, path).collect()))
     assert got == [(1, 7, 5, 3.0, 0.5), (2, 8, 0, 0.0, 2.0)]
+
+
+def test_a_version_that_loses_its_last_clean_point_is_emptied(spark, tmp_path):
+    from starflux.sources import store
+
+    path = str(tmp_path / "curves")
+    rows = spark.createDataFrame([(1, 7, 0, 1.0, 1.0), (2, 8, 0, 0.0, 2.0)],
+                                 "upload_id long, curve_id long, seq long, time double, flux double")
+    versions = rows.select("upload_id", "curve_id")
+    store.write_versions(rows, path, versions=versions)
+    store.write_versions(rows.where("upload_id = 2"), path, versions=versions)
+    assert [tuple(r) for r in store.read_versions(spark, path).collect()] == [(2, 8, 0, 0.0, 2.0)]

@@ -8,6 +8,7 @@ import re
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starflux.operators import detector
 from starflux.plans import curve_sql
@@ -228,3 +229,32 @@ def test_upload_jobs_match_reference_sql(spark, duck, job, query, keys):
 
     actual = spark_pdf(getattr(uj, job)(spark, SF))
     assert_same(actual, duck.execute(getattr(upload_sql, query)).df(), keys, abs_=1.01e-6)
+
+
+def test_publish_takes_the_newest_file_then_a_version_then_the_default(spark, tmp_path):
+    """Files and points are made up for the test."""
+    day = "2026-01-0{} 00:00:00"
+    flat = "time,flux\n" + "\n".join(f"{i},1.0" for i in range(12))
+    files = spark.createDataFrame([
+        (1, 10, "a.csv", day.format(1), flat), (2, 10, "b.csv", day.format(3), "time,flux\n0,5.0\n1,7.0"),
+        (3, 10, "c.txt", day.format(4), flat),             # newer, but rejected
+        (4, 20, "d.txt", day.format(1), flat),             # rejected; the star has a version
+        (5, 30, "e.txt", day.format(1), flat),             # rejected; the star has nothing else
+        (6, 40, "f.csv", day.format(1), "time,flux\n0,n/a"),  # readable without a clean point
+        (7, None, "g.csv", day.format(1), flat),
+    ], "file_id long, curve_id long, file_name string, uploaded_at string, content string")
+    files = files.withColumn("uploaded_at", F.col("uploaded_at").cast("timestamp"))
+    points = spark.createDataFrame(
+        [(u, c, i, float(i), float(u)) for u, c in ((1, 10), (2, 20), (3, 20), (4, 40), (5, 50)) for i in range(3)],
+        "upload_id long, curve_id long, seq long, time double, flux double")
+    det = detector.Detector("m", 1.0, 0.004, -3.0, -2.0)
+    path = str(tmp_path / "published")
+    first = sorted(map(tuple, uj.publish_files(files, points, det, path).collect()))
+    got = {r[0]: (*r[1:4], r[8], r[7]) for r in first}
+    assert got == {10: ("file", 2, None, 2, 6.0), 20: ("version", None, 3, 3, 3.0), 30: ("default", None, None, 200, 0.99958),
+                   40: ("file", 6, None, None, None), 50: ("version", None, 5, 3, 5.0)}
+    assert [r[4:6] for r in first if r[0] == 40] == [(False, 0.0)]
+    stored = spark.read.parquet(f"{path}/ingested/points").count()
+    assert sorted(map(tuple, uj.publish_files(files, points, det, path).collect())) == first
+    assert spark.read.parquet(f"{path}/ingested/points").count() == stored
+    assert spark.read.parquet(f"{path}/summaries").count() == 5
