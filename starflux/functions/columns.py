@@ -46,6 +46,12 @@ def round_half_up(c: Column, digits: int) -> Column:
     return F.round(c, digits)
 
 
+def lerp(lo_val: Column, hi_val: Column, t: Column) -> Column:
+    """Linear interpolation in the numerically stable two-sided form."""
+    diff = hi_val - lo_val
+    return F.when(t >= 0.5, hi_val - diff * (1.0 - t)).otherwise(lo_val + diff * t)
+
+
 def fmt_or(c: Column, pattern: str, missing: str, zero_is_missing: bool = True) -> Column:
     """``format_string(pattern, c)``, or ``missing`` when c is null (or 0)."""
     bad = c.isNull() | F.isnan(c.cast("double"))

@@ -19,11 +19,12 @@ from starflux.operators import ranking
 from starflux.session import ensure_checkpoint_dir
 
 DEFAULT_HOT_CADENCES = 2_000_000
+MOST_LARGE = 10_000
 KEY = "product_id"
 
 
 def large_product_ids(pixels: DataFrame, hot_cadences: int | None = DEFAULT_HOT_CADENCES) -> list[int]:
-    """Ids of products with more than about ``hot_cadences`` exposures.
+    """Ids of the largest products with more than about ``hot_cadences`` exposures, ``MOST_LARGE`` at most.
 
     Decided once from the pixel scan by an approximate distinct count of
     exposures per product, combined before the shuffle. Both plans are exact, so a product near the cut-off may go
@@ -32,7 +33,8 @@ def large_product_ids(pixels: DataFrame, hot_cadences: int | None = DEFAULT_HOT_
     if hot_cadences is None:
         return []
     sizes = pixels.groupBy(KEY).agg(F.approx_count_distinct("cadence", 0.02).alias("_n"))
-    return [r[KEY] for r in sizes.where(F.col("_n") > hot_cadences).select(KEY).collect()]
+    largest = sizes.where(F.col("_n") > hot_cadences).orderBy(F.desc("_n"), KEY).limit(MOST_LARGE)
+    return [r[KEY] for r in largest.select(KEY).collect()]
 
 
 def split_products(curve: DataFrame, ids: list[int]) -> tuple[DataFrame, DataFrame | None]:

@@ -12,7 +12,7 @@ path instead, where no step needs a whole version in one task:
 - period, depth and duration medians are rank lookups over the dip table.
 
 Per-version statistics of large versions are one row each (there are at most
-``total_rows / hot_rows`` of them), so they are broadcast back to the points.
+``MOST_LARGE`` of them), so they are broadcast back to the points.
 The routing counts points per version with a partial aggregation and reads
 back only the ids of the large ones.
 """
@@ -22,29 +22,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starflux.functions.columns import is_finite, round_half_up
+from starflux.functions.columns import is_finite, lerp, round_half_up
 from starflux.operators import curves, ranking, summary, transits
 from starflux.operators.detector import DEFAULT_THRESHOLD, Detector
 
 DEFAULT_HOT_ROWS = 2_000_000
+MOST_LARGE = 10_000
 KEY = "upload_id"
 
 
 def large_version_ids(points: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> list[int]:
-    """Ids of versions with more than ``hot_rows`` rows (at most total / hot_rows ids).
+    """Ids of the largest versions with more than ``hot_rows`` rows, ``MOST_LARGE`` at most.
 
-    A grouped count over one column, combined before the shuffle.
+    A grouped count over one column, combined before the shuffle. Any version
+    not listed holds less than one in ``MOST_LARGE`` of all rows, so it is a
+    small share of the work for one task; what is kept per listed version can be
+    broadcast safely.
     """
     sizes = points.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
-    return [r[KEY] for r in sizes.select(KEY).collect()]
+    return [r[KEY] for r in sizes.orderBy(F.desc("_n"), KEY).limit(MOST_LARGE).collect()]
 
 
-def split_versions(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS
+def split_versions(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS, counted: DataFrame | None = None
                    ) -> tuple[DataFrame, DataFrame | None]:
-    """``(regular, large)`` points; ``large`` is None when no version is large."""
+    """``(regular, large)`` points; ``large`` is None when no version is large.
+
+    ``counted`` is a plain table that holds at least the rows of ``points``; its
+    versions are counted instead, which spares running a join just to count.
+    """
     if hot_rows is None:
         return points, None
-    ids = large_version_ids(points, hot_rows)
+    ids = large_version_ids(points if counted is None else counted, hot_rows)
     if not ids:
         return points, None
     inside = F.col(KEY).isin(ids)
@@ -71,11 +79,6 @@ def clean_large(points: DataFrame) -> DataFrame:
     return ranking.rank_within(kept.select(*curves.POINT_COLUMNS), KEY, ["time", "seq"], "pos")
 
 
-def _lerp(lo_val: Column, hi_val: Column, t: Column) -> Column:
-    diff = hi_val - lo_val
-    return F.when(t >= 0.5, hi_val - diff * (1.0 - t)).otherwise(lo_val + diff * t)
-
-
 def annotate_large(clean: DataFrame, q: float = transits.DEFAULT_Q, floor: float = transits.DEFAULT_FLOOR,
                    n_sigma: float = transits.DEFAULT_N_SIGMA,
                    min_points: int = transits.DEFAULT_MIN_POINTS) -> DataFrame:
@@ -86,7 +89,7 @@ def annotate_large(clean: DataFrame, q: float = transits.DEFAULT_Q, floor: float
     t1 = n.select(KEY, "n", F.floor(h).cast("long").alias("_lo"), F.ceil(h).cast("long").alias("_hi"),
                   (h - F.floor(h)).alias("_t"))
     v1 = ranking.value_at_ranks(ranked, KEY, "_r", "flux", t1, ["_lo", "_hi"])
-    stats = t1.join(v1, KEY).select(KEY, "n", _lerp(F.col("_lo_value"), F.col("_hi_value"), F.col("_t"))
+    stats = t1.join(v1, KEY).select(KEY, "n", lerp(F.col("_lo_value"), F.col("_hi_value"), F.col("_t"))
                                     .alias("upper_q"))
     upper = ranked.join(F.broadcast(stats), KEY).where(F.col("flux") >= F.col("upper_q"))
     spread = upper.groupBy(KEY).agg(F.count(F.lit(1)).alias("_m"),
@@ -164,9 +167,10 @@ def summary_large(clean: DataFrame, det: Detector, threshold: float = DEFAULT_TH
 
 # ------------------------------------------------------------------ routing
 
-def clean_points(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+def clean_points(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS,
+                 counted: DataFrame | None = None) -> DataFrame:
     """Clean points of every version, large versions through the spread plan."""
-    regular, large = split_versions(points, hot_rows)
+    regular, large = split_versions(points, hot_rows, counted)
     out = curves.clean_curves(regular)
     return out if large is None else out.unionByName(clean_large(large))
 
@@ -178,18 +182,20 @@ def filled_points(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) ->
     return out if large is None else out.unionByName(fill_time_large(large))
 
 
-def annotated_points(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+def annotated_points(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS,
+                     counted: DataFrame | None = None) -> DataFrame:
     """Clean points with threshold, below flag and dip number, routed by size."""
-    regular, large = split_versions(points, hot_rows)
+    regular, large = split_versions(points, hot_rows, counted)
     out = transits.annotate_dips(curves.clean_curves(regular)).drop("_r")
     if large is None:
         return out
     return out.unionByName(annotate_large(clean_large(large)))
 
 
-def curve_summaries(points: DataFrame, det: Detector, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
+def curve_summaries(points: DataFrame, det: Detector, hot_rows: int | None = DEFAULT_HOT_ROWS,
+                    counted: DataFrame | None = None) -> DataFrame:
     """``summary.curve_summary`` of every version, routed by size."""
-    regular, large = split_versions(points, hot_rows)
+    regular, large = split_versions(points, hot_rows, counted)
     out = summary.curve_summary(curves.clean_curves(regular), det)
     return out if large is None else out.unionByName(summary_large(clean_large(large), det))
 
@@ -226,18 +232,14 @@ def curve_gaps(points: DataFrame, factor: float = 5.0, hot_rows: int | None = DE
     order), ``gap_start``, ``gap_end``, ``duration`` and ``median_step``.
     A version whose median step is 0 (mostly repeated times) reports every
     positive step. Regular versions take the step from a window ``lag``;
-    large versions join each point to its predecessor on ``pos - 1`` and take
-    the median by rank, so no version is held in one task.
+    large versions join each point to its predecessor on ``pos - 1``. Only the
+    gaps themselves, which are few, are numbered within one task per version.
     """
     regular, large = split_versions(points, hot_rows)
     steps = _gaps_regular(curves.clean_curves(regular))
-    med = steps.groupBy(KEY).agg(F.median(F.col("gap_end") - F.col("gap_start")).alias("median_step"))
     if large is not None:
-        big = _gaps_large(clean_large(large))
-        steps = steps.unionByName(big.select(*steps.columns))
-        big_med = ranking.median_within(big.withColumn("_d", F.col("gap_end") - F.col("gap_start")),
-                                        KEY, "_d", "pos", "median_step")
-        med = med.unionByName(big_med)
+        steps = steps.unionByName(_gaps_large(clean_large(large)).select(*steps.columns))
+    med = ranking.exact_median(steps.withColumn("_d", F.col("gap_end") - F.col("gap_start")), KEY, "_d", "median_step")
     gaps = (steps.join(med, KEY)
             .where((F.col("gap_end") - F.col("gap_start")) > F.lit(factor) * F.col("median_step")))
     from pyspark.sql import Window

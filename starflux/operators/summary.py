@@ -124,5 +124,5 @@ def current_summaries(points: DataFrame, det: Detector, hot_rows: int | None = N
     from starflux.operators import large_versions
     from starflux.operators.curves import current_points, current_versions
 
-    s = large_versions.curve_summaries(current_points(points), det, hot_rows)
+    s = large_versions.curve_summaries(current_points(points), det, hot_rows, points)
     return with_fallback(current_versions(points), s)

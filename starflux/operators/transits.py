@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starflux.functions.columns import round_half_up
+from starflux.functions.columns import lerp, round_half_up
 
 DEFAULT_Q = 0.8
 DEFAULT_FLOOR = 1e-6
@@ -23,12 +23,6 @@ def _w() -> Window:
     return Window.partitionBy("upload_id")
 
 
-def _lerp(lo_val: Column, hi_val: Column, t: Column) -> Column:
-    """Linear interpolation in the numerically stable two-sided form."""
-    diff = hi_val - lo_val
-    return F.when(t >= 0.5, hi_val - diff * (1.0 - t)).otherwise(lo_val + diff * t)
-
-
 def _value_at_rank(rank: Column) -> Column:
     return F.max(F.when(F.col("_r") == rank, F.col("flux"))).over(_w())
 
@@ -47,7 +41,7 @@ def with_upper_set(clean: DataFrame, q: float = DEFAULT_Q, floor: float = DEFAUL
           .withColumn("_r", F.row_number().over(w.orderBy("flux", "pos")) - 1))
     h = F.lit(q) * (F.col("n") - 1)
     lo, hi = F.floor(h), F.ceil(h)
-    df = df.withColumn("upper_q", _lerp(_value_at_rank(lo), _value_at_rank(hi), h - lo))
+    df = df.withColumn("upper_q", lerp(_value_at_rank(lo), _value_at_rank(hi), h - lo))
     in_u = F.col("flux") >= F.col("upper_q")
     df = (df.withColumn("_in_u", in_u)
           .withColumn("_m", F.sum(in_u.cast("long")).over(w))

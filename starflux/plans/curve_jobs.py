@@ -45,12 +45,14 @@ def fill_time(spark: SparkSession, root: str) -> DataFrame:
 
 def current_curves(spark: SparkSession, root: str) -> DataFrame:
     """Clean points of each star's latest version."""
-    return large_versions.clean_points(curves.current_points(_points(spark, root)), large_version_rows(spark))
+    points = _points(spark, root)
+    return large_versions.clean_points(curves.current_points(points), large_version_rows(spark), points)
 
 
 def current_annotated(spark: SparkSession, root: str) -> DataFrame:
     """Clean points of each star's latest version with threshold, flag and dip number."""
-    return large_versions.annotated_points(curves.current_points(_points(spark, root)), large_version_rows(spark))
+    points = _points(spark, root)
+    return large_versions.annotated_points(curves.current_points(points), large_version_rows(spark), points)
 
 
 def nan_to_null(spark: SparkSession, root: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starflux.functions.columns import trim_ws
 from starflux.operators import catalog as cat
-from starflux.operators import curves, large_products as lp, large_versions, photometry as ph, reports
-from starflux.session import large_product_cadences, large_version_rows, work_dir
+from starflux.operators import curves, large_products as lp, large_versions, photometry as ph, ranking, reports
+from starflux.session import ensure_checkpoint_dir, large_product_cadences, large_version_rows, work_dir
 from starflux.sources import store, tables
 from starflux.sources.catalog import read_catalog
 
@@ -83,8 +83,9 @@ def profiles_for(spark: SparkSession, root: str, star_ids: DataFrame, n: int = 5
     products = tables.target_products(spark, root)
     chosen = ph.select_product(products, star_ids)
     pids = chosen.where("found").select("product_id")
-    pixels = _pixels(spark, root).join(pids, "product_id", "left_semi")
-    ids = lp.large_product_ids(pixels, large_product_cadences(spark))
+    stored = _pixels(spark, root)
+    ids = lp.large_product_ids(stored, large_product_cadences(spark))
+    pixels = stored.join(pids, "product_id", "left_semi")
     stats = lp.first_points(lp.pixel_curves(pixels, ids), n, ids)
     meta = products.select("product_id", "ra", "dec", ph.parse_magnitude(F.col("magnitude")).alias("magnitude"))
     counts = cat.star_counts(_catalog(spark, root)).withColumnRenamed("kepid", "star_id")
@@ -134,7 +135,8 @@ def kepler_lightcurve_answers(spark: SparkSession, root: str) -> DataFrame:
 
 def kepler_lightcurve_requests(spark: SparkSession, root: str) -> DataFrame:
     """Answers to pixel-curve requests; each answer is also written as a JSON line."""
-    answers = kepler_lightcurve_answers(spark, root)
+    ensure_checkpoint_dir(spark)
+    answers = kepler_lightcurve_answers(spark, root).checkpoint()
     store.export_json(answers, work_dir(spark, "kepler-answers"))
     return answers
 
@@ -142,7 +144,7 @@ def kepler_lightcurve_requests(spark: SparkSession, root: str) -> DataFrame:
 def star_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile of every star with a current uploaded curve."""
     pts = tables.read_table(spark, root, "curve_points", "upload_id", "curve_id", "seq", "time", "flux")
-    cur = large_versions.clean_points(curves.current_points(pts), large_version_rows(spark))
+    cur = large_versions.clean_points(curves.current_points(pts), large_version_rows(spark), pts)
     stats = cur.groupBy("curve_id").agg(
         F.count(F.lit(1)).alias("data_points"), F.min("time").alias("time_start"),
         F.max("time").alias("time_end"), F.avg("flux").alias("mean"), F.min("flux").alias("min"),
@@ -163,13 +165,14 @@ def pixel_upload_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Per star: scatter of its pixel-derived curve against its current uploaded curve."""
     products = tables.target_products(spark, root)
     pids = ph.first_products(products).select("product_id")
-    pixels = _pixels(spark, root).join(pids, "product_id", "left_semi")
-    ids = lp.large_product_ids(pixels, large_product_cadences(spark))
+    stored = _pixels(spark, root)
+    ids = lp.large_product_ids(stored, large_product_cadences(spark))
+    pixels = stored.join(pids, "product_id", "left_semi")
     px = lp.pixel_curves(pixels, ids).groupBy("kepid").agg(
         F.count("flux").alias("pixel_points"), F.stddev_pop("flux").alias("pixel_std"))
     pts = tables.read_table(spark, root, "curve_points", "upload_id", "curve_id", "seq", "time", "flux")
-    cur = large_versions.clean_points(curves.current_points(pts), large_version_rows(spark))
-    med = cur.groupBy("upload_id").agg(F.median("flux").alias("_med"))
+    cur = large_versions.clean_points(curves.current_points(pts), large_version_rows(spark), pts)
+    med = ranking.exact_median(cur, "upload_id", "flux", "_med")
     rel = cur.join(med, "upload_id").select(
         "curve_id", F.when(F.col("_med") != 0, F.col("flux") / F.col("_med")).alias("rel"))
     up = rel.groupBy("curve_id").agg(F.count(F.lit(1)).alias("upload_points"),

@@ -62,7 +62,7 @@ def refresh_summaries(points: DataFrame, det: detector.Detector, store_path: str
         stale = cur.join(stored.select("curve_id", "basis"), ["curve_id", "basis"], "left_anti")
     if stale.take(1):
         pts = points.join(stale, ["upload_id", "curve_id"], "left_semi")
-        fresh = summary.with_fallback(stale, large_versions.curve_summaries(pts, det, hot_rows))
+        fresh = summary.with_fallback(stale, large_versions.curve_summaries(pts, det, hot_rows, points))
         store.upsert(fresh.join(stale.select("curve_id", "basis"), "curve_id"), store_path, "curve_id")
     kept = store.read_keyed(spark, store_path)
     return kept.join(cur.select("curve_id"), "curve_id", "left_semi").select(*SUMMARY_COLUMNS)
