@@ -1,9 +1,10 @@
 """Curve points: de-duplication, time filling, cleaning and version selection.
 
 A curve version is identified by ``upload_id``; a point by ``(upload_id, seq)``.
-All per-version logic runs over ``Window.partitionBy("upload_id")`` so a whole
-chain (dedupe, time filling, cleaning, ordering) plans with a single shuffle
-of the points on ``upload_id``.
+``timed_points``, ``valid_points`` and ``clean_points`` spread a version over as many
+tasks as its size needs. ``fill_time`` and ``clean_curves`` give the same rows with
+windows over ``upload_id``: a chain of per-version steps then needs a single shuffle,
+but one task per version.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starflux.functions.columns import is_finite, nan_to_null
+from starflux.operators import ranking
 
 POINT_COLUMNS = ("upload_id", "curve_id", "seq", "time", "flux")
 
@@ -70,6 +72,70 @@ def clean_curves(points: DataFrame) -> DataFrame:
     )
 
 
+def _timed_rows(points: DataFrame) -> DataFrame:
+    """``fill_time`` with repeated rows still in. Only rows without a time ask whether their version has any."""
+    rows = points.select(*POINT_COLUMNS)
+    timed = rows.where("time IS NOT NULL")
+    versions = timed.select("upload_id", F.lit(True).alias("_timed")).distinct()
+    untimed = F.col("_timed").isNull()
+    bare = rows.where("time IS NULL").join(versions, "upload_id", "left").select(
+        "upload_id", "curve_id", "seq", F.when(untimed, F.col("seq").cast("double")).alias("time"), "flux",
+        untimed.alias("filled"))
+    return timed.withColumn("filled", F.lit(False)).unionByName(bare)
+
+
+def _valid_rows(points: DataFrame, versions: DataFrame | None) -> DataFrame:
+    rows = _timed_rows(points).drop("filled").where(
+        F.col("time").isNotNull() & ~F.isnan("time") & is_finite(F.col("flux")))
+    return rows if versions is None else rows.join(versions, ["upload_id", "curve_id"], "left_semi")
+
+
+def timed_points(points: DataFrame) -> DataFrame:
+    """The rows of ``fill_time``, with no version held in one task."""
+    return _timed_rows(points).dropDuplicates(["upload_id", "seq"])
+
+
+def valid_points(points: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    """The points of ``clean_curves`` without their positions, for steps that need no order.
+
+    ``versions`` (``upload_id, curve_id``) limits the result to some versions.
+    """
+    return _valid_rows(points, versions).dropDuplicates(["upload_id", "seq"])
+
+
+def clean_points(points: DataFrame, versions: DataFrame | None = None,
+                 block_rows: int = ranking.BLOCK_ROWS) -> DataFrame:
+    """The rows of ``clean_curves``, of some ``versions`` only if given (see ``valid_points``).
+
+    Versions of more than ``block_rows`` points are ordered in blocks, one task each.
+    """
+    counted = points.select("upload_id", F.coalesce("time", F.col("seq").cast("double")).alias("time"))
+    return ranking.number_within(_valid_rows(points, versions), "upload_id", ["time", "seq"], "pos", block_rows, counted)
+
+
+def curve_gaps(points: DataFrame, factor: float = 5.0, block_rows: int = ranking.BLOCK_ROWS) -> DataFrame:
+    """Interruptions of each version: steps between consecutive clean points
+    longer than ``factor`` times the version's median step.
+
+    One row per gap: ``upload_id``, ``curve_id``, ``gap_no`` (1-based in time
+    order), ``gap_start``, ``gap_end``, ``duration`` and ``median_step``.
+    A version whose median step is 0 (mostly repeated times) reports every
+    positive step. Steps are taken in blocks of positions; the last point of a
+    block is also the first of the next.
+    """
+    blocks = F.sequence(F.floor(F.col("pos") / block_rows), F.floor((F.col("pos") + 1) / block_rows))
+    within = Window.partitionBy("upload_id", "_block").orderBy("pos")
+    steps = clean_points(points, block_rows=block_rows).withColumn("_block", F.explode(blocks)).select(
+        "upload_id", "curve_id", "pos", F.lag("time").over(within).alias("gap_start"), F.col("time").alias("gap_end"))
+    steps = steps.where("gap_start IS NOT NULL").withColumn("duration", F.col("gap_end") - F.col("gap_start"))
+    medians = ranking.exact_median(steps, "upload_id", "duration", "median_step")
+    gaps = steps.join(medians, "upload_id").where(F.col("duration") > F.lit(factor) * F.col("median_step"))
+    numbered = ranking.number_within(gaps, "upload_id", ["pos"], "_number", block_rows,
+                                     points.select("upload_id", F.col("seq").alias("pos")))
+    return numbered.select("upload_id", "curve_id", (F.col("_number") + 1).cast("int").alias("gap_no"),
+                           "gap_start", "gap_end", "duration", "median_step")
+
+
 def order_points(points: DataFrame) -> DataFrame:
     """Keep points with finite time and flux and number them by ``(time, seq)``.
 

@@ -1,11 +1,11 @@
-"""Curve versions too large for one task, and routing of versions by size.
+"""Dips of curve versions too large for one task, and routing of versions by size.
 
-The per-version window plan (``curves``, ``transits``, ``summary``) puts each
-version in one task. Versions with more than ``hot_rows`` points take this
-path instead, where no step needs a whole version in one task:
+Finding dips takes several orders of the same points. The per-version window plan
+(``transits``, ``summary``) does it with one shuffle, each version in one task.
+Versions with more than ``hot_rows`` points take this path instead, where no step
+needs a whole version in one task:
 
-- copies are removed by an aggregation on ``(upload_id, seq)``;
-- positions and flux ranks come from ``ranking.rank_within`` (range sort);
+- positions come from ``curves.clean_points``, flux ranks from ``ranking.rank_within``;
 - quantile, baseline and noise are rank lookups and grouped aggregates;
 - dips are gaps-and-islands: consecutive below points share
   ``pos - rank among below points``, so a dip is a group of an aggregation;
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starflux.functions.columns import is_finite, lerp, round_half_up
+from starflux.functions.columns import lerp, round_half_up
 from starflux.operators import curves, ranking, summary, transits
 from starflux.operators.detector import DEFAULT_THRESHOLD, Detector
 
@@ -59,26 +59,6 @@ def split_versions(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS, c
     return points.where(~inside), points.where(inside)
 
 
-def fill_time_large(points: DataFrame) -> DataFrame:
-    """``curves.fill_time`` for large versions."""
-    d = points.select(*curves.POINT_COLUMNS).dropDuplicates([KEY, "seq"])
-    has_time = d.groupBy(KEY).agg((F.count("time") > 0).alias("_ht"))
-    d = d.join(F.broadcast(has_time), KEY)
-    return d.select(KEY, "curve_id", "seq",
-                    F.when(F.col("_ht"), F.col("time")).otherwise(F.col("seq").cast("double")).alias("time"),
-                    "flux", (~F.col("_ht")).alias("filled"))
-
-
-def clean_large(points: DataFrame) -> DataFrame:
-    """``curves.clean_curves`` for large versions."""
-    d = points.select(*curves.POINT_COLUMNS).dropDuplicates([KEY, "seq"])
-    has_time = d.groupBy(KEY).agg((F.count("time") > 0).alias("_ht"))
-    d = d.join(F.broadcast(has_time), KEY)
-    d = d.withColumn("time", F.when(F.col("_ht"), F.col("time")).otherwise(F.col("seq").cast("double")))
-    kept = d.where(F.col("time").isNotNull() & ~F.isnan("time") & is_finite(F.col("flux")))
-    return ranking.rank_within(kept.select(*curves.POINT_COLUMNS), KEY, ["time", "seq"], "pos")
-
-
 def annotate_large(clean: DataFrame, q: float = transits.DEFAULT_Q, floor: float = transits.DEFAULT_FLOOR,
                    n_sigma: float = transits.DEFAULT_N_SIGMA,
                    min_points: int = transits.DEFAULT_MIN_POINTS) -> DataFrame:
@@ -167,21 +147,6 @@ def summary_large(clean: DataFrame, det: Detector, threshold: float = DEFAULT_TH
 
 # ------------------------------------------------------------------ routing
 
-def clean_points(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS,
-                 counted: DataFrame | None = None) -> DataFrame:
-    """Clean points of every version, large versions through the spread plan."""
-    regular, large = split_versions(points, hot_rows, counted)
-    out = curves.clean_curves(regular)
-    return out if large is None else out.unionByName(clean_large(large))
-
-
-def filled_points(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
-    """``curves.fill_time`` of every version, routed by size."""
-    regular, large = split_versions(points, hot_rows)
-    out = curves.fill_time(regular)
-    return out if large is None else out.unionByName(fill_time_large(large))
-
-
 def annotated_points(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS,
                      counted: DataFrame | None = None) -> DataFrame:
     """Clean points with threshold, below flag and dip number, routed by size."""
@@ -189,7 +154,7 @@ def annotated_points(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS,
     out = transits.annotate_dips(curves.clean_curves(regular)).drop("_r")
     if large is None:
         return out
-    return out.unionByName(annotate_large(clean_large(large)))
+    return out.unionByName(annotate_large(curves.clean_points(large)))
 
 
 def curve_summaries(points: DataFrame, det: Detector, hot_rows: int | None = DEFAULT_HOT_ROWS,
@@ -197,7 +162,7 @@ def curve_summaries(points: DataFrame, det: Detector, hot_rows: int | None = DEF
     """``summary.curve_summary`` of every version, routed by size."""
     regular, large = split_versions(points, hot_rows, counted)
     out = summary.curve_summary(curves.clean_curves(regular), det)
-    return out if large is None else out.unionByName(summary_large(clean_large(large), det))
+    return out if large is None else out.unionByName(summary_large(curves.clean_points(large), det))
 
 
 def transit_parameters(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
@@ -206,44 +171,5 @@ def transit_parameters(points: DataFrame, hot_rows: int | None = DEFAULT_HOT_ROW
     out = transits.transit_parameters(curves.clean_curves(regular))
     if large is None:
         return out
-    rolled = rollup_large(annotate_large(clean_large(large)))
+    rolled = rollup_large(annotate_large(curves.clean_points(large)))
     return out.unionByName(rolled.select("upload_id", "curve_id", "period", "depth", "duration"))
-
-
-def _gaps_regular(clean: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(KEY).orderBy("pos")
-    steps = clean.select(KEY, "curve_id", "pos", F.lag("time").over(w).alias("gap_start"),
-                         F.col("time").alias("gap_end"))
-    return steps.where(F.col("gap_start").isNotNull())
-
-
-def _gaps_large(clean: DataFrame) -> DataFrame:
-    prev = clean.select(KEY, (F.col("pos") + 1).alias("pos"), F.col("time").alias("gap_start"))
-    return clean.select(KEY, "curve_id", "pos", F.col("time").alias("gap_end")).join(prev, [KEY, "pos"])
-
-
-def curve_gaps(points: DataFrame, factor: float = 5.0, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Interruptions of each version: steps between consecutive clean points
-    longer than ``factor`` times the version's median step.
-
-    One row per gap: ``upload_id``, ``curve_id``, ``gap_no`` (1-based in time
-    order), ``gap_start``, ``gap_end``, ``duration`` and ``median_step``.
-    A version whose median step is 0 (mostly repeated times) reports every
-    positive step. Regular versions take the step from a window ``lag``;
-    large versions join each point to its predecessor on ``pos - 1``. Only the
-    gaps themselves, which are few, are numbered within one task per version.
-    """
-    regular, large = split_versions(points, hot_rows)
-    steps = _gaps_regular(curves.clean_curves(regular))
-    if large is not None:
-        steps = steps.unionByName(_gaps_large(clean_large(large)).select(*steps.columns))
-    med = ranking.exact_median(steps.withColumn("_d", F.col("gap_end") - F.col("gap_start")), KEY, "_d", "median_step")
-    gaps = (steps.join(med, KEY)
-            .where((F.col("gap_end") - F.col("gap_start")) > F.lit(factor) * F.col("median_step")))
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(KEY).orderBy("pos")
-    return gaps.select(KEY, "curve_id", F.row_number().over(w).cast("int").alias("gap_no"), "gap_start", "gap_end",
-                       (F.col("gap_end") - F.col("gap_start")).alias("duration"), "median_step")

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from starflux.session import ensure_checkpoint_dir
 
 _SHIFT = 1 << 33
+BLOCK_ROWS = 2_000_000
+MOST_BLOCKS = 1000
 
 
 def _parts(df: DataFrame, parts: int | None) -> int:
@@ -30,6 +32,50 @@ def _parts(df: DataFrame, parts: int | None) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
 
 
+def number_within(df: DataFrame, key: str, order: list[str], out: str, block_rows: int = BLOCK_ROWS,
+                  counted: DataFrame | None = None) -> DataFrame:
+    """Add ``out``: the 0-based rank of each row within its ``key`` group in ``order``.
+
+    The last ``order`` column tells the rows of a group apart: rows that repeat it are
+    copies, of which one stays. A group of more than ``block_rows`` rows is cut into
+    blocks at quantiles of the first ``order`` column, so no task sorts a whole one;
+    any other group is one block. What is broadcast has at most two entries per
+    ``block_rows`` rows of ``df``. ``counted`` is a plain table with the same groups and
+    first ``order`` column, and no fewer rows; sizes and quantiles come from it, which
+    spares computing ``df`` for them.
+    """
+    first, last = order[0], order[-1]
+    counted = df if counted is None else counted
+    large = counted.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block_rows)
+    grid = F.expr(f"array({', '.join(f'{i / MOST_BLOCKS}D' for i in range(1, MOST_BLOCKS))})")
+    marks = counted.join(F.broadcast(large), key).groupBy(key).agg(
+        F.percentile_approx(first, grid, 10 * MOST_BLOCKS).alias("_grid"), F.max("_n").alias("_n"))
+    blocks = F.least(F.ceil(F.col("_n") / block_rows), F.lit(MOST_BLOCKS)).cast("int")
+    cuts = marks.select(key, F.transform(
+        F.sequence(F.lit(1), blocks - 1),
+        lambda i: F.get("_grid", F.floor(i * MOST_BLOCKS / blocks).cast("int") - 1)).alias("_cuts"))
+    passed = F.size(F.filter("_cuts", lambda c: c < F.col(first)))
+    cut = df.join(F.broadcast(cuts), key, "left").withColumn(
+        "_block", F.when(F.col("_cuts").isNotNull(), passed).otherwise(0))
+    sizes = cut.where("_cuts IS NOT NULL").groupBy(key, "_block").agg(F.count_distinct(last).alias("_size"))
+    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(key, "_block", F.sum("_size").over(earlier).alias("_before"))
+    within = Window.partitionBy(key, "_block").orderBy(*order)
+    single = (cut.join(F.broadcast(before), [key, "_block"], "left").withColumn("_previous", F.lag(last).over(within))
+              .where(F.col("_previous").isNull() | (F.col("_previous") != F.col(last))))
+    rank = F.row_number().over(within) - 1 + F.coalesce("_before", F.lit(0).cast("long"))
+    return single.withColumn(out, rank).select(*df.columns, out)
+
+
+def first_within(df: DataFrame, key: str, order: list[str], n: int, out: str) -> DataFrame:
+    """The first ``n`` rows of each ``key`` group in ``order``, numbered from 0 as ``out``.
+
+    Spark keeps at most ``n`` rows of a group per partition before the shuffle.
+    """
+    ranked = df.withColumn(out, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return ranked.where(F.col(out) <= n).withColumn(out, (F.col(out) - 1).cast("long"))
+
+
 def rank_within(df: DataFrame, key: str, order: list[str], out: str = "rank",
                 parts: int | None = None) -> DataFrame:
     """Add ``out``: the 0-based rank of each row within its ``key`` group in ``order``.

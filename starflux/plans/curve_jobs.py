@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starflux.operators import curves, detector, large_versions, summary, transits
+from starflux.operators import curves, detector, large_versions, ranking, summary, transits
 from starflux.session import large_version_rows
 from starflux.sources import tables
 
 
-
 def _points(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, "curve_points",
                              "upload_id", "curve_id", "seq", "time", "flux")
 
 
-def _clean(spark: SparkSession, root: str) -> DataFrame:
-    return large_versions.clean_points(_points(spark, root), large_version_rows(spark))
+def _valid(spark: SparkSession, root: str) -> DataFrame:
+    return curves.valid_points(_points(spark, root))
+
+
+def current_valid(spark: SparkSession, root: str) -> DataFrame:
+    """Clean points of each star's latest version, without their positions."""
+    points = _points(spark, root)
+    return curves.valid_points(points, curves.current_versions(points))
 
 
 def _annotated(spark: SparkSession, root: str) -> DataFrame:
@@ -35,18 +39,18 @@ def _detector(spark: SparkSession, root: str, model_id: str = detector.DEFAULT_M
 
 def clean_curves(spark: SparkSession, root: str) -> DataFrame:
     """Clean, ordered points of every uploaded version."""
-    return _clean(spark, root)
+    return curves.clean_points(_points(spark, root))
 
 
 def fill_time(spark: SparkSession, root: str) -> DataFrame:
     """Distinct points with a time axis filled for versions that had none."""
-    return large_versions.filled_points(_points(spark, root), large_version_rows(spark))
+    return curves.timed_points(_points(spark, root))
 
 
 def current_curves(spark: SparkSession, root: str) -> DataFrame:
     """Clean points of each star's latest version."""
     points = _points(spark, root)
-    return large_versions.clean_points(curves.current_points(points), large_version_rows(spark), points)
+    return curves.clean_points(points, curves.current_versions(points))
 
 
 def current_annotated(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +66,7 @@ def nan_to_null(spark: SparkSession, root: str) -> DataFrame:
 
 def inject_transit(spark: SparkSession, root: str) -> DataFrame:
     """Clean curves with a synthetic box transit between times 8 and 10."""
-    return curves.inject_transit(_clean(spark, root))
+    return curves.inject_transit(_valid(spark, root))
 
 
 def estimate_baseline(spark: SparkSession, root: str) -> DataFrame:
@@ -104,12 +108,12 @@ def curve_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def flux_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per version: mean, min, max and population std of clean flux."""
-    return summary.flux_stats(_clean(spark, root))
+    return summary.flux_stats(_valid(spark, root))
 
 
 def time_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per version: clean point count and time range."""
-    return summary.time_coverage(_clean(spark, root))
+    return summary.time_coverage(_valid(spark, root))
 
 
 def upload_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -121,17 +125,17 @@ def upload_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def scale_flux(spark: SparkSession, root: str) -> DataFrame:
     """Per clean point: flux standardised with the stored detector's statistics."""
-    return detector.scale_flux(_clean(spark, root), _detector(spark, root))
+    return detector.scale_flux(_valid(spark, root), _detector(spark, root))
 
 
 def score_points(spark: SparkSession, root: str) -> DataFrame:
     """Per clean point: transit probability under the stored detector."""
-    return detector.score_points(_clean(spark, root), _detector(spark, root))
+    return detector.score_points(_valid(spark, root), _detector(spark, root))
 
 
 def detect(spark: SparkSession, root: str) -> DataFrame:
     """Per version: confidence and verdict under the stored detector."""
-    return detector.detect(_clean(spark, root), _detector(spark, root))
+    return detector.detect(_valid(spark, root), _detector(spark, root))
 
 
 def detect_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +143,7 @@ def detect_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 
     One aggregation computes all 21 counts at once; no per-threshold copies.
     """
-    conf = detector.detect(_clean(spark, root), _detector(spark, root)).select("detection_confidence")
+    conf = detector.detect(_valid(spark, root), _detector(spark, root)).select("detection_confidence")
     thresholds = list(range(0, 101, 5))
     counts = conf.agg(F.count("detection_confidence").alias("_all"),
                       *[F.count_if(F.col("detection_confidence") >= t).alias(f"t{t}") for t in thresholds])
@@ -156,7 +160,7 @@ def detector_backtest(spark: SparkSession, root: str) -> DataFrame:
     scan of current points in one aggregation (one column per detector).
     """
     dets = detector.all_detectors(tables.detectors(spark, root))
-    cur = current_curves(spark, root)
+    cur = current_valid(spark, root)
     per_star = cur.groupBy("curve_id").agg(
         *[(F.avg(d.proba(F.col("flux"))) * 100.0).alias(f"c{i}") for i, d in enumerate(dets)])
     aggs = []
@@ -179,14 +183,14 @@ def detector_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 def curve_preview(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
     """First ``n`` clean points of each version with the average of those points."""
-    pts = _clean(spark, root).where(F.col("pos") < n)
+    pts = ranking.first_within(_valid(spark, root), "upload_id", ["time", "seq"], n, "pos")
     w = Window.partitionBy("upload_id")
     return pts.select("upload_id", "pos", "time", "flux", F.avg("flux").over(w).alias("avg_line"))
 
 
 def current_curve_previews(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
     """First ``n`` clean points of each star's current curve with their average."""
-    pts = current_curves(spark, root).where(F.col("pos") < n)
+    pts = ranking.first_within(current_valid(spark, root), "curve_id", ["time", "seq"], n, "pos")
     w = Window.partitionBy("curve_id")
     return pts.select("curve_id", "pos", "time", "flux", F.avg("flux").over(w).alias("avg_line"))
 
@@ -206,17 +210,17 @@ def version_verdict_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def label_points(spark: SparkSession, root: str) -> DataFrame:
     """Training points with their rule label."""
-    return detector.label_points(_clean(spark, root))
+    return detector.label_points(_valid(spark, root))
 
 
 def fit_scaler(spark: SparkSession, root: str) -> DataFrame:
     """Training mean and population spread of clean flux."""
-    return detector.fit_scaler(_clean(spark, root))
+    return detector.fit_scaler(_valid(spark, root))
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
     """Training points: all clean points, flux divided by their version's median."""
-    return detector.relative_flux(_clean(spark, root))
+    return detector.relative_flux(_valid(spark, root))
 
 
 def fit_detector(spark: SparkSession, root: str, model_id: str = "fitted") -> DataFrame:
@@ -227,4 +231,4 @@ def fit_detector(spark: SparkSession, root: str, model_id: str = "fitted") -> Da
 
 def curve_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Interruptions of every version: steps over five times its median step."""
-    return large_versions.curve_gaps(_points(spark, root), hot_rows=large_version_rows(spark))
+    return curves.curve_gaps(_points(spark, root))

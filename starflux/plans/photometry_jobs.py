@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starflux.functions.columns import trim_ws
 from starflux.operators import catalog as cat
-from starflux.operators import curves, large_products as lp, large_versions, photometry as ph, ranking, reports
-from starflux.session import ensure_checkpoint_dir, large_product_cadences, large_version_rows, work_dir
+from starflux.operators import curves, large_products as lp, photometry as ph, ranking, reports
+from starflux.session import ensure_checkpoint_dir, large_product_cadences, work_dir
 from starflux.sources import store, tables
 from starflux.sources.catalog import read_catalog
 
@@ -144,7 +144,7 @@ def kepler_lightcurve_requests(spark: SparkSession, root: str) -> DataFrame:
 def star_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile of every star with a current uploaded curve."""
     pts = tables.read_table(spark, root, "curve_points", "upload_id", "curve_id", "seq", "time", "flux")
-    cur = large_versions.clean_points(curves.current_points(pts), large_version_rows(spark), pts)
+    cur = curves.valid_points(pts, curves.current_versions(pts))
     stats = cur.groupBy("curve_id").agg(
         F.count(F.lit(1)).alias("data_points"), F.min("time").alias("time_start"),
         F.max("time").alias("time_end"), F.avg("flux").alias("mean"), F.min("flux").alias("min"),
@@ -171,7 +171,7 @@ def pixel_upload_consistency(spark: SparkSession, root: str) -> DataFrame:
     px = lp.pixel_curves(pixels, ids).groupBy("kepid").agg(
         F.count("flux").alias("pixel_points"), F.stddev_pop("flux").alias("pixel_std"))
     pts = tables.read_table(spark, root, "curve_points", "upload_id", "curve_id", "seq", "time", "flux")
-    cur = large_versions.clean_points(curves.current_points(pts), large_version_rows(spark), pts)
+    cur = curves.valid_points(pts, curves.current_versions(pts))
     med = ranking.exact_median(cur, "upload_id", "flux", "_med")
     rel = cur.join(med, "upload_id").select(
         "curve_id", F.when(F.col("_med") != 0, F.col("flux") / F.col("_med")).alias("rel"))

@@ -91,7 +91,7 @@ def write_curves(spark: SparkSession, root: str) -> DataFrame:
     """Store every version's clean curve (replacing those versions) and read it back."""
     path = store_dir(spark, "curve_versions", root)
     points = _points(spark, root)
-    store.write_versions(large_versions.clean_points(points, large_version_rows(spark)), path,
+    store.write_versions(curves.valid_points(points), path,
                          versions=points.select("upload_id", "curve_id").distinct())
     return store.read_versions(spark, path)
 
@@ -120,8 +120,7 @@ def train_or_load_detector(spark: SparkSession, root: str,
                            model_id: str = detector.DEFAULT_MODEL_ID) -> DataFrame:
     """The stored detector ``model_id`` when complete, otherwise a newly trained one."""
     def training() -> DataFrame:
-        return detector.relative_flux(
-            large_versions.clean_points(_points(spark, root), large_version_rows(spark)))
+        return detector.relative_flux(curves.valid_points(_points(spark, root)))
 
     return train_or_load(tables.detectors(spark, root), training, model_id,
                          store_dir(spark, "fitted_detectors", root))
@@ -133,7 +132,7 @@ def retrain_and_rescore(spark: SparkSession, root: str, model_id: str = "retrain
     save_detector(spark, detector.fit_detector(curve_jobs.training_set(spark, root), model_id), path)
     new = detector.load_detector(known_detectors(tables.detectors(spark, root), path), model_id)
     old = _detector(spark, root).proba(F.col("flux"))
-    scored = detector.relative_flux(curve_jobs.current_curves(spark, root).withColumn("_old", old))
+    scored = detector.relative_flux(curve_jobs.current_valid(spark, root).withColumn("_old", old))
     return scored.groupBy("curve_id", "upload_id").agg(
         (F.avg("_old") * 100.0).alias("old_confidence"),
         (F.avg(new.proba(F.col("flux"))) * 100.0).alias("new_confidence")).select(
@@ -212,7 +211,7 @@ def approx_flux_quantiles(spark: SparkSession, root: str, accuracy: int = 1000)
     aggregated in parallel instead of in one task.
     """
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
-    clean = large_versions.clean_points(_points(spark, root), large_version_rows(spark))
+    clean = curves.valid_points(_points(spark, root))
     agg = clean.groupBy("upload_id").agg(F.percentile_approx("flux", qs, accuracy).alias("_v"))
     return agg.select("upload_id", F.posexplode("_v").alias("_i", "value")).select(
         "upload_id", F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("_i") + 1).alias("q"), "value")
@@ -220,7 +219,7 @@ def approx_flux_quantiles(spark: SparkSession, root: str, accuracy: int = 1000)
 
 def approx_baseline(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
     """Approximate 0.8 quantile and baseline of every version, from sketches."""
-    clean = large_versions.clean_points(_points(spark, root), large_version_rows(spark))
+    clean = curves.valid_points(_points(spark, root))
     upper = clean.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("flux", 0.8, accuracy).alias("upper_q"))
     top = clean.join(upper, "upload_id").where(F.col("flux") >= F.col("upper_q"))

@@ -143,9 +143,8 @@ def publish_files(files: DataFrame, points: DataFrame, det: detector.Detector, s
     ensure_checkpoint_dir(spark)
     current = choose_current(files, points).checkpoint(eager=True)
     columns = ["upload_id", "curve_id", "seq", "time", "flux"]
-    versions = points.select(*columns).join(
-        current.where("source = 'version'").select("upload_id", "curve_id"), ["upload_id", "curve_id"], "left_semi")
-    clean = large_versions.clean_points(versions, hot_rows, points).select(*columns).unionByName(
+    versions = current.where("source = 'version'").select("upload_id", "curve_id")
+    clean = curves.valid_points(points, versions).select(*columns).unionByName(
         default_curves(current.where("source = 'default'")).withColumn("upload_id", F.col("curve_id")))
     if store.path_exists(spark, f"{store_path}/ingested/points"):
         taken = spark.read.parquet(f"{store_path}/ingested/points").join(

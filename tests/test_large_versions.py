@@ -1,4 +1,4 @@
-"""The spread plan for large versions gives the same results as the per-version plan."""
+"""Plans that spread a version over many tasks give the same results as one task per version."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starflux.operators import detector, large_versions as lv, ranking, transits
+from starflux.operators import curves, detector, large_versions as lv, ranking, transits
 from tests.conftest import ODD, SF
 
 
@@ -40,7 +40,9 @@ def test_summaries_equal(spark, root):
 
 def test_clean_and_dips_equal(spark):
     pts = _points(spark, SF)
-    assert _rows(lv.clean_points(pts, None)) == _rows(lv.clean_points(pts, 300))
+    expected = _rows(curves.clean_curves(pts))
+    assert _rows(curves.clean_points(pts)) == expected
+    assert _rows(curves.clean_points(pts, block_rows=50)) == expected
     cols = ["upload_id", "seq", "pos", "below", "dip_no"]
     a = _rows(lv.annotated_points(pts, None).select(*cols))
     b = _rows(lv.annotated_points(pts, 300).select(*cols))
@@ -71,15 +73,35 @@ def test_median_within(spark):
 
 def test_fill_time_equal(spark):
     pts = _points(spark, ODD)
-    assert _rows(lv.filled_points(pts, None)) == _rows(lv.filled_points(pts, 300))
+    assert _rows(curves.timed_points(pts)) == _rows(curves.fill_time(pts))
 
 
-def test_curve_gaps_match_sql_and_spread_plan(spark, duck):
+def test_valid_points_are_the_clean_ones(spark):
+    pts = _points(spark, ODD)
+    current = curves.current_versions(pts)
+    assert _rows(curves.valid_points(pts)) == _rows(curves.clean_curves(pts).drop("pos"))
+    expected = _rows(curves.current_curves(pts))
+    assert _rows(curves.valid_points(pts, current)) == sorted((r[:-1] for r in expected), key=repr)
+    assert _rows(curves.clean_points(pts, current, block_rows=50)) == expected
+
+
+def test_number_within_cuts_large_groups_and_drops_copies(spark):
+    # Made-up groups: one much larger than the others, many tied values, one outlier, every row twice.
+    rows = [(0 if i % 3 else (i % 7), 1e9 if i == 5 else float(i % 11), i) for i in range(3000)]
+    df = spark.createDataFrame(rows * 2, "g long, v double, u long")
+    expected = []
+    for group in range(7):
+        inside = sorted(((v, u) for g, v, u in rows if g == group))
+        expected += [(group, v, u, rank) for rank, (v, u) in enumerate(inside)]
+    assert _rows(ranking.number_within(df, "g", ["v", "u"], "rk", 100)) == sorted(expected, key=repr)
+
+
+def test_curve_gaps_match_sql_in_any_blocks(spark, duck):
     from starflux.plans import curve_sql
     from tests.frames import assert_same, spark_pdf
 
     pts = _points(spark, SF)
-    regular = lv.curve_gaps(pts, hot_rows=None)
+    regular = curves.curve_gaps(pts)
     assert_same(spark_pdf(regular), duck.execute(curve_sql.CURVE_GAPS_SQL).df(), ["upload_id", "gap_no"])
-    spread = lv.curve_gaps(pts, hot_rows=300)
+    spread = curves.curve_gaps(pts, block_rows=50)
     assert _rows(regular) == _rows(spread)
