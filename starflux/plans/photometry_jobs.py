@@ -133,11 +133,14 @@ def kepler_lightcurve_answers(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("request_id", "star_id", "status", *[F.when(ok, F.col(c)).alias(c) for c in cols])
 
 
-def kepler_lightcurve_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Answers to pixel-curve requests; each answer is also written as a JSON line."""
+def kepler_lightcurve_requests(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Answers to pixel-curve requests; each answer is also written as a JSON line.
+
+    The lines go to the folder ``path``, which must not exist yet (default: one in the shared work folder).
+    """
     ensure_checkpoint_dir(spark)
     answers = kepler_lightcurve_answers(spark, root).checkpoint()
-    store.export_json(answers, work_dir(spark, "kepler-answers"))
+    store.export_json(answers, path or work_dir(spark, "kepler-answers"))
     return answers
 
 

@@ -80,10 +80,13 @@ def current_summaries(spark: SparkSession, root: str) -> DataFrame:
                                      large_version_rows(spark)).select(*SUMMARY_COLUMNS)
 
 
-def export_json(spark: SparkSession, root: str) -> DataFrame:
-    """Current star summaries as JSON records with explicit nulls, also written as JSON lines."""
+def export_json(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Current star summaries as JSON records with explicit nulls, also written as JSON lines.
+
+    The lines go to the folder ``path``, which must not exist yet (default: one in the shared work folder).
+    """
     rows = refresh_current_summaries(spark, root).drop("upload_id")
-    store.export_json(rows, work_dir(spark, "summaries-json"))
+    store.export_json(rows, path or work_dir(spark, "summaries-json"))
     return store.json_records(rows, "curve_id")
 
 

@@ -24,7 +24,7 @@ def json_records(df: DataFrame, key: str) -> DataFrame:
 
 
 def export_json(df: DataFrame, path: str) -> None:
-    """Write ``df`` as JSON lines with explicit nulls (NaN and infinity as null)."""
+    """Write ``df`` as JSON lines with explicit nulls (NaN and infinity as null) to the new folder ``path``."""
     cols = []
     for name, dtype in df.dtypes:
         c = F.col(name)
@@ -33,7 +33,7 @@ def export_json(df: DataFrame, path: str) -> None:
         elif dtype.startswith("array<double"):
             c = F.transform(c, lambda x: F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x))
         cols.append(c.alias(name))
-    df.select(*cols).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.select(*cols).write.option("ignoreNullFields", "false").json(path)
 
 
 def write_versions(curves: DataFrame, path: str, fmt: str = "parquet", buckets: int = 64,

@@ -192,3 +192,10 @@ def test_a_version_that_loses_its_last_clean_point_is_emptied(spark, tmp_path):
     store.write_versions(rows, path, versions=versions)
     store.write_versions(rows.where("upload_id = 2"), path, versions=versions)
     assert [tuple(r) for r in store.read_versions(spark, path).collect()] == [(2, 8, 0, 0.0, 2.0)]
+
+
+def test_json_lines_go_to_the_given_folder(spark, tmp_path):
+    path = str(tmp_path / "summaries")
+    records = sj.export_json(spark, SF, path)
+    written = spark.read.text(path).select("value")
+    assert sorted(r[0] for r in written.collect()) == sorted(r["json"] for r in records.collect())
