@@ -4,8 +4,8 @@ E-mail addresses, IP addresses, card and phone numbers are found by pattern. The
 the corpus tells which other words disclose them: a word that mostly occurs together
 with one such value says almost as much as the value itself. The pointwise mutual
 information of word and value, log2 P(value | word) / P(value), measures this.
-Copies of one document are no independent evidence, so a value counts only if it
-occurs in documents that differ.
+Copies of one document are no independent evidence, so all documents that are alike
+count as one.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflux.llm.common import checkpointed, small
+from starflux.llm.simhash import components
 from starflux.sources.tables import read_table
 
 # The possessive forms match what plain greedy ones would, in time linear in the text.
@@ -27,6 +28,10 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 TERM = r"[\p{L}\p{M}\p{N}_'-]+"
 
+# Texts are alike if all min-hashes of one band are equal: nearly always if they share
+# four fifths of their word triples, hardly ever below a fifth.
+BANDS, BAND_SIZE, SKETCH_SIZE = 16, 4, 64
+
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 
@@ -81,35 +86,74 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
 
 
+def _sketch(words: str) -> Column:
+    """The smallest hashes of a text's word triples."""
+    triples = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+    return F.slice(F.sort_array(F.array_distinct(triples)), 1, SKETCH_SIZE)
+
+
+def _bands(sketch: str) -> Column:
+    """Keys of which two texts share one if they are alike.
+
+    A min-hash is the hash nearest to a fixed mask, by exclusive or.
+    """
+    masks = [F.lit((k * 0x9E3779B97F4A7C15 & (1 << 64) - 1) - (1 << 63)) for k in range(1, BANDS * BAND_SIZE + 1)]
+    bands = F.array(*(F.array(*masks[k:k + BAND_SIZE]) for k in range(0, len(masks), BAND_SIZE)))
+    return F.transform(bands, lambda band: F.xxhash64(F.get(band, F.lit(0)), F.transform(
+        band, lambda mask: F.array_min(F.transform(sketch, lambda h: h.bitwiseXOR(mask))))))
+
+
+def _alike(texts: DataFrame) -> DataFrame:
+    """``node, group`` of all texts that are not alone: texts that are alike have one ``group``.
+
+    ``texts`` has ``node``, a hash of the text, and its ``words``.
+    """
+    sketches = checkpointed(texts.select("node", _sketch("words").alias("sketch")))
+    filed = checkpointed(sketches.select("node", _bands("sketch").alias("bands"))).select(
+        "node", F.explode("bands").alias("band"))
+    least = filed.groupBy("band").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n"))
+    least = small(checkpointed(least.where("n > 1").drop("n")))
+    links = checkpointed(filed.join(least, "band").select(F.col("node").alias("a"), "b").distinct())
+    return checkpointed(links.select("a").distinct().join(components(links.where("a > b")), "a", "left")
+                        .select(F.col("a").alias("node"), F.coalesce("b", "a").alias("group")))
+
+
+def _count(rows: DataFrame, *keys: str) -> DataFrame:
+    """``n`` per ``keys``: the number of rows, those of one ``group`` counted once."""
+    counts = rows.groupBy(*keys, "group").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy(*keys).agg(F.sum(F.when(F.col("group").isNull(), F.col("n")).otherwise(1)).alias("n"))
+
+
 def disclosing_terms(documents: DataFrame, certainty: float = 0.5, bits: float = 3.0, evidence: int = 3) -> DataFrame:
     """Terms that give away a personal value: ``term, bits``.
 
     A term discloses a value if at least the share ``certainty`` of the documents
     with the term hold the value, if that is ``bits`` more than the value's own
-    frequency tells, and if ``evidence`` documents or more show it. The value must
-    occur in as many different documents: n documents of which n_i are alike count
-    as n^2 / sum(n_i^2), and documents are alike if the smallest hash of their terms
-    is the same.
+    frequency tells, and if ``evidence`` documents or more show it. Documents that
+    are alike, equal or nearly so, count as one throughout.
     """
-    texts = documents.select(_text(documents).alias("text"))
-    holders = texts.select("text", pattern_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
-    holders = holders.select(_terms(F.col("text")).alias("terms"),
-                             F.array_distinct(F.transform("spans", lambda s: F.lower(s.value))).alias("holds"))
-    alike = F.array_min(F.transform("terms", lambda t: F.xxhash64(t)))
-    values = holders.select(F.explode("holds").alias("value"), alike.alias("alike"), "terms")
-    counts = values.groupBy("value", "alike").agg(F.count(F.lit(1)).alias("n"))
-    shared = checkpointed(counts.groupBy("value").agg(F.sum("n").alias("n_value"), F.sum(F.col("n") * F.col("n")).alias("s"))
-                          .where((F.col("n_value") >= evidence) & (F.col("n_value") ** 2 >= evidence * F.col("s"))).drop("s"))
-    pairs = (values.join(small(shared), "value").select("value", "n_value", F.explode("terms").alias("term"))
+    texts = documents.select(_text(documents).alias("text")).withColumn("node", F.xxhash64("text"))
+    holders = texts.select("node", pattern_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
+    values = checkpointed(holders).select("node", F.explode("spans.value").alias("value"))
+    values = checkpointed(values.select("node", F.lower("value").alias("value")).distinct())
+    shared = values.groupBy("value").count().where(F.col("count") >= evidence).select("value")
+    values = checkpointed(values.join(small(checkpointed(shared)), "value"))
+    if not values.take(1):
+        return values.select(F.col("value").alias("term"), F.lit(0.0).alias("bits"))
+    texts = texts.select("node", F.regexp_extract_all("text", F.lit(TERM), F.lit(0)).alias("words"))
+    groups = small(_alike(texts))
+    texts = texts.join(groups, "node", "left").select("node", "group", F.array_distinct("words").alias("terms"))
+    shared = _count(values.join(groups, "node", "left"), "value").where(F.col("n") >= evidence)
+    values = checkpointed(values.join(small(checkpointed(shared.withColumnRenamed("n", "n_value"))), "value"))
+    pairs = (texts.join(small(values), "node").select("group", "value", "n_value", F.explode("terms").alias("term"))
              .where(~F.col("value").contains(F.lower("term"))))
-    pairs = checkpointed(pairs.groupBy("value", "n_value", "term").agg(F.count(F.lit(1)).alias("n_both"))
-                         .where(F.col("n_both") >= evidence))
+    pairs = checkpointed(_count(pairs, "value", "n_value", "term").where(F.col("n") >= evidence)
+                         .withColumnRenamed("n", "n_both"))
     wanted = small(checkpointed(pairs.select("term").distinct()))
-    if not pairs.take(1):
-        return pairs.select("term", F.lit(0.0).alias("bits"))
-    uses = texts.select(F.explode(_terms(F.col("text"))).alias("term")).join(wanted, "term").groupBy("term").count()
-    share = F.col("n_both") / F.col("count")
-    told = F.log2(share * F.lit(float(texts.count())) / F.col("n_value"))
+    uses = _count(texts.select("group", F.explode("terms").alias("term")).join(wanted, "term"), "term")
+    total = _count(documents.select(F.xxhash64(_text(documents)).alias("node")).join(groups, "node", "left")).first().n
+    share = F.col("n_both") / F.col("n")
+    told = F.log2(share * F.lit(float(total)) / F.col("n_value"))
     return (pairs.join(uses, "term").where((share >= certainty) & (told >= bits))
             .groupBy("term").agg(F.max(told).alias("bits")))
 

@@ -74,6 +74,22 @@ def test_disclosing_terms_are_hidden(spark):
     assert all(got[i].text == rows[i] for i in range(60, 400))
 
 
+def test_copies_count_once_and_common_words_do_not_matter(spark):
+    """Invented texts full of common words; near copies of one text hold both addresses."""
+    rng = random.Random(4)
+    common = [prose(rng, 1) + "x" for _ in range(60)]
+
+    def text(middle):
+        return " ".join(rng.sample(common, 50)) + f" {middle} " + prose(rng, 20)
+
+    rows = [text("plain") for _ in range(300)]
+    rows += [text("Quibber knows q@mail.example") for _ in range(5)]
+    copied = text("Wumpus met q@mail.example and lone@mail.example").split(" ")
+    rows += [" ".join([*copied[:k], f"edit{k}", *copied[k + 1:]]) for k in range(45)] + [" ".join(copied)] * 55
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert {r.term for r in disclosing_terms(frame).collect()} == {"Quibber", "knows"}
+
+
 def test_odd_and_empty_tables(spark, documents, texts):
     got = {r.doc_id: r for r in sanitise(documents).collect()}
     assert got.keys() == texts.keys()
