@@ -82,8 +82,17 @@ def _text(documents: DataFrame) -> Column:
     return F.coalesce(documents["text"].cast("string"), F.lit(""))
 
 
-def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with blanks in place of all spans, so that what is left keeps its position."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(state: Column, span: Column) -> Column:
+        gap = F.substring(text, state.at + 1, span.start - state.at)
+        blank = F.repeat(F.lit(" "), span.end - F.greatest(state.at, span.start))
+        return F.struct(F.greatest(state.at, span.end).alias("at"), F.concat(state.out, gap, blank).alias("out"))
+
+    end = F.aggregate(spans, start, step)
+    return F.when(F.size(spans) > 0, F.concat(end.out, F.substring(text, end.at + 1, F.length(text)))).otherwise(text)
 
 
 def _sketch(words: str) -> Column:
@@ -130,7 +139,8 @@ def disclosing_terms(documents: DataFrame, certainty: float = 0.5, bits: float =
     A term discloses a value if at least the share ``certainty`` of the documents
     with the term hold the value, if that is ``bits`` more than the value's own
     frequency tells, and if ``evidence`` documents or more show it. Documents that
-    are alike, equal or nearly so, count as one throughout.
+    are alike, equal or nearly so, count as one throughout. Terms are looked for
+    outside the values only, so a value cannot vouch for its own parts.
     """
     texts = documents.select(_text(documents).alias("text")).withColumn("node", F.xxhash64("text"))
     holders = texts.select("node", pattern_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
@@ -140,13 +150,13 @@ def disclosing_terms(documents: DataFrame, certainty: float = 0.5, bits: float =
     values = checkpointed(values.join(small(checkpointed(shared)), "value"))
     if not values.take(1):
         return values.select(F.col("value").alias("term"), F.lit(0.0).alias("bits"))
-    texts = texts.select("node", F.regexp_extract_all("text", F.lit(TERM), F.lit(0)).alias("words"))
+    texts = texts.withColumn("spans", pattern_spans(F.col("text"))).withColumn("rest", _blanked(F.col("text"), F.col("spans")))
+    texts = texts.select("node", F.regexp_extract_all("rest", F.lit(TERM), F.lit(0)).alias("words"))
     groups = small(_alike(texts))
     texts = texts.join(groups, "node", "left").select("node", "group", F.array_distinct("words").alias("terms"))
     shared = _count(values.join(groups, "node", "left"), "value").where(F.col("n") >= evidence)
     values = checkpointed(values.join(small(checkpointed(shared.withColumnRenamed("n", "n_value"))), "value"))
-    pairs = (texts.join(small(values), "node").select("group", "value", "n_value", F.explode("terms").alias("term"))
-             .where(~F.col("value").contains(F.lower("term"))))
+    pairs = texts.join(small(values), "node").select("group", "value", "n_value", F.explode("terms").alias("term"))
     pairs = checkpointed(_count(pairs, "value", "n_value", "term").where(F.col("n") >= evidence)
                          .withColumnRenamed("n", "n_both"))
     wanted = small(checkpointed(pairs.select("term").distinct()))
@@ -185,13 +195,15 @@ def sanitise(documents: DataFrame, certainty: float = 0.5, bits: float = 3.0, ev
     found = documents.withColumn("spans", pattern_spans(text))
     terms = checkpointed(disclosing_terms(documents, certainty, bits, evidence))
     if terms.take(1):
-        held = (documents.select("doc_id", F.explode(_terms(text)).alias("term")).join(small(terms), "term")
+        found = found.withColumn("_rest", _blanked(text, F.col("spans")))
+        words = F.array_distinct(F.regexp_extract_all("_rest", F.lit(TERM), F.lit(0)))
+        held = (found.select("doc_id", F.explode(words).alias("term")).join(small(terms), "term")
                 .groupBy("doc_id").agg(F.array_join(F.sort_array(F.collect_set("term")), r"\E|\Q").alias("_terms")))
         pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}\p{N}_'-])(?:\Q"), F.col("_terms"), F.lit(r"\E)(?![\p{L}\p{M}\p{N}_'-])"))
-        more = F.when(F.col("_terms").isNotNull(), _matches(F.col("text"), "term", pattern)).otherwise(
+        more = F.when(F.col("_terms").isNotNull(), _matches(F.col("_rest"), "term", pattern)).otherwise(
             F.array().cast(_SPANS))
         found = (found.join(held, "doc_id", "left").withColumn("spans", F.array_sort(F.concat("spans", more)))
-                 .drop("_terms"))
+                 .drop("_terms", "_rest"))
     return found.withColumn("text", F.when(F.col("text").isNotNull(), _hidden(F.col("text"), F.col("spans"))))
 
 

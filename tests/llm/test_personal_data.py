@@ -90,6 +90,18 @@ def test_copies_count_once_and_common_words_do_not_matter(spark):
     assert {r.term for r in disclosing_terms(frame).collect()} == {"Quibber", "knows"}
 
 
+def test_parts_of_an_address_disclose_it(spark):
+    """An invented name is also part of the invented address beside it."""
+    rng = random.Random(5)
+    rows = [prose(rng, 40) for _ in range(200)]
+    rows[:6] = [f"{prose(rng, 20)} Smith: j.smith@corp.example smith {prose(rng, 20)}" for _ in range(6)]
+    rows[6] = f"Smith left, {prose(rng, 9)}"
+    got = {r.doc_id: r for r in sanitise(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+    assert got[6].text == rows[6].replace("Smith", "[TERM]")
+    assert got[0].text == rows[0].replace("Smith: j.smith@corp.example smith", "[TERM]: [EMAIL] [TERM]")
+    assert [s.value for s in got[0].spans] == ["Smith", "j.smith@corp.example", "smith"]
+
+
 def test_odd_and_empty_tables(spark, documents, texts):
     got = {r.doc_id: r for r in sanitise(documents).collect()}
     assert got.keys() == texts.keys()
