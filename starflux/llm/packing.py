@@ -10,39 +10,19 @@ left, the longest first, each into the smallest gap that takes it.
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflux.llm.common import checkpointed, id_texts
 from starflux.llm.sharding import number_slots
+from starflux.llm.tokens import token_ids
 from starflux.sources.tables import read_table
 
-VOCABULARY = "byte_bpe_50k"
-SPECIAL = "<|endoftext|>"
-
-# How the vocabulary's tokenizer splits text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=2)
-def _encoding(folder: str) -> tiktoken.Encoding:
-    with open(os.path.join(folder, VOCABULARY + ".tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x.strip())}
-    return tiktoken.Encoding(VOCABULARY, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
-
-
-def token_ids(text: str, folder: str) -> np.ndarray:
-    """The text's token ids; no special tokens are added, but one written in the text counts as such."""
-    return _encoding(folder).encode_to_numpy(text, allowed_special="all").astype("<u4")
-
 
 def _pieces(folder: str, capacity: int, keep_ids: bool):
     def work(batches):

@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from starflux.llm.packing import VOCABULARY, pack_documents, plan_packing, token_ids
+from starflux.llm.packing import pack_documents, plan_packing
+from starflux.llm.tokens import VOCABULARY, token_ids
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
