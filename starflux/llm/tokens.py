@@ -17,7 +17,7 @@ SPECIAL = "<|endoftext|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The pattern above can't take in white space of any length, so long runs are cut out first.
-_LONG_BLANK = re.compile(r"[\t-\r \x85\xa0  -     　]{1000,}")
+_LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 @lru_cache(maxsize=2)
