@@ -6,9 +6,10 @@ bitmap, the odd sketch: the number of bits in which two bitmaps differ estimates
 many samples differ, most precisely for similar sets. Candidates that this estimate
 cannot rule out are compared by their full shingle sets.
 
-Pairs inside a band are not listed. Each text is first compared with the smallest
-one of its bands only. What that leaves apart is then compared across the
-groups found so far, so a large group of near copies takes few comparisons per text.
+Pairs inside a band are not listed. Each text is first compared with the hubs of its
+bands only, those that share most bands with others: where texts were copied from one
+original, this is it. What that leaves apart is then compared across the groups found
+so far, so a large group of near copies takes few comparisons per text.
 Equal sets count as one text throughout.
 """
 
@@ -117,14 +118,14 @@ def _set_rows(width: int):
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` that the sizes and odd sketches of both sets do not rule out."""
+    """Those of the pairs ``a, b`` that the sizes and odd sketches of both sets do not rule out."""
     one, other = (sketches.select(F.col("node").alias(side), F.struct("n_shingles", "sketch").alias(f"{side}_"))
                   for side in "ab")
     pairs = pairs.join(one.hint("merge"), "a").join(other.hint("merge"), "b")
     differing: Column = F.aggregate(F.zip_with("a_.sketch", "b_.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                                     F.lit(0), lambda total, n: total + n)
     small, large = (f("a_.n_shingles", "b_.n_shingles") for f in (F.least, F.greatest))
-    return pairs.where((small >= similarity * large) & (differing <= most_odd_bits(similarity))).select("a", "b")
+    return pairs.where((small >= similarity * large) & (differing <= most_odd_bits(similarity))).drop("a_", "b_")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -145,7 +146,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: float
     union = F.size("a_set") + F.size("b_set") - both
     percent = round(100 * similarity)
     return (dealt.join(first.hint("merge"), "a").join(second.hint("merge"), ["b", "task"])
-            .where(100 * both >= percent * union).select("a", "b"))
+            .where(100 * both >= percent * union)
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
 
 
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -181,31 +183,60 @@ def similar_documents(documents: DataFrame, width: int = 5, similarity: float =
         F.col("doc_id").alias("node"), "n_shingles", "bands", "sketch")
 
     filed = sketches.select("node", F.explode("bands").alias("band"))
-    shared = filed.groupBy("band").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = checkpointed(filed.join(shared.drop("n").hint("merge"), "band"))
-    sketches = checkpointed(sketches.drop("bands").join(members.select("node").distinct(), "node", "left_semi"))
-
-    pairs = checkpointed(_likely(members.where("node > least").select(F.col("node").alias("a"), F.col("least").alias("b"))
-                                 .distinct(), sketches, similarity))
-    nearest = pairs.groupBy("a").agg(F.min("b").alias("b"))
+    shared = filed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = checkpointed(filed.join(shared.hint("merge"), "band"))
+    company = members.groupBy("node").agg(F.sum("n").alias("company"))
+    sketches = checkpointed(sketches.drop("bands").join(company.hint("merge"), "node"))
+    members = members.join(sketches.select("node", "company").hint("merge"), "node")
+    hubs = members.groupBy("band").agg(F.max(F.struct("company", "node")).alias("hub"))
+    members = checkpointed(members.join(hubs.hint("merge"), "band").select("band", "node", "hub"))
+
+    near = members.where("node != hub.node").select(F.col("node").alias("a"), F.col("hub.node").alias("b"), "hub").distinct()
+    pairs = checkpointed(_likely(near, sketches, similarity))
+    nearest = pairs.groupBy("a").agg(F.max("hub").alias("hub")).select("a", F.col("hub.node").alias("b"))
     links = checkpointed(_confirmed(nearest, texts, width, similarity))
-    further = _apart(pairs.join(nearest.hint("merge"), ["a", "b"], "left_anti"), _grouped(sketches, links))
+    further = _apart(pairs.drop("hub").join(nearest.hint("merge"), ["a", "b"], "left_anti"), _grouped(sketches, links))
     links = checkpointed(links.union(_confirmed(checkpointed(further), texts, width, similarity)))
-    across = _likely(_across(members, _grouped(sketches, links)), sketches, similarity)
+    across = _likely(_across(members, _grouped(sketches, links), sketches, texts, width, similarity), sketches,
+                     similarity)
     links = links.union(_confirmed(checkpointed(across), texts, width, similarity))
     rooted = contents.join(components(links).toDF("node", "group").hint("merge"), "node", "left")
     found = marked.select("doc_id", "n_shingles", "content").join(rooted.hint("merge"), "content", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("group", "node", "doc_id").alias("component_id"))
 
 
-def _across(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a band but are in different groups, none of them the band's smallest text."""
+def _own_shingles(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """``node, own``: how many shingles of each text no other one of ``nodes`` has, where there are any."""
+    sets = texts.join(nodes.toDF("doc_id"), "doc_id", "left_semi").mapInArrow(
+        _set_rows(width), "node long, shingles array<long>").select("node", F.explode("shingles").alias("shingle"))
+    alone = sets.groupBy("shingle").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n")).where("n = 1")
+    return alone.groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+
+
+def _across(members: DataFrame, groups: DataFrame, sketches: DataFrame, texts: DataFrame, width: int,
+            similarity: float) -> DataFrame:
+    """Pairs that share a band but are in different groups, none of them the band's hub.
+
+    A shingle that only one text has is missing in every partner, which bounds the
+    similarity. Most texts far from their hub are ruled out by that alone.
+    """
     grouped = members.join(groups.hint("merge"), "node")
-    home = groups.toDF("least", "home")
-    strangers = grouped.join(home.hint("merge"), "least").where("group != home")
-    others = grouped.where("node != least").select("band", F.col("node").alias("other"), F.col("group").alias("other_group"))
-    return (strangers.join(others.hint("merge"), "band").where("group != other_group")
-            .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct())
+    mixed_bands = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    grouped = checkpointed(grouped.join(mixed_bands.select("band").hint("merge"), "band"))
+    own = _own_shingles(grouped.select("node").distinct(), texts, width)
+    sized = checkpointed(sketches.select("node", "n_shingles").join(own.hint("merge"), "node", "left")
+                         .select("node", "n_shingles", F.coalesce("own", F.lit(0)).alias("own"))
+                         .where(F.col("own") <= (1 - similarity) * F.col("n_shingles")))
+    able = grouped.where("node != hub.node").join(sized.hint("merge"), "node")
+    home = groups.select(F.col("node").alias("hub_node"), F.col("group").alias("home"))
+    strangers = (able.withColumn("hub_node", F.col("hub.node")).join(home.hint("merge"), "hub_node")
+                 .where("group != home").select("band", F.struct("node", "group", "n_shingles", "own").alias("x")))
+    others = able.select("band", F.struct("node", "group", "n_shingles", "own").alias("y"))
+    differing = (1 - similarity) / (1 + similarity) * (F.col("x.n_shingles") + F.col("y.n_shingles")) + 1e-6
+    longer = F.col("x.n_shingles") - F.col("y.n_shingles")
+    possible = (2 * F.col("x.own") - longer <= differing) & (2 * F.col("y.own") + longer <= differing)
+    return (strangers.join(others.hint("merge"), "band").where((F.col("x.group") != F.col("y.group")) & possible)
+            .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
