@@ -16,9 +16,10 @@ inconsistent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starflux.functions.columns import lerp
 from starflux.session import ensure_checkpoint_dir
 
 _SHIFT = 1 << 33
@@ -97,53 +98,49 @@ def rank_within(df: DataFrame, key: str, order: list[str], out: str = "rank",
         "_pid", "_li", "_first", "_before")
 
 
-def value_at_ranks(ranked: DataFrame, key: str, rank_col: str, value: str, targets: DataFrame,
-                   target_cols: list[str]) -> DataFrame:
-    """For each ``key`` row of ``targets``, the ``value`` at each rank named in ``target_cols``.
+def _counted_near(df: DataFrame, keys: list[str], value: str, around: list[float], measures: dict[str, Column],
+                  whole: int = 0) -> DataFrame:
+    """Distinct values between two quantiles, with the number of rows up to each.
 
-    ``targets`` is small (one row per group); the lookup is a filter of the
-    ranked rows against it and a grouped max.
+    A mergeable sketch gives the quantiles ``around`` a wanted one; only rows between
+    them are counted by value. Lower rows are counted together as value null. Groups of fewer
+    than ``whole`` rows are counted in full. ``measures`` are further aggregates per group.
     """
-    t = F.broadcast(targets.select(key, *target_cols))
-    hits = ranked.select(key, rank_col, value).join(t, key)
-    aggs = [F.max(F.when(F.col(rank_col) == F.col(c), F.col(value))).alias(f"{c}_value") for c in target_cols]
-    cond = None
-    for c in target_cols:
-        e = F.col(rank_col) == F.col(c)
-        cond = e if cond is None else cond | e
-    return hits.where(cond).groupBy(key).agg(*aggs)
+    rows = df.where(F.col(value).isNotNull())
+    near = rows.groupBy(*keys).agg(F.percentile_approx(value, around, 1000).alias("_e"), F.count(F.lit(1)).alias("_n"),
+                                   *(c.alias(name) for name, c in measures.items()))
+    rows = rows.select(*keys, F.col(value).alias("_v")).join(near, keys)
+    inside = F.when((F.col("_v") >= F.col("_e")[0]) | (F.col("_n") < whole), F.col("_v"))
+    counts = rows.where((F.col("_v") <= F.col("_e")[1]) | (F.col("_n") < whole)).groupBy(*keys, inside.alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c"), *(F.max(c).alias(c) for c in ("_n", *measures)))
+    upto = F.sum("_c").over(Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_first()))
+    return counts.withColumn("_to", upto)
 
 
-def median_within(df: DataFrame, key: str, value: str, tiebreak: str, out: str = "median",
-                  parts: int | None = None) -> DataFrame:
-    """Exact median of ``value`` per ``key`` (mean of the two middle values), nulls ignored.
+def exact_quantile(df: DataFrame, key: str, value: str, q: float, out: str, **measures: Column) -> DataFrame:
+    """Exact, linearly interpolated quantile ``q`` of ``value`` per ``key``, with no group held in memory.
 
-    Groups without a value are absent from the result.
+    ``measures`` are further aggregates of the group. Nulls are ignored, and groups without a value are absent.
     """
-    present = df.where(F.col(value).isNotNull()).select(key, value, tiebreak)
-    counts = present.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    targets = counts.select(key, F.floor((F.col("_n") - 1) / 2).cast("long").alias("_a"),
-                            F.ceil((F.col("_n") - 1) / 2).cast("long").alias("_b"))
-    ranked = rank_within(present, key, [value, tiebreak], "_rk", parts)
-    vals = value_at_ranks(ranked, key, "_rk", value, targets, ["_a", "_b"])
-    return vals.select(key, ((F.col("_a_value") + F.col("_b_value")) / 2.0).alias(out))
+    near = _counted_near(df, [key], value, [max(q - 0.002, 0.0), min(q + 0.002, 1.0)], measures, 1000)
+    place = F.lit(q) * (F.col("_n") - 1)
 
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_to") - F.col("_c") <= rank) & (rank < F.col("_to")), F.col("_v")))
 
-def exact_median(df: DataFrame, key: str, value: str, out: str = "median") -> DataFrame:
+    found = near.groupBy(key).agg(at(F.floor(place)).alias("_low"), at(F.ceil(place)).alias("_high"),
+                                  F.max(place - F.floor(place)).alias("_part"), *(F.max(c).alias(c) for c in measures))
+    return found.select(key, lerp(F.col("_low"), F.col("_high"), F.col("_part")).alias(out), *measures)
+
+
+def exact_median(df: DataFrame, key: str | list[str], value: str, out: str = "median", **measures: Column) -> DataFrame:
     """Exact median of ``value`` per ``key``, nulls ignored, with no group held in memory.
 
-    A mergeable sketch gives two values that enclose the middle. Only the rows
-    between them are counted by value, and the running count finds the median.
-    Groups without a value are absent from the result.
+    ``measures`` are further aggregates of the group. Groups without a value are absent from the result.
     """
-    rows = df.where(F.col(value).isNotNull()).select(key, F.col(value).alias("_v"))
-    near = rows.groupBy(key).agg(F.percentile_approx("_v", [0.498, 0.502], 1000).alias("_e"),
-                                 F.count(F.lit(1)).alias("_n"))
-    below = F.when(F.col("_v") >= F.col("_e")[0], F.col("_v"))
-    counts = (rows.join(near, key).where(F.col("_v") <= F.col("_e")[1]).groupBy(key, below.alias("_v"))
-              .agg(F.count(F.lit(1)).alias("_c"), F.max("_n").alias("_n")))
-    upto = F.sum("_c").over(Window.partitionBy(key).orderBy(F.col("_v").asc_nulls_first()))
+    keys = [key] if isinstance(key, str) else key
+    near = _counted_near(df, keys, value, [0.498, 0.502], measures)
     # Of n values in order, the median lies between number n / 2 and number n / 2 + 1.
     middle = (2 * F.col("_to") >= F.col("_n")) & (2 * (F.col("_to") - F.col("_c")) <= F.col("_n"))
-    return (counts.withColumn("_to", upto).where(middle).groupBy(key)
-            .agg(((F.min("_v") + F.max("_v")) / 2.0).alias(out)))
+    return near.where(middle).groupBy(*keys).agg(((F.min("_v") + F.max("_v")) / 2.0).alias(out),
+                                                 *(F.max(c).alias(c) for c in measures))

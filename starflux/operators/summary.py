@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starflux.functions.columns import is_finite, round_half_up
-from starflux.operators import transits
+from starflux.operators import curves, ranking, transits
 from starflux.operators.detector import DEFAULT_THRESHOLD, Detector
 
 SUMMARY_COLUMNS = ("detected", "detection_confidence", "min_flux", "avg_flux", "count",
@@ -14,42 +14,28 @@ SUMMARY_COLUMNS = ("detected", "detection_confidence", "min_flux", "avg_flux", "
 
 
 def curve_summary(clean: DataFrame, det: Detector, threshold: float = DEFAULT_THRESHOLD,
-                  digits: bool = True) -> DataFrame:
+                  digits: bool = True, block_rows: int = ranking.BLOCK_ROWS) -> DataFrame:
     """One row per version with at least one clean point.
 
     ``detected`` compares the unrounded confidence (``100 * mean(proba)``) with
     ``threshold``; the confidence is rounded to 2 decimals, ``min_flux`` and
     ``avg_flux`` to 6, and the transit parameters come from
-    ``transits.transit_rollup``. The whole summary is one pass over the clean
-    points after their version shuffle: per-version statistics are carried
-    through the dip grouping as partial sums, so no join is needed.
+    ``transits.transit_parameters``.
     """
-    annotated = transits.annotate_dips(clean).withColumn("_p", det.proba(F.col("flux")))
-    partials = {
-        "_cnt": F.count(F.lit(1)),
-        "_sum": F.sum("flux"),
-        "_min": F.min("flux"),
-        "_psum": F.sum("_p"),
-    }
-    finals = {
-        "count": F.sum("_cnt"),
-        "_avg": F.sum("_sum") / F.sum("_cnt"),
-        "_min_flux": F.min("_min"),
-        "_conf": F.sum("_psum") / F.sum("_cnt") * 100.0,
-    }
-    rolled = transits.transit_rollup(annotated, partials, finals, digits=6 if digits else None)
-    r = (lambda c, d: round_half_up(c, d)) if digits else (lambda c, d: c)
-    return rolled.select(
+    r = round_half_up if digits else (lambda c, d: c)
+    found = transits.transit_parameters(
+        clean, digits=6 if digits else None, block_rows=block_rows, _conf=F.avg(det.proba(F.col("flux"))) * 100.0,
+        _min=F.min("flux"), _avg=F.avg("flux"), count=F.count(F.lit(1)))
+    return found.select(
         "upload_id", "curve_id",
         (F.col("_conf") >= F.lit(threshold)).alias("detected"),
         r(F.col("_conf"), 2).alias("detection_confidence"),
-        r(F.col("_min_flux"), 6).alias("min_flux"),
+        r(F.col("_min"), 6).alias("min_flux"),
         r(F.col("_avg"), 6).alias("avg_flux"),
-        F.col("count").cast("long").alias("count"),
+        "count",
         F.col("period").alias("estimated_period"),
         F.col("depth").alias("transit_depth"),
-        F.col("duration").alias("transit_duration"),
-    )
+        F.col("duration").alias("transit_duration"))
 
 
 def flux_stats(clean: DataFrame) -> DataFrame:
@@ -115,14 +101,7 @@ def with_fallback(versions: DataFrame, summaries: DataFrame) -> DataFrame:
         "min_flux", "avg_flux", "count", "estimated_period", "transit_depth", "transit_duration")
 
 
-def current_summaries(points: DataFrame, det: Detector, hot_rows: int | None = None) -> DataFrame:
-    """One summary per star for its latest version (fallback row when it has no clean point).
-
-    ``hot_rows`` routes versions larger than that through the spread plan of
-    ``large_versions``.
-    """
-    from starflux.operators import large_versions
-    from starflux.operators.curves import current_points, current_versions
-
-    s = large_versions.curve_summaries(current_points(points), det, hot_rows, points)
-    return with_fallback(current_versions(points), s)
+def current_summaries(points: DataFrame, det: Detector) -> DataFrame:
+    """One summary per star for its latest version (fallback row when it has no clean point)."""
+    versions = curves.current_versions(points)
+    return with_fallback(versions, curve_summary(curves.clean_points(points, versions), det))

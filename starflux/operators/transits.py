@@ -1,9 +1,8 @@
 """Transit estimation: baseline, noise, dip flags, dip segments and parameters.
 
-Everything is computed per curve version over ``Window.partitionBy("upload_id")``
-on the clean points, so a chain from clean points to transit parameters needs
-one shuffle. Exact order statistics come from ranks over the version sorted by
-flux (windows spill to disk), not from an in-memory percentile buffer.
+One plan serves versions of any size. Quantiles and medians are selected from counts
+of the values near them, so no step orders a version by flux. Dips are numbered in blocks of
+positions; what each block says about its edges joins the dips that cross them.
 """
 
 from __future__ import annotations
@@ -11,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starflux.functions.columns import lerp, round_half_up
+from starflux.functions.columns import round_half_up
+from starflux.operators import ranking
+from starflux.session import kept
 
 DEFAULT_Q = 0.8
 DEFAULT_FLOOR = 1e-6
@@ -19,79 +20,72 @@ DEFAULT_N_SIGMA = 3.0
 DEFAULT_MIN_POINTS = 10
 
 
-def _w() -> Window:
-    return Window.partitionBy("upload_id")
-
-
-def _value_at_rank(rank: Column) -> Column:
-    return F.max(F.when(F.col("_r") == rank, F.col("flux"))).over(_w())
-
-
-def with_upper_set(clean: DataFrame, q: float = DEFAULT_Q, floor: float = DEFAULT_FLOOR) -> DataFrame:
-    """Add per-version ``n``, ``upper_q``, ``baseline`` and ``noise`` to every point.
+def version_levels(clean: DataFrame, q: float = DEFAULT_Q, floor: float = DEFAULT_FLOOR) -> DataFrame:
+    """One row per version: ``n``, ``upper_q``, ``baseline`` and ``noise``.
 
     ``upper_q`` is the linearly interpolated ``q`` quantile of flux; the upper set
-    U holds the points with ``flux >= upper_q`` (a suffix of the flux order);
-    ``baseline`` is the median of U and ``noise`` its population standard
-    deviation, raised to ``floor``.
+    holds the points with ``flux >= upper_q``. ``baseline`` is its median and
+    ``noise`` its population standard deviation, raised to ``floor``.
     """
-    w = _w()
-    df = (clean
-          .withColumn("n", F.count(F.lit(1)).over(w))
-          .withColumn("_r", F.row_number().over(w.orderBy("flux", "pos")) - 1))
-    h = F.lit(q) * (F.col("n") - 1)
-    lo, hi = F.floor(h), F.ceil(h)
-    df = df.withColumn("upper_q", lerp(_value_at_rank(lo), _value_at_rank(hi), h - lo))
-    in_u = F.col("flux") >= F.col("upper_q")
-    df = (df.withColumn("_in_u", in_u)
-          .withColumn("_m", F.sum(in_u.cast("long")).over(w))
-          .withColumn("noise", F.greatest(F.stddev_pop(F.when(in_u, F.col("flux"))).over(w),
-                                          F.lit(floor))))
-    k = F.col("n") - F.col("_m")
-    h2 = 0.5 * (F.col("_m") - 1)
-    ra, rb = k + F.floor(h2), k + F.ceil(h2)
-    va, vb = _value_at_rank(ra), _value_at_rank(rb)
-    df = df.withColumn("baseline", F.when(ra == rb, va).otherwise((va + vb) / 2.0))
-    return df.drop("_in_u", "_m")
+    limits = kept(ranking.exact_quantile(clean, "upload_id", "flux", q, "upper_q", n=F.count(F.lit(1))))
+    upper = clean.select("upload_id", "flux").join(limits, "upload_id").where("flux >= upper_q")
+    levels = ranking.exact_median(upper, "upload_id", "flux", "baseline", n=F.max("n"), upper_q=F.max("upper_q"),
+                                  noise=F.stddev_pop("flux"))
+    return levels.select("upload_id", "n", "upper_q", "baseline", F.greatest("noise", F.lit(floor)).alias("noise"))
 
 
 def estimate_baseline(clean: DataFrame, q: float = DEFAULT_Q) -> DataFrame:
     """One row per version: ``n``, ``upper_q`` and ``baseline``."""
-    u = with_upper_set(clean, q)
-    return u.where(F.col("_r") == 0).select("upload_id", "n", "upper_q", "baseline")
+    return version_levels(clean, q).drop("noise")
 
 
 def estimate_noise(clean: DataFrame, q: float = DEFAULT_Q, floor: float = DEFAULT_FLOOR) -> DataFrame:
     """One row per version: ``noise`` of its upper set."""
-    u = with_upper_set(clean, q, floor)
-    return u.where(F.col("_r") == 0).select("upload_id", "noise")
+    return version_levels(clean, q, floor).select("upload_id", "noise")
 
 
-def annotate_dips(clean: DataFrame, q: float = DEFAULT_Q, floor: float = DEFAULT_FLOOR,
-                  n_sigma: float = DEFAULT_N_SIGMA, min_points: int = DEFAULT_MIN_POINTS) -> DataFrame:
-    """Per point: ``threshold``, ``below`` and ``dip_no`` (1-based, null off-dip).
-
-    Versions with fewer than ``min_points`` points get null threshold and no
-    dips. A dip is a maximal run of consecutive ``below`` points in ``pos``
-    order; time gaps never split it.
-    """
-    u = with_upper_set(clean, q, floor)
-    enough = F.col("n") >= min_points
-    u = u.withColumn("threshold", F.when(enough, F.col("baseline") - F.lit(n_sigma) * F.col("noise")))
-    u = u.withColumn("below", F.coalesce(F.col("flux") < F.col("threshold"), F.lit(False)))
-    wp = _w().orderBy("pos")
-    starts = F.col("below") & ~F.lag("below", 1, False).over(wp)
-    run = F.sum(starts.cast("int")).over(wp.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return u.withColumn("dip_no", F.when(F.col("below"), run)).drop("_r")
+def _flagged(clean: DataFrame, q: float, floor: float, n_sigma: float, min_points: int) -> DataFrame:
+    """Every point with its version's levels, ``threshold`` and ``below``."""
+    threshold = F.when(F.col("n") >= min_points, F.col("baseline") - F.lit(n_sigma) * F.col("noise"))
+    return (clean.join(kept(version_levels(clean, q, floor)), "upload_id").withColumn("threshold", threshold)
+            .withColumn("below", F.coalesce(F.col("flux") < F.col("threshold"), F.lit(False))))
 
 
 def flag_dips(clean: DataFrame, n_sigma: float = DEFAULT_N_SIGMA, q: float = DEFAULT_Q,
               floor: float = DEFAULT_FLOOR, min_points: int = DEFAULT_MIN_POINTS) -> DataFrame:
     """Points of versions with at least ``min_points`` points, with threshold and flag."""
-    u = with_upper_set(clean, q, floor).where(F.col("n") >= min_points)
-    threshold = F.col("baseline") - F.lit(n_sigma) * F.col("noise")
-    return u.select("upload_id", "seq", "pos", threshold.alias("threshold"),
-                    (F.col("flux") < threshold).alias("below"))
+    return _flagged(kept(clean), q, floor, n_sigma, min_points).where(F.col("n") >= min_points).select(
+        "upload_id", "seq", "pos", "threshold", "below")
+
+
+def _annotated(clean: DataFrame, q: float, floor: float, n_sigma: float, min_points: int, block_rows: int) -> DataFrame:
+    """``annotate_dips`` of points that are cheap to read several times."""
+    within = Window.partitionBy("upload_id", "_block").orderBy("pos")
+    begins = F.col("below") & ~F.lag("below", 1, False).over(within)
+    counted = (_flagged(clean, q, floor, n_sigma, min_points)
+               .withColumn("_block", F.floor(F.col("pos") / block_rows)).withColumn("_begins", begins.cast("long"))
+               .withColumn("_run", F.sum("_begins").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    # One row per block, of versions with several blocks only: small enough to broadcast.
+    blocks = counted.where(F.col("n") > block_rows).groupBy("upload_id", "_block").agg(
+        F.sum("_begins").alias("_runs"), F.min_by("below", "pos").alias("_first"), F.max_by("below", "pos").alias("_last"))
+    order = Window.partitionBy("upload_id").orderBy("_block")
+    goes_on = F.col("_first") & F.lag("_last", 1, False).over(order)
+    earlier = blocks.withColumn("_joined", goes_on.cast("long")).select(
+        "upload_id", "_block", (F.sum("_runs").over(order) - F.col("_runs") - F.sum("_joined").over(order)).alias("_earlier"))
+    numbered = counted.join(F.broadcast(earlier), ["upload_id", "_block"], "left")
+    dip_no = F.when(F.col("below"), F.col("_run") + F.coalesce("_earlier", F.lit(0).cast("long")))
+    return numbered.withColumn("dip_no", dip_no).drop("_block", "_begins", "_run", "_earlier")
+
+def annotate_dips(clean: DataFrame, q: float = DEFAULT_Q, floor: float = DEFAULT_FLOOR, n_sigma: float = DEFAULT_N_SIGMA,
+                  min_points: int = DEFAULT_MIN_POINTS, block_rows: int = ranking.BLOCK_ROWS) -> DataFrame:
+    """Per point: its version's levels, ``threshold``, ``below`` and ``dip_no`` (1-based, null off-dip).
+
+    Versions with fewer than ``min_points`` points get null threshold and no
+    dips. A dip is a maximal run of consecutive ``below`` points in ``pos``
+    order; time gaps never split it. Runs are counted within blocks of ``block_rows``
+    positions, and a run at the end of a block goes on in the next one.
+    """
+    return _annotated(kept(clean), q, floor, n_sigma, min_points, block_rows)
 
 
 def segment_dips(annotated: DataFrame) -> DataFrame:
@@ -100,80 +94,54 @@ def segment_dips(annotated: DataFrame) -> DataFrame:
         "upload_id", "seq", "pos", F.col("dip_no").cast("int").alias("dip_no"))
 
 
-def _dip_aggregates() -> list[Column]:
-    """Aggregates of one dip, evaluated over its points."""
-    return [
-        F.count(F.lit(1)).alias("n_points"),
-        F.min_by("time", "pos").alias("start"),
-        F.max_by("time", "pos").alias("end"),
-        F.min_by("time", F.struct("flux", "pos")).alias("center"),
-        (F.max("baseline") - F.min("flux")).alias("depth"),
-    ]
-
-
 def measure_dips(annotated: DataFrame) -> DataFrame:
     """One row per dip: point count, start, end, center, duration and depth.
 
     ``center`` is the time of the first point (in curve order) with the dip's
     minimum flux; ``depth`` is the baseline minus that minimum.
     """
-    dips = (annotated.where(F.col("dip_no").isNotNull())
-            .groupBy("upload_id", "dip_no")
-            .agg(F.max("curve_id").alias("curve_id"), *_dip_aggregates()))
+    dips = annotated.where(F.col("dip_no").isNotNull()).groupBy("upload_id", "dip_no").agg(
+        F.max("curve_id").alias("curve_id"),
+        F.count(F.lit(1)).alias("n_points"),
+        F.min_by("time", "pos").alias("start"),
+        F.max_by("time", "pos").alias("end"),
+        F.min_by("time", F.struct("flux", "pos")).alias("center"),
+        (F.max("baseline") - F.min("flux")).alias("depth"))
     return dips.select("upload_id", "curve_id", F.col("dip_no").cast("int").alias("dip_no"),
                        "n_points", "start", "end", "center",
                        (F.col("end") - F.col("start")).alias("duration"), "depth")
 
 
-def _median(c: Column) -> Column:
-    return F.median(c)
+def typical_dips(dips: DataFrame, digits: int | None = 6, block_rows: int = ranking.BLOCK_ROWS) -> DataFrame:
+    """One row per version with dips: ``period``, ``depth`` and ``duration``.
 
-
-def transit_rollup(annotated: DataFrame, partials: dict[str, Column] | None = None,
-                   finals: dict[str, Column] | None = None, digits: int | None = 6) -> DataFrame:
-    """One row per version: period, depth, duration and optional extra statistics.
-
-    ``partials`` are aggregates evaluated per group of level one (each dip, and
-    the off-dip points of a version) and ``finals`` combine them per version.
-    Period is the median gap between consecutive dip centers sorted ascending
-    (null with fewer than two dips); depth and duration are medians over dips.
+    Period is the median gap between the centers of consecutive dips (null with
+    one dip only); depth and duration are medians over dips. Gaps are taken in blocks
+    of dips; the last dip of a block is also the first of the next.
     """
-    partials = partials or {}
-    finals = finals or {}
-    groups = (annotated.groupBy("upload_id", "dip_no")
-              .agg(F.max("curve_id").alias("curve_id"),
-                   F.max("n").alias("n"),
-                   *_dip_aggregates(),
-                   *[expr.alias(name) for name, expr in partials.items()]))
-    is_dip = F.col("dip_no").isNotNull()
-    wc = Window.partitionBy("upload_id", is_dip).orderBy("center")
-    groups = groups.withColumn("_gap", F.when(is_dip, F.col("center") - F.lag("center").over(wc)))
-
-    def dip(c: Column) -> Column:
-        return F.when(is_dip, c)
-
-    rolled = groups.groupBy("upload_id").agg(
-        F.max("curve_id").alias("curve_id"),
-        F.max("n").alias("n"),
-        F.count(dip(F.lit(1))).alias("n_dips"),
-        _median(F.col("_gap")).alias("period"),
-        _median(dip(F.col("depth"))).alias("depth"),
-        _median(dip(F.col("end") - F.col("start"))).alias("duration"),
-        *[expr.alias(name) for name, expr in finals.items()],
-    )
-    if digits is not None:
-        for c in ("period", "depth", "duration"):
-            rolled = rolled.withColumn(c, round_half_up(F.col(c), digits))
-    return rolled
+    dips = kept(dips)
+    blocks = F.sequence(F.floor(F.col("dip_no") / block_rows), F.floor((F.col("dip_no") + 1) / block_rows))
+    within = Window.partitionBy("upload_id", "_block").orderBy("dip_no")
+    gaps = dips.select("upload_id", "dip_no", "center", F.explode(blocks).alias("_block")).select(
+        "upload_id", F.lit("period").alias("what"), (F.col("center") - F.lag("center").over(within)).alias("value"))
+    sizes = dips.select("upload_id", F.explode(F.array(*(
+        F.struct(F.lit(c).alias("what"), F.col(c).alias("value")) for c in ("depth", "duration")))).alias("s"))
+    medians = ranking.exact_median(gaps.union(sizes.select("upload_id", "s.*")), ["upload_id", "what"], "value")
+    values = {c: F.max(F.when(F.col("what") == c, F.col("median"))) for c in ("period", "depth", "duration")}
+    return medians.groupBy("upload_id").agg(
+        *((v if digits is None else round_half_up(v, digits)).alias(c) for c, v in values.items()))
 
 
 def transit_parameters(clean: DataFrame, q: float = DEFAULT_Q, floor: float = DEFAULT_FLOOR,
                        n_sigma: float = DEFAULT_N_SIGMA, min_points: int = DEFAULT_MIN_POINTS,
-                       digits: int | None = 6) -> DataFrame:
-    """One row per version: ``period``, ``depth``, ``duration`` (rounded).
+                       digits: int | None = 6, block_rows: int = ranking.BLOCK_ROWS, **measures: Column) -> DataFrame:
+    """One row per version: ``period``, ``depth``, ``duration`` (rounded), and ``measures`` of its points.
 
     All three are null for versions with fewer than ``min_points`` points or
-    without a dip.
+    without a dip. ``measures`` are aggregates over the clean points.
     """
-    rolled = transit_rollup(annotate_dips(clean, q, floor, n_sigma, min_points), digits=digits)
-    return rolled.select("upload_id", "curve_id", "period", "depth", "duration")
+    clean = kept(clean)
+    dips = measure_dips(_annotated(clean, q, floor, n_sigma, min_points, block_rows))
+    versions = clean.groupBy("upload_id").agg(F.max("curve_id").alias("curve_id"), *(c.alias(n) for n, c in measures.items()))
+    return versions.join(typical_dips(dips, digits, block_rows), "upload_id", "left").select(
+        "upload_id", "curve_id", "period", "depth", "duration", *measures)

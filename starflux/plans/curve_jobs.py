@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starflux.operators import curves, detector, large_versions, ranking, summary, transits
-from starflux.session import large_version_rows
+from starflux.operators import curves, detector, ranking, summary, transits
 from starflux.sources import tables
 
 
@@ -26,11 +25,11 @@ def current_valid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _annotated(spark: SparkSession, root: str) -> DataFrame:
-    return large_versions.annotated_points(_points(spark, root), large_version_rows(spark))
+    return transits.annotate_dips(clean_curves(spark, root))
 
 
 def _summaries(spark: SparkSession, root: str) -> DataFrame:
-    return large_versions.curve_summaries(_points(spark, root), _detector(spark, root), large_version_rows(spark))
+    return summary.curve_summary(clean_curves(spark, root), _detector(spark, root))
 
 
 def _detector(spark: SparkSession, root: str, model_id: str = detector.DEFAULT_MODEL_ID):
@@ -55,8 +54,7 @@ def current_curves(spark: SparkSession, root: str) -> DataFrame:
 
 def current_annotated(spark: SparkSession, root: str) -> DataFrame:
     """Clean points of each star's latest version with threshold, flag and dip number."""
-    points = _points(spark, root)
-    return large_versions.annotated_points(curves.current_points(points), large_version_rows(spark), points)
+    return transits.annotate_dips(current_curves(spark, root))
 
 
 def nan_to_null(spark: SparkSession, root: str) -> DataFrame:
@@ -71,19 +69,17 @@ def inject_transit(spark: SparkSession, root: str) -> DataFrame:
 
 def estimate_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Per version: point count, 0.8 quantile of flux and the baseline above it."""
-    return _annotated(spark, root).groupBy("upload_id").agg(
-        F.max("n").alias("n"), F.max("upper_q").alias("upper_q"), F.max("baseline").alias("baseline"))
+    return transits.estimate_baseline(_valid(spark, root))
 
 
 def estimate_noise(spark: SparkSession, root: str) -> DataFrame:
     """Per version: noise of the brightest fifth of points."""
-    return _annotated(spark, root).groupBy("upload_id").agg(F.max("noise").alias("noise"))
+    return transits.estimate_noise(_valid(spark, root))
 
 
 def flag_dips(spark: SparkSession, root: str) -> DataFrame:
     """Per point: threshold and below flag, for versions of 10 points or more."""
-    ann = _annotated(spark, root).where(F.col("n") >= transits.DEFAULT_MIN_POINTS)
-    return ann.select("upload_id", "seq", "pos", "threshold", "below")
+    return transits.flag_dips(clean_curves(spark, root))
 
 
 def segment_dips(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +94,7 @@ def measure_dips(spark: SparkSession, root: str) -> DataFrame:
 
 def transit_parameters(spark: SparkSession, root: str) -> DataFrame:
     """Per version: transit period, depth and duration."""
-    return large_versions.transit_parameters(_points(spark, root), large_version_rows(spark))
+    return transits.transit_parameters(clean_curves(spark, root))
 
 
 def curve_summary(spark: SparkSession, root: str) -> DataFrame:

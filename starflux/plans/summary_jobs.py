@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from starflux.functions.columns import utc_date
 from starflux.operators import catalog as cat
-from starflux.operators import curves, detector, large_versions, reports, summary
+from starflux.operators import curves, detector, reports, summary
 from starflux.plans import catalog_jobs, curve_jobs, photometry_jobs
-from starflux.session import ensure_checkpoint_dir, large_version_rows, store_dir, work_dir
+from starflux.session import ensure_checkpoint_dir, store_dir, work_dir
 from starflux.sources import store, tables
 from starflux.sources.catalog import read_catalog
 from starflux.sources.detector_store import known_detectors, save_detector
@@ -39,8 +39,7 @@ def _catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_catalog(spark, tables.table_path(root, "koi_catalog"))
 
 
-def refresh_summaries(points: DataFrame, det: detector.Detector, store_path: str,
-                      hot_rows: int | None = None) -> DataFrame:
+def refresh_summaries(points: DataFrame, det: detector.Detector, store_path: str) -> DataFrame:
     """Bring the stored per-star summaries up to date and return those of the stars in ``points``.
 
     ``basis`` is a checksum of what a summary rests on: the current version, its
@@ -61,8 +60,8 @@ def refresh_summaries(points: DataFrame, det: detector.Detector, store_path: str
     if stored is not None:
         stale = cur.join(stored.select("curve_id", "basis"), ["curve_id", "basis"], "left_anti")
     if stale.take(1):
-        pts = points.join(stale, ["upload_id", "curve_id"], "left_semi")
-        fresh = summary.with_fallback(stale, large_versions.curve_summaries(pts, det, hot_rows, points))
+        clean = curves.clean_points(points, stale.select("upload_id", "curve_id"))
+        fresh = summary.with_fallback(stale, summary.curve_summary(clean, det))
         store.upsert(fresh.join(stale.select("curve_id", "basis"), "curve_id"), store_path, "curve_id")
     kept = store.read_keyed(spark, store_path)
     return kept.join(cur.select("curve_id"), "curve_id", "left_semi").select(*SUMMARY_COLUMNS)
@@ -71,13 +70,12 @@ def refresh_summaries(points: DataFrame, det: detector.Detector, store_path: str
 def refresh_current_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Up-to-date summary of each star's latest version, kept in a summary store."""
     return refresh_summaries(_points(spark, root), _detector(spark, root),
-                             store_dir(spark, "star_summaries", root), large_version_rows(spark))
+                             store_dir(spark, "star_summaries", root))
 
 
 def current_summaries(spark: SparkSession, root: str) -> DataFrame:
     """The per-star current summaries (same rows as the store holds)."""
-    return summary.current_summaries(_points(spark, root), _detector(spark, root),
-                                     large_version_rows(spark)).select(*SUMMARY_COLUMNS)
+    return summary.current_summaries(_points(spark, root), _detector(spark, root)).select(*SUMMARY_COLUMNS)
 
 
 def export_json(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -151,7 +149,7 @@ def interpret(spark: SparkSession, root: str) -> DataFrame:
 
 def analysis_report(spark: SparkSession, root: str, generated_at=REPORT_TIME) -> DataFrame:
     """Numbered report lines of every uploaded version's summary."""
-    s = large_versions.curve_summaries(_points(spark, root), _detector(spark, root), large_version_rows(spark))
+    s = summary.curve_summary(curves.clean_points(_points(spark, root)), _detector(spark, root))
     return reports.analysis_report(s, generated_at, key="upload_id")
 
 

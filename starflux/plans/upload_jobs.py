@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflux.functions.columns import is_finite
-from starflux.operators import curves, detector, large_versions, ranking, summary
-from starflux.session import ensure_checkpoint_dir, large_version_rows, store_dir, work_dir
+from starflux.operators import curves, detector, ranking, summary
+from starflux.session import ensure_checkpoint_dir, store_dir, work_dir
 from starflux.sources import store, tables, uploads
 
 
@@ -129,8 +129,7 @@ def choose_current(files: DataFrame, points: DataFrame) -> DataFrame:
         .alias("source"), "file_id", F.when(~is_file, F.col("upload_id")).alias("upload_id"))
 
 
-def publish_files(files: DataFrame, points: DataFrame, det: detector.Detector, store_path: str,
-                  hot_rows: int | None = None) -> DataFrame:
+def publish_files(files: DataFrame, points: DataFrame, det: detector.Detector, store_path: str) -> DataFrame:
     """Take in new files and bring every star's current curve and summary up to date.
 
     Under ``store_path`` are the ingested and the rejected files (see
@@ -155,7 +154,7 @@ def publish_files(files: DataFrame, points: DataFrame, det: detector.Detector, s
     store.write_versions(clean.withColumn("upload_id", F.col("curve_id")), curve_path, versions=stars)
 
     stored = store.read_versions(spark, curve_path).join(stars, ["upload_id", "curve_id"], "left_semi")
-    fresh = summary.with_fallback(stars, large_versions.curve_summaries(stored, det, hot_rows))
+    fresh = summary.with_fallback(stars, summary.curve_summary(curves.clean_points(stored), det))
     fresh = current.join(fresh.drop("upload_id"), "curve_id")
     fresh = fresh.withColumn("basis", F.xxhash64(*fresh.columns)).checkpoint(eager=True)
     changed, kept = fresh, store.read_keyed(spark, summary_path)
@@ -170,4 +169,4 @@ def publish_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Every star's current curve, taken from files, stored versions or a default, with its summary."""
     return publish_files(_files(spark, root), tables.curve_points(spark, root),
                          detector.load_detector(tables.detectors(spark, root)),
-                         store_dir(spark, "published", root), large_version_rows(spark))
+                         store_dir(spark, "published", root))

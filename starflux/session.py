@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library is tuned for. AQE re-plans joins and coalesces or splits
 # shuffle partitions at run time; skew-join handling splits hot join keys.
@@ -69,18 +69,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/checkpoints")
 
 
-LARGE_VERSION_KEY = "starflux.largeVersionRows"
-DEFAULT_LARGE_VERSION_ROWS = 2_000_000
-
-
-def large_version_rows(spark: SparkSession) -> int | None:
-    """Point count above which a curve version is spread over many tasks.
-
-    Read from the session setting ``starflux.largeVersionRows`` (``off`` keeps
-    every version in the per-version window plan).
-    """
-    value = spark.conf.get(LARGE_VERSION_KEY, str(DEFAULT_LARGE_VERSION_ROWS))
-    return None if value == "off" else int(value)
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, for plans that read it several times."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 LARGE_PRODUCT_KEY = "starflux.largeProductCadences"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starflux.operators import curves, large_versions
+from starflux.operators import curves, summary
 from starflux.operators.detector import Detector
 from starflux.streaming import ledger
 
@@ -40,8 +40,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame,
 
 
 def stream_points(stream: DataFrame, root: str, det: Detector | None = None,
-                  track_versions: bool = False, available_now: bool = True,
-                  hot_rows: int | None = large_versions.DEFAULT_HOT_ROWS):
+                  track_versions: bool = False, available_now: bool = True):
     """Ingest a stream of curve points into ``root``; optionally keep live summaries
     (with ``det``) and the per-star version ledger.
 
@@ -63,7 +62,7 @@ def stream_points(stream: DataFrame, root: str, det: Detector | None = None,
             stored = spark.read.parquet(paths["points"]).where(
                 (F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets))
             pts = stored.join(touched, "upload_id", "left_semi").select(*curves.POINT_COLUMNS)
-            s = large_versions.curve_summaries(pts, det, hot_rows)
+            s = summary.curve_summary(curves.clean_points(pts), det)
             ledger.write_batch(s, paths["summaries"], batch_id)
         if track_versions:
             inc = fresh.groupBy("curve_id", "upload_id").agg(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starflux.operators import curves, detector, large_versions as lv, ranking, transits
+from starflux.operators import curves, detector, ranking, summary, transits
 from tests.conftest import ODD, SF
 
 
@@ -22,20 +23,14 @@ def _rows(df):
 
 
 @pytest.mark.parametrize("root", [SF, ODD], ids=["sf0.01", "odd"])
-def test_summaries_equal(spark, root):
-    pts = _points(spark, root)
+def test_summaries_are_the_same_in_any_blocks(spark, root):
+    clean = curves.clean_points(_points(spark, root))
     det = detector.load_detector(spark.read.parquet(f"{root}/detectors.parquet"))
-    assert len(lv.large_version_ids(pts, 300)) > 10
-    regular = {r["upload_id"]: r.asDict() for r in lv.curve_summaries(pts, det, None).collect()}
-    spread = {r["upload_id"]: r.asDict() for r in lv.curve_summaries(pts, det, 300).collect()}
-    assert regular.keys() == spread.keys()
-    for k, a in regular.items():
-        b = spread[k]
-        for c, v in a.items():
-            if isinstance(v, float):
-                assert b[c] == pytest.approx(v, abs=1.01e-6), (k, c)
-            else:
-                assert b[c] == v, (k, c)
+    whole = {r["upload_id"]: r.asDict() for r in summary.curve_summary(clean, det).collect()}
+    blocks = {r["upload_id"]: r.asDict() for r in summary.curve_summary(clean, det, block_rows=7).collect()}
+    assert whole.keys() == blocks.keys()
+    for k, a in whole.items():
+        assert blocks[k] == pytest.approx(a, abs=1.01e-6), k
 
 
 def test_clean_and_dips_equal(spark):
@@ -43,15 +38,33 @@ def test_clean_and_dips_equal(spark):
     expected = _rows(curves.clean_curves(pts))
     assert _rows(curves.clean_points(pts)) == expected
     assert _rows(curves.clean_points(pts, block_rows=50)) == expected
+    clean = curves.clean_points(pts)
     cols = ["upload_id", "seq", "pos", "below", "dip_no"]
-    a = _rows(lv.annotated_points(pts, None).select(*cols))
-    b = _rows(lv.annotated_points(pts, 300).select(*cols))
-    assert a == b
-    da = _rows(transits.measure_dips(lv.annotated_points(pts, None)).select("upload_id", "dip_no", "n_points",
-                                                                           "start", "end", "center"))
-    db = _rows(transits.measure_dips(lv.annotated_points(pts, 300)).select("upload_id", "dip_no", "n_points",
-                                                                          "start", "end", "center"))
-    assert da == db
+    whole, blocks = transits.annotate_dips(clean), transits.annotate_dips(clean, block_rows=5)
+    assert _rows(whole.select(*cols)) == _rows(blocks.select(*cols))
+
+
+def test_dips_that_cross_blocks(spark):
+    """Made-up curves: one dip over several blocks, dips that end or begin at an edge, and none."""
+    def level(dips):
+        return [0.9 if i in dips else 1.0 + i % 3 / 1e6 for i in range(40)]
+
+    shapes = {1: range(3, 22), 2: [4, 5, 9, 10, 11, 39], 3: [0, 14, 15, 24, 25, 26], 4: []}
+    rows = [(u, u, i, float(i), f, i) for u, dips in shapes.items() for i, f in enumerate(level(dips))]
+    clean = spark.createDataFrame(rows, "upload_id long, curve_id long, seq long, time double, flux double, pos long")
+    dips = transits.measure_dips(transits.annotate_dips(clean, q=0.5, block_rows=5)).where("depth > 0.05")
+    found = sorted((r.upload_id, r.start, r.end) for r in dips.collect())
+    assert found == [(1, 3, 21), (2, 4, 5), (2, 9, 11), (2, 39, 39), (3, 0, 0), (3, 14, 15), (3, 24, 26)]
+
+
+def test_exact_quantile(spark):
+    """Made-up groups: many ties, a large group, single values."""
+    rng = np.random.default_rng(1)
+    groups = {0: rng.normal(size=5000), 1: np.round(rng.normal(size=3000), 1), 2: np.array([4.0]), 3: np.arange(7.0)}
+    df = spark.createDataFrame([(k, float(v)) for k, values in groups.items() for v in values] + [(9, None)], "k long, v double")
+    for q in (0.0, 0.3, 0.8, 1.0):
+        got = {r.k: (r.x, r.n) for r in ranking.exact_quantile(df, "k", "v", q, "x", n=F.count("v")).collect()}
+        assert got == {k: (pytest.approx(np.quantile(v, q), abs=1e-12), len(v)) for k, v in groups.items()}
 
 
 def test_rank_within_matches_row_number(spark):
@@ -64,13 +77,6 @@ def test_rank_within_matches_row_number(spark):
     assert _rows(got.select("g", "v", "u", "rk")) == _rows(expected.select("g", "v", "u", "rk"))
 
 
-def test_median_within(spark):
-    rows = [(1, 3.0, 1), (1, 1.0, 2), (1, 2.0, 3), (2, 5.0, 1), (2, 1.0, 2), (3, None, 1)]
-    df = spark.createDataFrame(rows, "g long, v double, t long")
-    got = {r["g"]: r["median"] for r in ranking.median_within(df, "g", "v", "t").collect()}
-    assert got == {1: 2.0, 2: 3.0}
-
-
 def test_fill_time_equal(spark):
     pts = _points(spark, ODD)
     assert _rows(curves.timed_points(pts)) == _rows(curves.fill_time(pts))

@@ -19,16 +19,16 @@ def _points(spark):
     return spark.read.parquet(f"{SF}/curve_points.parquet").select("upload_id", "curve_id", "seq", "time", "flux")
 
 
-def test_flagship_is_one_shuffle_and_jvm_only(spark):
+def test_flagship_stays_in_the_jvm(spark):
     det = detector.load_detector(spark.read.parquet(f"{SF}/detectors.parquet"))
-    plan = _plan(summary.curve_summary(curves.clean_curves(_points(spark)), det))
-    assert plan.count("Exchange") == 1, plan
+    plan = _plan(summary.curve_summary(curves.clean_points(_points(spark)), det))
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_transit_chain_is_one_shuffle(spark):
-    plan = _plan(transits.transit_parameters(curves.clean_curves(_points(spark))))
-    assert plan.count("Exchange") == 1, plan
+def test_no_step_of_dip_finding_orders_a_whole_version(spark):
+    plan = _plan(transits.annotate_dips(curves.clean_points(_points(spark))))
+    windows = [line for line in plan.splitlines() if "Window [" in line and "_block" not in line]
+    assert not any("flux" in line or "pos" in line for line in windows), windows
 
 
 def test_scan_reads_only_needed_columns(spark):

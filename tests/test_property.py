@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from starflux.operators import detector, large_versions
+from starflux.operators import curves, detector, summary
 
 DET = detector.Detector("t", 1.0, 0.004, -3.0, -2.0)
 SCHEMA = "upload_id long, curve_id long, seq long, time double, flux double"
@@ -16,8 +16,9 @@ flux_value = st.one_of(st.sampled_from([1.0, 1.0005, 0.9995, 0.99, 0.985, 1.001]
 curve = st.lists(st.tuples(st.one_of(st.integers(0, 40).map(float), st.none()), flux_value), min_size=1, max_size=40)
 
 
-def summaries(spark, rows, hot_rows=None):
-    found = large_versions.curve_summaries(spark.createDataFrame(rows, SCHEMA), DET, hot_rows).collect()
+def summaries(spark, rows, block_rows=1000):
+    clean = curves.clean_points(spark.createDataFrame(rows, SCHEMA), block_rows=block_rows)
+    found = summary.curve_summary(clean, DET, block_rows=block_rows).collect()
     return {r["upload_id"]: r for r in found}
 
 
@@ -37,9 +38,9 @@ def dipped(n, dips):
     # A level curve has none.
     (dipped(20, {}), (20, 1.0, None, None, None)),
 ])
-@pytest.mark.parametrize("hot_rows", [None, 5])
-def test_hand_worked_curves(spark, points, expected, hot_rows):
-    got = summaries(spark, [(0, 7, i, t, f) for i, (t, f) in enumerate(points)], hot_rows)[0]
+@pytest.mark.parametrize("block_rows", [1000, 5])
+def test_hand_worked_curves(spark, points, expected, block_rows):
+    got = summaries(spark, [(0, 7, i, t, f) for i, (t, f) in enumerate(points)], block_rows)[0]
     assert tuple(got[c] for c in FIGURES) == pytest.approx(expected, abs=1e-9)
 
 
