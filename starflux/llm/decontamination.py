@@ -8,7 +8,6 @@ bounded: a larger benchmark is searched in several scans.
 
 from __future__ import annotations
 
-from functools import reduce
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
@@ -21,6 +20,7 @@ from starflux.sources.tables import read_table
 # Letters and digits; every character beyond ASCII counts as a letter.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SET_SIZE = 50_000
+HITS = "array<struct<start:int,size:int,window:string>>"
 
 
 def normal_words(text: Column) -> Column:
@@ -54,13 +54,6 @@ def _places(size: int, known: list[str]) -> Column:
         i.alias("start"), F.lit(size).alias("size"), _window(i, size).alias("window")))
 
 
-def _scan(words: DataFrame, windows: list) -> DataFrame:
-    """``doc_id, n_words, hits``: all places where one of ``windows`` occurs."""
-    hits = [F.array().cast("array<struct<start:int,size:int,window:string>>")]
-    hits += [_places(size, [w.window for w in windows if w.size == size]) for size in sorted({w.size for w in windows})]
-    return words.select("doc_id", "n_words", F.concat(*hits).alias("hits"))
-
-
 def find_contamination(documents: DataFrame, benchmark: DataFrame, length: int = 13) -> DataFrame:
     """Measure how much of every document stands in a benchmark.
 
@@ -75,12 +68,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, length: int =
     windows = checkpointed(item_windows(benchmark, length))
     distinct = windows.select("size", "window").distinct()
     parts = max(1, ceil(distinct.count() / SET_SIZE))
-    words = documents.select("doc_id", normal_words(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
-    scans = [_scan(words, distinct.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part).collect())
-             for part in range(parts)]
-    found = reduce(DataFrame.unionAll, scans)
-    if parts > 1:
-        found = found.groupBy("doc_id", "n_words").agg(F.flatten(F.collect_list("hits")).alias("hits"))
+    found = documents.select("doc_id", normal_words(F.col("text")).alias("words"), F.array().cast(HITS).alias("hits"))
+    found = found.withColumn("n_words", F.size("words"))
+    for part in range(parts):
+        known = distinct.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part).collect()
+        found = found.withColumn("hits", F.concat("hits", *(
+            _places(size, [w.window for w in known if w.size == size]) for size in sorted({w.size for w in known}))))
+        if part + 1 < parts:
+            found = checkpointed(found)
     inside = F.flatten(F.transform("hits", lambda h: F.sequence(h.start, h.start + h.size - 1)))
     found = checkpointed(found.select(
         "doc_id", "n_words", F.size(F.array_distinct(inside)).alias("n_hit"),

@@ -14,17 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflux.llm.common import find_words, text_bytes
+from starflux.llm.common import find_words
+from starflux.llm.hashing import hash_words
 from starflux.llm.repeats import covered, whole_texts, with_repeats
-from starflux.llm.rolling import BYTE_CODES, Sequence, mixed
 from starflux.sources.tables import read_table
 
 
 def _read_words(raw, bounds):
     for rows, part, ends in whole_texts(raw, bounds):
         start, end, words = find_words(part, ends)
-        codes = mixed(Sequence(BYTE_CODES[part]).stretches(start, end))
-        yield rows, np.zeros(len(rows), np.int64), codes, words
+        yield rows, np.zeros(len(rows), np.int64), hash_words(part, start, end), words
 
 
 def _cut(length: int):

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflux.llm.common import find_words, text_bytes
+from starflux.llm.hashing import hash_words
 from starflux.llm.repeats import whole_texts
-from starflux.llm.rolling import BYTE_CODES, Sequence, mixed, window_starts
+from starflux.llm.rolling import Sequence, mixed, window_starts
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
           "n_distinct_words", "n_same_words", "n_upper", "n_exclaims", "n_digits")
@@ -33,7 +34,7 @@ def _block_counts(raw: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
         return np.diff(np.r_[0, np.cumsum(flags, dtype=np.int64)][ends])
 
     start, end, words = find_words(raw, bounds)
-    codes = mixed(Sequence(BYTE_CODES[raw]).stretches(start, end))
+    codes = hash_words(raw, start, end)
     texts = len(bounds) - 1
     owner = np.repeat(np.arange(texts, dtype=np.uint64), np.diff(words))
     own = codes + mixed(owner + np.uint64(1))

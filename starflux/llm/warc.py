@@ -9,7 +9,8 @@ length with the stated one, undoes the chunks and checks the payload's digest.
 
 from __future__ import annotations
 
-import zlib
+import gzip
+import re
 from hashlib import sha256
 from urllib.parse import quote, unquote
 
@@ -22,6 +23,7 @@ from starflux.sources.tables import read_table
 
 END = b"\r\n\r\n"
 CHUNK = 4096
+PAGE_TYPES = ("response", "revisit", "continuation")
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -105,7 +107,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00
 def _parse(batches):
     for batch in batches:
         for content in batch.column(0):
-            data, at, rows = zlib.decompress(content.as_buffer(), 47), 0, []
+            data, at, rows = gzip.decompress(content.as_py()), 0, []
             while at < len(data):
                 end = data.index(END, at)
                 version, *lines = data[at:end].decode().split("\r\n")
@@ -113,6 +115,9 @@ def _parse(batches):
                     raise ValueError(f"no WARC record begins at byte {at}")
                 fields = dict(line.split(": ", 1) for line in lines)
                 at = end + len(END) + int(fields["Content-Length"])
+                if fields["WARC-Type"] not in PAGE_TYPES:
+                    at += len(END)
+                    continue
                 rows.append({
                     "record": fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]),
                     "number": int(fields.get("WARC-Segment-Number", 1)), "block": data[end + len(END):at],
@@ -129,7 +134,8 @@ _PARSED = pa.schema([("record", pa.string()), ("number", pa.int32()), ("block",
 
 
 def _page(name: str | None) -> int | None:
-    return int(name.strip("<>").split(":")[2]) if name else None
+    own = re.fullmatch("<urn:page:(-?[0-9]+)>", name or "")
+    return int(own[1]) if own else None
 
 
 def _assemble(batches):
@@ -143,30 +149,33 @@ def _assemble(batches):
                     None, len(block)):
                 raise ValueError(f"segments of {r['record']} are missing or cut off")
             head, body = block.split(END, 1)
-            digest = r["digest"].removeprefix("sha256:")
-            payload = None
+            stated = (r["digest"] or "").removeprefix("sha256:") if (r["digest"] or "").startswith("sha256:") else None
+            fields = dict(line.lower().split(b":", 1) for line in head.split(b"\r\n")[1:] if b":" in line)
             if r["kind"] == "revisit":
-                size = int(head.rpartition(b"Content-Length: ")[2])
+                payload, digest = None, stated
+                size = int(fields[b"content-length"]) if b"content-length" in fields else None
             else:
-                payload = unchunked(body)
-                size = len(payload)
-                if sha256(payload).hexdigest() != digest:
+                payload = unchunked(body) if b"chunked" in fields.get(b"transfer-encoding", b"") else body
+                size, digest = len(payload), sha256(payload).hexdigest()
+                if stated not in (None, digest):
                     raise ValueError(f"the payload of {r['record']} doesn't match its digest")
             rows.append({"page_id": _page(r["record"]), "url": r["url"], "record_type": r["kind"], "payload": payload,
-                         "payload_bytes": size, "payload_digest": digest, "refers_to": _page(r["refers_to"])})
+                         "payload_bytes": size, "payload_digest": digest, "refers_to": _page(r["refers_to"]),
+                         "record_id": r["record"]})
         yield pa.RecordBatch.from_pylist(rows, _PAGES)
 
 
 _PAGES = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                     ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-                    ("refers_to", pa.int64())])
+                    ("refers_to", pa.int64()), ("record_id", pa.string())])
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Read the pages back from the WARC files under ``path``.
 
     Returns ``page_id, url, record_type, payload, payload_bytes, payload_digest,
-    refers_to``. A revisit has no payload of its own, but the size and digest of the
+    refers_to, record_id``. Archives of other writers are read too, also with one gzip member per record;
+    their records have no page id, and records that hold no page are skipped. A revisit has no payload of its own, but the size and digest of the
     one it refers to. A page written twice comes back once. A missing segment, a
     wrong length or digest raises an error.
     """
@@ -177,7 +186,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.collect_set(F.struct("number", "block")).alias("segments"),
         *(F.max(c).alias(c) for c in ("total", "kind", "url", "refers_to", "digest")))
     return records.mapInArrow(_assemble, "page_id long, url string, record_type string, payload binary, "
-                                         "payload_bytes long, payload_digest string, refers_to long")
+                                         "payload_bytes long, payload_digest string, refers_to long, record_id string")
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -51,3 +51,11 @@ def test_empty_tables(spark, documents, texts):
     none = spark.createDataFrame([], "item_id string, text string")
     assert {r.n_hit for r in find_contamination(documents, none).collect()} == {0}
     assert find_contamination(spark.createDataFrame([], "doc_id long, text string"), none).count() == 0
+
+
+@pytest.mark.parametrize("set_size", [50_000, 2])
+def test_rows_without_an_id_stay_apart(spark, monkeypatch, set_size):
+    monkeypatch.setattr(decontamination, "SET_SIZE", set_size)
+    rows = spark.createDataFrame([(None, "a b c"), (None, "x y z"), (None, "a b c")], "doc_id long, text string")
+    items = spark.createDataFrame([("1", "a b"), ("2", "c"), ("3", "q r"), ("4", "s"), ("5", "t u v")], "item_id string, text string")
+    assert sorted(r.n_hit for r in find_contamination(rows, items).collect()) == [0, 3, 3]

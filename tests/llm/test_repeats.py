@@ -61,3 +61,13 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_bytes(empty).count() == 0
     assert remove_repeated_passages(empty).count() == 0
+
+
+def test_long_words_of_alternating_letters_differ(spark):
+    """Words whose letters follow the parity of the place's set bits defeat hashes that only add up letters."""
+    odd = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    even = odd.translate(str.maketrans("ab", "ba"))
+    tail = " ".join(f"w{i}" for i in range(12))
+    rows = [(1, f"{odd} {tail}"), (2, f"{even} {tail}"), (3, f"{odd} {tail}")]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in got.collect()} == {1: 0, 2: 0, 3: 13}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 from hashlib import sha256
 
@@ -48,3 +49,17 @@ def test_repeated_rows_and_empty_tables(spark, tmp_path):
     assert [r.payload_bytes for r in read_archives(spark, str(tmp_path / "twice")).collect()] == [4995]
     write_archives(pages.limit(0), str(tmp_path / "none"))
     assert read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    """A made-up archive with one gzip member per record, foreign ids and digests, and records that hold no page."""
+    def record(kind, name, block, *fields):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{name}>", *fields, f"Content-Length: {len(block)}"]
+        return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    answer = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n"
+    parts = [record("warcinfo", "0", b"software: made up\r\n")]
+    parts += [record("response", str(i), answer + b"page %d" % i, "WARC-Payload-Digest: sha1:ABC") for i in range(1, 6)]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(parts))
+    found = {r.record_id: (r.page_id, bytes(r.payload)) for r in read_archives(spark, str(tmp_path)).collect()}
+    assert found == {f"<urn:uuid:{i}>": (None, b"page %d" % i) for i in range(1, 6)}
