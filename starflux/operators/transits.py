@@ -27,7 +27,7 @@ def version_levels(clean: DataFrame, q: float = DEFAULT_Q, floor: float = DEFAUL
     holds the points with ``flux >= upper_q``. ``baseline`` is its median and
     ``noise`` its population standard deviation, raised to ``floor``.
     """
-    limits = kept(ranking.exact_quantile(clean, "upload_id", "flux", q, "upper_q", n=F.count(F.lit(1))))
+    limits = ranking.exact_quantile(clean, "upload_id", "flux", q, "upper_q", n=F.count(F.lit(1)))
     upper = clean.select("upload_id", "flux").join(limits, "upload_id").where("flux >= upper_q")
     levels = ranking.exact_median(upper, "upload_id", "flux", "baseline", n=F.max("n"), upper_q=F.max("upper_q"),
                                   noise=F.stddev_pop("flux"))
