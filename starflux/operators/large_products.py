@@ -3,7 +3,7 @@
 The regular photometry plan computes clipping rounds, the normalising median
 and the first points with windows over a product, so each product runs in one
 task. Products with more than ``hot_cadences`` exposures take this path:
-every round's median is an exact rank lookup (``ranking.median_within``), its
+every round's median is an exact selection (``ranking.exact_median``), its
 spread a grouped aggregate, and the per-product bounds (one row per large
 product) are broadcast back. Each round is checkpointed, so the plan stays
 linear in the number of rounds.
@@ -52,7 +52,7 @@ def clip_bounds_large(curve: DataFrame, sigma: float = ph.DEFAULT_SIGMA,
     df = curve.where(F.col("flux").isNotNull() & ~F.isnan("flux")).withColumn("_k", F.lit(True))
     for _ in range(max_iters):
         kept = df.where("_k")
-        med = ranking.median_within(kept, KEY, "flux", "cadence", "_m")
+        med = ranking.exact_median(kept, KEY, "flux", "_m")
         spread = kept.groupBy(KEY).agg(F.stddev_pop("flux").alias("_s"))
         bounds = med.join(spread, KEY).select(
             KEY, (F.col("_m") - F.lit(sigma) * F.col("_s")).alias("lower"),
@@ -65,7 +65,7 @@ def clip_bounds_large(curve: DataFrame, sigma: float = ph.DEFAULT_SIGMA,
 
 def normalize_large(clipped: DataFrame) -> DataFrame:
     """``photometry.normalize_flux`` for large products."""
-    med = ranking.median_within(clipped, KEY, "flux", "cadence", "_med")
+    med = ranking.exact_median(clipped, KEY, "flux", "_med")
     return clipped.join(F.broadcast(med), KEY).select(
         KEY, "kepid", "cadence", "time", F.when(F.col("_med") != 0, F.col("flux") / F.col("_med")).alias("flux"))
 
