@@ -38,7 +38,7 @@ _RANDOM = np.random.default_rng(11)
 _FACTOR = _RANDOM.integers(0, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSET = _RANDOM.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)
 _SLICE = 1 << 16
-_PIVOT_SHARE = 1000
+_BUCKET = 1 << 18
 
 
 def shingle_sets(raw: np.ndarray, bounds: np.ndarray, width: int) -> list[np.ndarray]:
@@ -128,26 +128,53 @@ def _likely(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFra
     return pairs.where((small >= similarity * large) & (differing <= most_odd_bits(similarity))).drop("a_", "b_")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: float) -> DataFrame:
+def _buckets(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``node, bucket``: texts with the same strongest hub lie together, up to about ``_BUCKET`` shingles in a bucket."""
+    homes = members.groupBy("node").agg(F.max("hub").alias("hub")).select("node", F.col("hub.node").alias("home"))
+    homes = homes.join(sketches.select("node", "n_shingles").hint("merge"), "node")
+    parts = homes.groupBy("home").agg(F.ceil(F.sum("n_shingles") / _BUCKET).alias("parts"))
+    return homes.join(parts.hint("merge"), "home").select(
+        "node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("bucket"))
+
+
+def _compare(percent: int):
+    """Compare pairs tile by tile; the sets of a tile come before its pairs."""
+    def work(batches):
+        tile, sets = None, {}
+        for batch in batches:
+            similar = []
+            for row, (own, a, b) in enumerate(zip(*(c.to_pylist() for c in batch.columns[:3]), strict=True)):
+                if own != tile:
+                    tile, sets = own, {}
+                if a is None:
+                    sets[b] = batch.column(3)[row].values.to_numpy().view(np.uint64).copy()
+                    continue
+                small, large = sorted((sets[a], sets[b]), key=len)
+                places = np.minimum(np.searchsorted(large, small), len(large) - 1)
+                both = np.count_nonzero(large[places] == small)
+                if 100 * both >= percent * (len(small) + len(large) - both):
+                    similar.append((max(a, b), min(a, b)))
+            left, right = zip(*similar, strict=True) if similar else ((), ())
+            yield pa.record_batch([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+    return work
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, buckets: DataFrame, width: int, similarity: float) -> DataFrame:
     """Pairs whose full shingle sets are similar enough.
 
-    A text that is in very many pairs is sent to several tasks, each of which
-    compares it with about a thousand others.
+    All pairs between two buckets are compared in one place, a tile, to which each set
+    is sent once, however many pairs it is in.
     """
-    tasks = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / _PIVOT_SHARE).alias("tasks"))
-    dealt = pairs.join(tasks.hint("merge"), "b").withColumn("task", F.pmod(F.xxhash64("a"), "tasks"))
-    asked = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
-    sets = checkpointed(texts.join(asked, "doc_id", "left_semi").mapInArrow(
-        _set_rows(width), "node long, shingles array<long>"))
-    first = sets.toDF("a", "a_set")
-    second = (tasks.join(sets.toDF("b", "b_set"), "b")
-              .select("b", "b_set", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task")))
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - both
-    percent = round(100 * similarity)
-    return (dealt.join(first.hint("merge"), "a").join(second.hint("merge"), ["b", "task"])
-            .where(100 * both >= percent * union)
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    one, other = (buckets.toDF(side, f"{side}_bucket").hint("merge") for side in "ab")
+    tiled = checkpointed(pairs.join(one, "a").join(other, "b").select(
+        F.xxhash64("a_bucket", "b_bucket").alias("tile"), "a", "b"))
+    sent = tiled.select("tile", F.explode(F.array("a", "b")).alias("node")).distinct()
+    asked = sent.select(F.col("node").alias("doc_id")).distinct()
+    sets = texts.join(asked, "doc_id", "left_semi").mapInArrow(_set_rows(width), "node long, shingles array<long>")
+    rows = sent.join(sets.hint("merge"), "node").selectExpr("tile", "CAST(NULL AS LONG) AS a", "node AS b", "shingles")
+    rows = rows.union(tiled.selectExpr("*", "CAST(NULL AS ARRAY<LONG>) AS shingles"))
+    return (rows.repartition("tile").sortWithinPartitions("tile", F.col("a").asc_nulls_first())
+            .mapInArrow(_compare(round(100 * similarity)), "a long, b long"))
 
 
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -192,14 +219,15 @@ def similar_documents(documents: DataFrame, width: int = 5, similarity: float =
     members = checkpointed(members.join(hubs.hint("merge"), "band").select("band", "node", "hub"))
 
     near = members.where("node != hub.node").select(F.col("node").alias("a"), F.col("hub.node").alias("b"), "hub").distinct()
+    buckets = checkpointed(_buckets(members, sketches))
     pairs = checkpointed(_likely(near, sketches, similarity))
     nearest = pairs.groupBy("a").agg(F.max("hub").alias("hub")).select("a", F.col("hub.node").alias("b"))
-    links = checkpointed(_confirmed(nearest, texts, width, similarity))
+    links = checkpointed(_confirmed(nearest, texts, buckets, width, similarity))
     further = _apart(pairs.drop("hub").join(nearest.hint("merge"), ["a", "b"], "left_anti"), _grouped(sketches, links))
-    links = checkpointed(links.union(_confirmed(checkpointed(further), texts, width, similarity)))
+    links = checkpointed(links.union(_confirmed(further, texts, buckets, width, similarity)))
     across = _likely(_across(members, _grouped(sketches, links), sketches, texts, width, similarity), sketches,
                      similarity)
-    links = links.union(_confirmed(checkpointed(across), texts, width, similarity))
+    links = links.union(_confirmed(across, texts, buckets, width, similarity))
     rooted = contents.join(components(links).toDF("node", "group").hint("merge"), "node", "left")
     found = marked.select("doc_id", "n_shingles", "content").join(rooted.hint("merge"), "content", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("group", "node", "doc_id").alias("component_id"))
