@@ -153,7 +153,7 @@ def _compare(percent: int):
                 places = np.minimum(np.searchsorted(large, small), len(large) - 1)
                 both = np.count_nonzero(large[places] == small)
                 if 100 * both >= percent * (len(small) + len(large) - both):
-                    similar.append((max(a, b), min(a, b)))
+                    similar.append((a, b))
             left, right = zip(*similar, strict=True) if similar else ((), ())
             yield pa.record_batch([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
     return work
@@ -184,8 +184,13 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _grouped(sketches: DataFrame, links: DataFrame) -> DataFrame:
-    """``node, group``: every text with the smallest one it is linked to over any number of links."""
-    tied = components(links).toDF("node", "group")
+    """``node, group``: every text with the hub of its hub, as far as ``links`` (text, hub) lead.
+
+    Texts of one group are linked; texts of different groups may be too, which costs
+    comparisons but no link.
+    """
+    first, second = links.toDF("node", "hub"), links.toDF("hub", "top")
+    tied = first.join(second.hint("merge"), "hub", "left").select("node", F.coalesce("top", "hub").alias("group"))
     return checkpointed(sketches.select("node").join(tied.hint("merge"), "node", "left")
                         .select("node", F.coalesce("group", "node").alias("group")))
 
@@ -223,11 +228,11 @@ def similar_documents(documents: DataFrame, width: int = 5, similarity: float =
     pairs = checkpointed(_likely(near, sketches, similarity))
     nearest = pairs.groupBy("a").agg(F.max("hub").alias("hub")).select("a", F.col("hub.node").alias("b"))
     links = checkpointed(_confirmed(nearest, texts, buckets, width, similarity))
-    further = _apart(pairs.drop("hub").join(nearest.hint("merge"), ["a", "b"], "left_anti"), _grouped(sketches, links))
-    links = checkpointed(links.union(_confirmed(further, texts, buckets, width, similarity)))
-    across = _likely(_across(members, _grouped(sketches, links), sketches, texts, width, similarity), sketches,
-                     similarity)
-    links = links.union(_confirmed(across, texts, buckets, width, similarity))
+    groups = _grouped(sketches, links)
+    further = _apart(pairs.drop("hub").join(nearest.hint("merge"), ["a", "b"], "left_anti"), groups)
+    across = _likely(_across(members, groups, sketches, texts, width, similarity), sketches, similarity)
+    links = links.union(_confirmed(further.union(across), texts, buckets, width, similarity))
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     rooted = contents.join(components(links).toDF("node", "group").hint("merge"), "node", "left")
     found = marked.select("doc_id", "n_shingles", "content").join(rooted.hint("merge"), "content", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("group", "node", "doc_id").alias("component_id"))
