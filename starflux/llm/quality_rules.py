@@ -1,12 +1,14 @@
-"""Quality rules whose cutoffs keep the loss of good documents under a stated risk.
+"""Quality rules whose strictness keeps the loss of good documents under a stated risk.
 
 Every rule rejects documents with too high a rate of something, such as symbols
-per word. Cutoffs come from labelled documents. For each rule and stratum, exact
-binomial tests go from the mildest cutoff down, as long as they show that fewer
-than the allowed share of good documents is rejected. Such a sequence needs no
-correction of its own; those of all rules and strata together are wrong with
-probability ``error`` at most (Bonferroni), and the rules share the allowed loss.
-Of the cutoffs shown to be safe, the one that best tells bad from good is taken.
+per word. All rules tighten together: at strictness ``limit`` each allows ``limit``
+times its usual rate. So one number judges a document, its highest rate in units of
+what is usual. Per stratum, exact binomial tests on labelled documents go from the
+mildest limit down, as long as they show that fewer than the allowed share of good
+documents is rejected. Such a sequence needs no correction of its own; those of all
+strata together are wrong with probability ``error`` at most (Bonferroni). Of the limits
+shown to be safe, the one that best tells bad from good is taken. With a loss and an
+error of 5 % and four strata, 86 good labels in a stratum are enough.
 """
 
 from __future__ import annotations
@@ -22,8 +24,10 @@ from starflux.llm.common import checkpointed
 from starflux.llm.text_stats import count_text, rates
 from starflux.sources.tables import read_table
 
-CUTOFFS = (0.01, 0.02, 0.03, 0.05, 0.07, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 1.5, 2.0)
-RULES = ("symbols", "exclaims", "capitals", "repeated_lines", "repeated_words", "doubled_words")
+# Rates at which ordinary prose becomes suspect, as common web-text filters set them.
+USUAL = {"symbols": 0.1, "exclaims": 0.1, "capitals": 0.3, "repeated_lines": 0.3, "repeated_words": 0.2,
+         "doubled_words": 0.05}
+LIMITS = (10.0, 8.0, 6.0, 5.0, 4.0, 3.0, 2.5, 2.0, 1.6, 1.3, 1.0, 0.8, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1)
 
 BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 
@@ -38,26 +42,28 @@ def binomial_tail(hits: int, trials: int, share: float) -> float:
     return float(np.exp(logs).sum())
 
 
-def select_cutoffs(labelled: DataFrame, loss: float = 0.05, error: float = 0.05) -> list[dict]:
-    """Per stratum, the best safe cutoff of each rule (None: no cutoff is safe).
+def excess() -> Column:
+    """A document's highest rate over the columns of ``count_text``, in units of the usual one."""
+    found = rates()
+    return F.greatest(*(found[rule] / usual for rule, usual in USUAL.items()))
+
+
+def select_limits(labelled: DataFrame, loss: float = 0.05, error: float = 0.05) -> list[dict]:
+    """Per stratum, the best safe limit of ``excess`` (None: no limit is safe).
 
     ``labelled`` has the columns of ``count_text`` and ``quality`` (1: good). Only
     counts per stratum reach the driver.
     """
-    measured = labelled.select("stratum", (F.col("quality") == 1).alias("good"),
-                               *(c.alias(name) for name, c in rates().items() if name in RULES))
-    over = [F.count_if((F.col(rule) > cutoff) & (F.col("good") == good)).alias(f"{rule} {cutoff} {good}")
-            for rule in RULES for cutoff in CUTOFFS for good in (True, False)]
+    measured = labelled.select("stratum", (F.col("quality") == 1).alias("good"), excess().alias("excess"))
+    over = [F.count_if((F.col("excess") > limit) & (F.col("good") == good)).alias(f"{limit} {good}")
+            for limit in LIMITS for good in (True, False)]
     strata = measured.groupBy("stratum").agg(F.count_if("good").alias("total"), *over).collect()
-    level = error / max(1, len(strata) * len(RULES))
+    level = error / max(1, len(strata))
     chosen = []
     for row in strata:
-        best: dict[str, float | None] = {}
-        for rule in RULES:
-            safe = itertools.takewhile(
-                lambda c: binomial_tail(row[f"{rule} {c} True"], row["total"], loss / len(RULES)) <= level, CUTOFFS[::-1])
-            best[f"max_{rule}"] = max(safe, default=None, key=lambda c: row[f"{rule} {c} False"] - row[f"{rule} {c} True"])
-        chosen.append({"stratum": row["stratum"], **best})
+        safe = itertools.takewhile(lambda x: binomial_tail(row[f"{x} True"], row["total"], loss) <= level, LIMITS)
+        chosen.append({"stratum": row["stratum"],
+                       "limit": max(safe, default=None, key=lambda x: row[f"{x} False"] - row[f"{x} True"])})
     return chosen
 
 
@@ -78,14 +84,10 @@ def judge_documents(documents: DataFrame, labels: DataFrame, stratum: str = "lan
     spark = documents.sparkSession
     counted = checkpointed(count_text(documents, stratum))
     known = labels.where("quality IN (0, 1)").select("doc_id", "quality")
-    limits = [f"max_{rule}" for rule in RULES]
-    schema = "stratum string, " + ", ".join(f"{c} double" for c in limits)
-    cutoffs = spark.createDataFrame(select_cutoffs(counted.join(known, "doc_id"), loss, error), schema)
-    judged = counted.join(F.broadcast(cutoffs), "stratum", "left").withColumn("base_failed", F.expr(BASE_FAILED))
-    kept: Column = ~F.col("base_failed")
-    for rule in RULES:
-        kept = kept & F.coalesce(rates()[rule] <= F.col(f"max_{rule}"), F.lit(True))
-    return judged.withColumn("kept", kept).drop("stratum", *limits)
+    limits = spark.createDataFrame(select_limits(counted.join(known, "doc_id"), loss, error), "stratum string, limit double")
+    judged = counted.join(limits, "stratum", "left").withColumn("base_failed", F.expr(BASE_FAILED))
+    kept = ~F.col("base_failed") & F.coalesce(excess() <= F.col("limit"), F.lit(True))
+    return judged.withColumn("kept", kept).drop("stratum", "limit")
 
 
 def document_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Text counts against plain Python, cutoffs against their guarantee, and held-out accuracy."""
+"""Text counts against plain Python, limits against their guarantee, and held-out accuracy."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from starflux.llm.quality_model import score_quality
-from starflux.llm.quality_rules import binomial_tail, judge_documents, select_cutoffs
+from starflux.llm.quality_rules import binomial_tail, judge_documents, select_limits
 from starflux.llm.text_stats import COUNTS, count_text
 from tests.llm.conftest import prose
 
@@ -76,12 +76,29 @@ def test_rules_reject_junk_and_spare_good_documents(labelled):
     assert all(kept[i] for i in few)  # too few labels for a guarantee, so only the base rule holds
 
 
-def test_cutoffs_need_enough_labels(spark):
+def test_limits_need_enough_labels(spark):
     counted = count_text(spark.createDataFrame([(i, "a b c") for i in range(30)], "doc_id long, text string"))
-    [row] = select_cutoffs(counted.selectExpr("*", "1 AS quality"))
+    [row] = select_limits(counted.selectExpr("*", "1 AS quality"))
     assert set(row.values()) == {"", None}
 
 
+def test_best_safe_limit(spark):
+    """Made-up labels: 86 good documents suffice, and a limit that loses too many good ones is never taken."""
+    def limit(good, bad, strata=4):
+        texts = [(f"{'w ' * 100}{'# ' * n}", q) for rates, q in ((good, 1), (bad, 0)) for n in rates]
+        rows = [(i, text, q, str(s)) for s in range(strata) for i, (text, q) in enumerate(texts)]
+        frame = spark.createDataFrame(rows, "doc_id long, text string, quality int, lang string")
+        counted = frame.selectExpr("lang AS stratum", "quality", "100L AS n_words", "1L AS n_lines", "200L AS word_chars",
+                                   "CAST(regexp_count(text, '#') AS LONG) AS n_symbols", "0L AS n_exclaims", "0L AS n_upper",
+                                   "0L AS n_digits", "0L AS n_dup_lines", "0L AS n_repeat_words", "0L AS n_same_words",
+                                   "100L AS n_distinct_words")
+        return {row["limit"] for row in select_limits(counted)}
+
+    assert limit([0] * 86, [45] * 9) == {4.0}
+    assert limit([0] * 85, [45] * 9) == {None}
+    assert limit([0] * 300 + [25] * 60, [22] * 90 + [45] * 9) == {4.0}
+
+
 def test_held_out_accuracy(labelled):
     documents, labels, kinds = labelled
     rows = [r for r in score_quality(documents, labels).collect() if r.held_out]
