@@ -70,9 +70,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def kept(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, for plans that read it several times."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once and written to the shared folder, for plans that read it several times.
+
+    Later steps read only the columns they need, and Spark knows the size of what it joins.
+    """
+    path = work_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 LARGE_PRODUCT_KEY = "starflux.largeProductCadences"
