@@ -4,14 +4,13 @@ Name search follows the catalog web search: the query is trimmed and
 lower-cased and used as a Python regular expression, found anywhere in the
 lower-cased ``kepler_name`` or ``kepoi_name``; the first ``limit`` matches in
 ``row_id`` order are returned. Spark's ``rlike`` uses Java regex syntax and
-fails the job on an invalid pattern, so matching runs in ``mapInPandas`` with
-Python's ``re``: an invalid pattern simply matches nothing. Queries without
-regex syntax (most typed names) are plain substrings; one Aho-Corasick scan of
-the names finds all of them.
-
-The catalog stays where it is: every task searches its own rows for all *distinct*
-normalised queries and keeps the first matches of each; these are merged by
-``row_id``. Queries reach the tasks in blocks of bounded size.
+fails the job on an invalid pattern, so patterns are tried in ``mapInPandas`` with
+Python's ``re``: an invalid pattern simply matches nothing.
+
+Queries and names meet in a join on pieces of text. A query without regex syntax
+(most typed names) is such a piece itself; a pattern is tried only on the names that
+hold a text it requires. Patterns that require no text, or one that very many names
+hold, are tried on the catalog in ``row_id`` order until they have their matches.
 """
 
 from __future__ import annotations
@@ -24,72 +23,162 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starflux.functions.columns import parse_long, trim_ws
+from starflux.session import kept
 
 DEFAULT_LIMIT = 20
 QUERY_BLOCK = 20_000
+COMMON_ROWS = 10_000
+LONGEST_PIECE = 24
+MOST_LETTERS = 100
+
+SYNTAX = frozenset(".^$*+?{}[]\\|()")
+# One step of a simple pattern: a wildcard, an anchor or a given character, perhaps repeated.
+STEP = re.compile(r"(?:(?P<wild>\.|\\[dswDSW])|[$^]|\\(?P<escaped>[^\w\s])|(?P<char>[^.^$*+?{}\[\]\\|()]))"
+                  r"(?P<repeat>[*+?]*)", re.DOTALL)
+PIECES = f"""array_distinct(flatten(transform(filter(array(kepler, kepoi), t -> t != ''), t -> flatten(
+    transform(sequence(1, length(t)), i -> transform(
+        sequence(1, least({LONGEST_PIECE}, length(t) - i + 1)), n -> substring(t, i, n)))))))"""
+
 
 def normalize_query(c):
     """Trimmed of white space and lower-cased (null stays null)."""
     return F.lower(trim_ws(c))
 
 
-def _matcher(queries: list[str], limit: int):
-    """Searches a task's catalog rows, sorted by ``row_id``, for all ``queries``.
+def _compiled(pattern: str) -> re.Pattern | None:
+    try:
+        return re.compile(pattern)
+    except (re.error, RecursionError, OverflowError):
+        return None
 
-    Self-contained, so tasks need only the standard library, pandas and ``ahocorasick``.
-    """
-    regex_syntax = frozenset(".^$*+?{}[]\\|()")
 
+def required_pieces(pattern: str, letters: list[str]) -> list[str]:
+    """Texts of which every match of ``pattern`` holds at least one; empty if none are known.
+
+    The stretch with the most given characters is taken. It may span one wildcard, which
+    is written out with each of ``letters``, the characters that the names consist of.
+    """
+    steps, at = [], 0
+    while at < len(pattern):
+        step = STEP.match(pattern, at)
+        if step is None:  # a group, class, count or alternative
+            return []
+        char = step["char"] or step["escaped"] or ("" if step["wild"] else None)
+        steps.append(None if step["repeat"] else char)
+        at = step.end()
+    best, most = [], (0, 0)
+    for start in range(len(steps)):
+        given = wild = 0
+        for end in range(start, min(start + LONGEST_PIECE, len(steps))):
+            if steps[end] is None or (not steps[end] and (wild or not letters)):
+                break
+            given, wild = given + bool(steps[end]), wild + (not steps[end])
+            if (given, -wild) > most and given:
+                best, most = steps[start:end + 1], (given, -wild)
+    if "" in best:
+        return ["".join(c or letter for c in best) for letter in letters]
+    return ["".join(best)] if best else []
+
+
+def _split_queries(letters: list[str]):
+    """``(normalized, piece, whole)`` of each valid query; ``whole`` if the piece is all there is to find."""
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for q in batch["normalized"]:
+                if len(q) <= LONGEST_PIECE and not SYNTAX.intersection(q):
+                    out.append((q, q, True))
+                elif _compiled(q):
+                    out.extend((q, piece, False) for piece in required_pieces(q, letters) or [None])
+            yield pd.DataFrame(out, columns=["normalized", "piece", "whole"]).astype({"whole": bool})
+    return split
+
+
+def _try_candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows whose names match their query; rows of one query stand together."""
+    query = search = None
+    for batch in batches:
+        hits = []
+        for q, *names in batch[["normalized", "kepler", "kepoi"]].itertuples(index=False):
+            if q != query:
+                query, search = q, re.compile(q).search
+            hits.append(any(isinstance(n, str) and search(n) is not None for n in names))
+        yield batch.loc[hits, ["normalized", "row_id"]]
+
+
+def _try_all(patterns: list[str], limit: int):
+    """Tries ``patterns`` on a task's names, sorted by ``row_id``, until each has ``limit`` matches."""
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import ahocorasick
-
-        literal, patterns = ahocorasick.Automaton(), {}
-        for q in queries:
-            if not regex_syntax.intersection(q):
-                literal.add_word(q, q)
-                continue
-            try:
-                patterns[q] = re.compile(q).search
-            except (re.error, RecursionError, OverflowError):
-                pass
-        literal.make_automaton()
-        found: dict[str, int] = {}
+        searches = {q: p.search for q in patterns if (p := _compiled(q))}
+        found = dict.fromkeys(searches, 0)
         for batch in batches:
             out = []
             for row_id, *names in batch.itertuples(index=False):
-                texts = [n.lower() for n in names if isinstance(n, str)]
-                hit = {q for t in texts for _, q in literal.iter(t)} if len(literal) else set()
-                hit.update(q for q, search in patterns.items() if any(search(t) for t in texts))
-                for q in hit:
-                    found[q] = found.get(q, 0) + 1
-                    if found[q] <= limit:
-                        out.append((q, row_id))
+                texts = [n for n in names if isinstance(n, str)]
+                for q in [q for q, search in searches.items() if any(search(t) for t in texts)]:
+                    out.append((q, row_id))
+                    found[q] += 1
                     if found[q] == limit:
-                        patterns.pop(q, None)
+                        del searches[q]
             yield pd.DataFrame(out, columns=["normalized", "row_id"]).astype({"row_id": "int64"})
     return match
 
 
-def match_queries(catalog: DataFrame, queries: DataFrame, limit: int = DEFAULT_LIMIT,
-                  block: int = QUERY_BLOCK) -> DataFrame:
-    """``(normalized, rank, row_id)`` for up to ``limit`` matches per distinct query.
+def _names(catalog: DataFrame) -> DataFrame:
+    return catalog.select("row_id", F.lower("kepler_name").alias("kepler"), F.lower("kepoi_name").alias("kepoi"))
 
-    ``queries`` has a column ``normalized`` (already trimmed and lower-cased).
-    About ``block`` queries at a time pass through the Spark driver.
-    """
-    distinct_q = queries.select("normalized").where("normalized != ''").distinct()
-    blocks = max(1, -(-distinct_q.count() // block))
-    names = catalog.select("row_id", "kepler_name", "kepoi_name").sortWithinPartitions("row_id")
+
+def _search_all(names: DataFrame, queries: DataFrame, limit: int, block: int) -> DataFrame | None:
+    """Matches of ``queries`` (at most ``limit`` per task) from a pass over all names for every ``block`` of them."""
+    blocks = -(-queries.count() // block)
+    ordered = names.select("row_id", "kepler", "kepoi").sortWithinPartitions("row_id")
     found = None
     for part in range(blocks):
-        own = distinct_q.where(F.pmod(F.xxhash64("normalized"), F.lit(blocks)) == part)
-        matches = names.mapInPandas(_matcher([r[0] for r in own.collect()], limit), "normalized string, row_id long")
+        own = queries.where(F.pmod(F.xxhash64("normalized"), F.lit(blocks)) == part)
+        matches = ordered.mapInPandas(_try_all([r[0] for r in own.collect()], limit), "normalized string, row_id long")
         found = matches if found is None else found.unionAll(matches)
+    return found
+
+
+def _first_matches(found: DataFrame, limit: int) -> DataFrame:
     w = Window.partitionBy("normalized").orderBy("row_id")
     return (found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= limit)
             .select("normalized", "rank", "row_id"))
 
 
+def match_queries(catalog: DataFrame, queries: DataFrame, limit: int = DEFAULT_LIMIT,
+                  block: int = QUERY_BLOCK, common: int = COMMON_ROWS) -> DataFrame:
+    """``(normalized, rank, row_id)`` for up to ``limit`` matches per distinct query.
+
+    ``queries`` has a column ``normalized`` (already trimmed and lower-cased).
+    Patterns whose required text stands in more than ``common`` rows are tried on the whole
+    catalog; about ``block`` of these at a time pass through the Spark driver.
+    """
+    tasks = 2 * catalog.sparkSession.sparkContext.defaultParallelism
+    # ``entry`` tells catalog rows of equal ``row_id`` apart.
+    names = kept(_names(catalog).repartition(tasks).withColumn("entry", F.monotonically_increasing_id()))
+    letters = [r[0] for r in names.select(F.concat_ws("", "kepler", "kepoi").alias("text")).where("text != ''").select(
+        F.explode(F.expr("transform(sequence(1, length(text)), i -> substring(text, i, 1))"))
+    ).distinct().limit(MOST_LETTERS + 1).collect()]
+    wanted = kept(queries.select("normalized").where("normalized != ''").distinct().mapInPandas(
+        _split_queries(letters if len(letters) <= MOST_LETTERS else []), "normalized string, piece string, whole boolean"))
+    asked = wanted.where("piece IS NOT NULL").groupBy("piece").agg(F.max("whole").alias("whole"))
+    holders = kept(names.select("row_id", "entry", F.explode(F.expr(PIECES)).alias("piece")).join(asked, "piece"))
+    found = holders.where("whole").select(F.col("piece").alias("normalized"), "row_id")
+
+    patterns = wanted.where("NOT whole").select("normalized", "piece")
+    sizes = holders.groupBy("piece").agg(F.count(F.lit(1)).alias("rows"))
+    hard = kept(patterns.join(sizes, "piece", "left").groupBy("normalized").agg(
+        F.count("piece").alias("pieces"), F.sum("rows").alias("rows"))
+        .where((F.col("pieces") == 0) | (F.col("rows") > common)).select("normalized"))
+    candidates = (patterns.join(hard, "normalized", "left_anti").join(holders, "piece")
+                  .select("normalized", "row_id", "entry").distinct().join(names, ["row_id", "entry"])
+                  .repartition("normalized").sortWithinPartitions("normalized"))
+    found = found.unionAll(candidates.mapInPandas(_try_candidates, "normalized string, row_id long"))
+    rest = _search_all(names, hard, limit, block)
+    return _first_matches(found if rest is None else found.unionAll(rest), limit)
+
+
 def search_requests(catalog: DataFrame, requests: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """``(request_id, normalized, rank, row_id)`` for each request's matches."""
     req = requests.select("request_id", normalize_query(F.col("query")).alias("normalized"))
@@ -102,8 +191,10 @@ def search_catalog(catalog: DataFrame, query: str | None, limit: int = DEFAULT_L
     spark = catalog.sparkSession
     q = spark.createDataFrame([(query,)], "query string").select(
         normalize_query(F.col("query")).alias("normalized"))
-    matches = match_queries(catalog, q, limit)
-    return matches.join(catalog, "row_id").select(
+    found = _search_all(_names(catalog), q.where("normalized != ''"), limit, QUERY_BLOCK)
+    if found is None:  # nothing is asked for
+        found = q.select("normalized", F.lit(None).cast("long").alias("row_id")).limit(0)
+    return _first_matches(found, limit).join(catalog, "row_id").select(
         "rank", "row_id", "kepid", "kepoi_name", "kepler_name", "koi_disposition")
 
 

@@ -192,7 +192,7 @@ def test_parse_star_id_edge_cases(spark):
 
 
 def test_literal_and_regex_paths_agree(spark):
-    # Made-up catalog and queries: literal queries take the automaton path.
+    # Made-up catalog and queries: literal queries are looked up as pieces of the names.
     rows = [(i, i, f"K{i:05d}.0{i % 3 + 1}", f"Kepler-{i % 40} {'bcd'[i % 3]}" if i % 4 else None, "CONFIRMED")
             for i in range(1, 300)]
     catalog = spark.createDataFrame(rows, "row_id long, kepid long, kepoi_name string, "
@@ -208,3 +208,34 @@ def test_literal_and_regex_paths_agree(spark):
     pdf = catalog.toPandas()
     for a in literal:
         assert [rid for _, rid in sorted(got.get(a, []))] == _python_search(pdf, a)
+
+
+def test_patterns_are_tried_only_where_their_text_stands(spark, monkeypatch):
+    # Made-up names and queries for the test; one query is longer than the pieces that are joined.
+    long_name = "Kepler-1 and a very long remark on it"
+    rows = [(i, i, f"K{i:05d}.0{i % 3 + 1}", long_name if i == 7 else f"Kepler-{i % 90} \u00e9" if i % 4 else None, None)
+            for i in range(1, 300)]
+    catalog = spark.createDataFrame(rows, "row_id long, kepid long, kepoi_name string, "
+                                          "kepler_name string, koi_disposition string")
+    asked = ["k.0012.01", "k00.12.02", "kepler-1. \\w", "k0001..3", "^k00.*9\\.01$", "r-3+ .", "kepler-8?9", "1 \\w$",
+             long_name.lower(), "remark on .t", "k0{3}12", "(k|x)00012", "[0-9]99", "\\d\\d\\d7", "b$", "*b", "a{2,1}", "."]
+    q = spark.createDataFrame([(x,) for x in asked], "normalized string")
+    pdf = catalog.toPandas()
+    expected = sorted((x, rank, row_id) for x in asked for rank, row_id in enumerate(_python_search(pdf, x), 1))
+    assert sorted(map(tuple, cat.match_queries(catalog, q).collect())) == expected
+    assert sorted(map(tuple, cat.match_queries(catalog, q, block=3, common=0).collect())) == expected
+
+    passes = []
+    search_all = cat._search_all
+    monkeypatch.setattr(cat, "_search_all", lambda names, queries, *rest: (
+        passes.append({r[0] for r in queries.collect()}), search_all(names, queries, *rest))[1])
+    cat.match_queries(catalog, q)
+    assert passes == [{"k0{3}12", "(k|x)00012", "[0-9]99", "."}]
+
+
+def test_required_pieces():
+    assert cat.required_pieces("kepler-12 \\w", ["a", "b"]) == ["kepler-12 "]
+    assert cat.required_pieces("k12.68.03", ["1", "."]) == ["k12168", "k12.68"]
+    assert cat.required_pieces("k12.68.03", []) == ["k12"]
+    assert cat.required_pieces("ab*c\\.d?", ["x"]) == ["c."]
+    assert cat.required_pieces("ab|cd", ["x"]) == cat.required_pieces("\\w+", ["x"]) == []
