@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starflux.operators import ranking, signals, sky, transits
 
@@ -113,3 +114,12 @@ def test_crossmatch_at_the_poles_and_the_end_of_the_scale(spark):
     assert got[1, 10] == (pytest.approx(0.001, abs=1e-6), True)
     assert got[2, 21] == (pytest.approx(30, abs=1e-5), False)
     assert got[3, 31][0] == pytest.approx(50, abs=1e-3)
+
+
+def test_period_search_folds_every_curve_once(spark):
+    # Made-up curve for the test.
+    curve = spark.range(40).select(F.lit(1).cast("long").alias("upload_id"), F.lit(1).cast("long").alias("curve_id"),
+                                   F.col("id").alias("seq"), (F.col("id") / 4).alias("time"),
+                                   (1 + F.col("id") % 7).cast("double").alias("flux"), F.col("id").alias("pos"))
+    plan = signals.period_search(curve)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapGroupsInPandas") <= 1
