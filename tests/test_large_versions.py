@@ -111,3 +111,19 @@ def test_curve_gaps_match_sql_in_any_blocks(spark, duck):
     assert_same(spark_pdf(regular), duck.execute(curve_sql.CURVE_GAPS_SQL).df(), ["upload_id", "gap_no"])
     spread = curves.curve_gaps(pts, block_rows=50)
     assert _rows(regular) == _rows(spread)
+
+
+def test_levels_of_tied_values_come_from_one_count(spark):
+    rng = np.random.default_rng(8)
+    fluxes = {1: rng.integers(0, 9, 2500) / 4, 2: 5000 + rng.normal(size=2501), 3: [2.0] * 12, 4: [1.0, 3.0], 5: rng.normal(size=301)}
+    clean = spark.createDataFrame([(k, float(v)) for k, f in fluxes.items() for v in f], "upload_id long, flux double")
+    for q in (0.5, 0.8, 1.0):
+        levels = transits.version_levels(clean, q)
+        got = {r["upload_id"]: r for r in levels.collect()}
+        for k, f in fluxes.items():
+            upper = np.sort(f)[np.sort(f) >= got[k]["upper_q"]]
+            assert (got[k]["n"], got[k]["baseline"]) == (len(f), np.median(upper))
+            assert got[k]["upper_q"] == pytest.approx(np.quantile(f, q), rel=1e-12)
+            assert got[k]["noise"] == pytest.approx(max(np.std(upper), 1e-6), rel=1e-9)
+    # One sketch finds the values to count: the points are not gone through again for the median.
+    assert levels._jdf.queryExecution().optimizedPlan().toString().count("percentile_approx(") == 1
