@@ -124,6 +124,16 @@ def _try_all(patterns: list[str], limit: int):
     return match
 
 
+def _holders(names: DataFrame, asked: DataFrame) -> DataFrame:
+    """``asked`` pieces with the names that hold them.
+
+    A name has about a hundred pieces, which Spark does not reckon with: it would take them for a small
+    table and broadcast them all.
+    """
+    pieces = names.select("row_id", "entry", F.explode(F.expr(PIECES)).alias("piece"))
+    return pieces.join(asked.hint("merge"), "piece")
+
+
 def _names(catalog: DataFrame) -> DataFrame:
     return catalog.select("row_id", F.lower("kepler_name").alias("kepler"), F.lower("kepoi_name").alias("kepoi"))
 
@@ -163,7 +173,7 @@ def match_queries(catalog: DataFrame, queries: DataFrame, limit: int = DEFAULT_L
     wanted = kept(queries.select("normalized").where("normalized != ''").distinct().mapInPandas(
         _split_queries(letters if len(letters) <= MOST_LETTERS else []), "normalized string, piece string, whole boolean"))
     asked = wanted.where("piece IS NOT NULL").groupBy("piece").agg(F.max("whole").alias("whole"))
-    holders = kept(names.select("row_id", "entry", F.explode(F.expr(PIECES)).alias("piece")).join(asked, "piece"))
+    holders = kept(_holders(names, asked))
     found = holders.where("whole").select(F.col("piece").alias("normalized"), "row_id")
 
     patterns = wanted.where("NOT whole").select("normalized", "piece")

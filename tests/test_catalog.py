@@ -233,6 +233,15 @@ def test_patterns_are_tried_only_where_their_text_stands(spark, monkeypatch):
     assert passes == [{"k0{3}12", "(k|x)00012", "[0-9]99", "."}]
 
 
+def test_pieces_of_names_are_not_broadcast(spark):
+    # Made-up names for the test.
+    names = spark.createDataFrame([(1, 1, "kepler-1 b", "k00001.01")], "row_id long, entry long, kepler string, kepoi string")
+    asked = spark.createDataFrame([("kepler-1", True), ("k0", True), ("zzz", True)], "piece string, whole boolean")
+    holders = cat._holders(names, asked)
+    assert "Broadcast" not in holders._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["piece"] for r in holders.collect()) == ["k0", "kepler-1"]
+
+
 def test_required_pieces():
     assert cat.required_pieces("kepler-12 \\w", ["a", "b"]) == ["kepler-12 "]
     assert cat.required_pieces("k12.68.03", ["1", "."]) == ["k12168", "k12.68"]
