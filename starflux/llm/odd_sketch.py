@@ -8,8 +8,9 @@ cannot rule out are compared by their full shingle sets.
 
 Pairs inside a band are not listed. Each text is first compared with the hubs of its
 bands only, those that share most bands with others: where texts were copied from one
-original, this is it. What that leaves apart is then compared across the groups found
-so far, so a large group of near copies takes few comparisons per text.
+original, this is it. The few texts that this leaves outside the group of a hub then
+meet the other texts of their bands block by block: an index of the block's shingles
+finds all similar sets at once, and one link per group is kept.
 Equal sets count as one text throughout.
 """
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starflux.llm.common import checkpointed, find_words, id_texts, text_bytes
 from starflux.llm.hashing import hash_shingles, hash_words
-from starflux.llm.repeats import whole_texts
+from starflux.llm.repeats import spread, whole_texts
 from starflux.llm.rolling import mixed
 from starflux.llm.simhash import components
 from starflux.sources.tables import read_table
@@ -230,8 +231,8 @@ def similar_documents(documents: DataFrame, width: int = 5, similarity: float =
     links = checkpointed(_confirmed(nearest, texts, buckets, width, similarity))
     groups = _grouped(sketches, links)
     further = _apart(pairs.drop("hub").join(nearest.hint("merge"), ["a", "b"], "left_anti"), groups)
-    across = _likely(_across(members, groups, sketches, texts, width, similarity), sketches, similarity)
-    links = links.union(_confirmed(further.union(across), texts, buckets, width, similarity))
+    links = links.union(_confirmed(further, texts, buckets, width, similarity))
+    links = links.union(_across(members, groups, sketches, texts, width, similarity))
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     rooted = contents.join(components(links).toDF("node", "group").hint("merge"), "node", "left")
     found = marked.select("doc_id", "n_shingles", "content").join(rooted.hint("merge"), "content", "left")
@@ -246,30 +247,64 @@ def _own_shingles(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     return alone.groupBy("node").agg(F.count(F.lit(1)).alias("own"))
 
 
+def _links_between_groups(percent: int):
+    """Links from the ``outside`` texts of a tile to its other texts, as few as join the same groups."""
+    def work(tile: pa.Table) -> pa.Table:
+        batch = tile.combine_chunks()
+        node, group, outside = (batch[c].to_numpy() for c in ("node", "group", "outside"))
+        sets = [s.values.to_numpy() for s in batch["shingles"]]
+        size = np.array([len(s) for s in sets])
+        inside = np.flatnonzero(~outside)
+        shingles, owner = np.concatenate([sets[i] for i in inside]), np.repeat(inside, size[inside])
+        order = np.argsort(shingles)
+        shingles, owner = shingles[order], owner[order]
+        left, right = [], []
+        for row in np.flatnonzero(outside):
+            first = np.searchsorted(shingles, sets[row])
+            count = np.searchsorted(shingles, sets[row], "right") - first
+            both = np.bincount(owner[spread(first, count)], minlength=len(node))
+            similar = np.flatnonzero(~outside & (group != group[row]) & (100 * both >= percent * (size[row] + size - both)))
+            joined, at = np.unique(group[similar], return_index=True)
+            left += [node[row]] * len(at)
+            right += node[similar[at]].tolist()
+            group = np.where(np.isin(group, joined), group[row], group)
+        return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+    return work
+
+
 def _across(members: DataFrame, groups: DataFrame, sketches: DataFrame, texts: DataFrame, width: int,
             similarity: float) -> DataFrame:
-    """Pairs that share a band but are in different groups, none of them the band's hub.
+    """Links between texts that share a band but are in different groups, none of them the band's hub.
 
-    A shingle that only one text has is missing in every partner, which bounds the
-    similarity. Most texts far from their hub are ruled out by that alone.
+    One text of each such pair is outside the group of the hub. These texts are few; a
+    block of them and a block of texts they share bands with form a tile, to which each
+    set is sent once. A shingle that only one text has is missing in every partner, which
+    bounds the similarity. Most texts far from their hub are ruled out by that alone.
     """
     grouped = members.join(groups.hint("merge"), "node")
     mixed_bands = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     grouped = checkpointed(grouped.join(mixed_bands.select("band").hint("merge"), "band"))
     own = _own_shingles(grouped.select("node").distinct(), texts, width)
-    sized = checkpointed(sketches.select("node", "n_shingles").join(own.hint("merge"), "node", "left")
-                         .select("node", "n_shingles", F.coalesce("own", F.lit(0)).alias("own"))
-                         .where(F.col("own") <= (1 - similarity) * F.col("n_shingles")))
-    able = grouped.where("node != hub.node").join(sized.hint("merge"), "node")
+    sized = (sketches.select("node", "n_shingles").join(own.hint("merge"), "node", "left")
+             .where(F.coalesce("own", F.lit(0)) <= (1 - similarity) * F.col("n_shingles")).select("node"))
     home = groups.select(F.col("node").alias("hub_node"), F.col("group").alias("home"))
-    strangers = (able.withColumn("hub_node", F.col("hub.node")).join(home.hint("merge"), "hub_node")
-                 .where("group != home").select("band", F.struct("node", "group", "n_shingles", "own").alias("x")))
-    others = able.select("band", F.struct("node", "group", "n_shingles", "own").alias("y"))
-    differing = (1 - similarity) / (1 + similarity) * (F.col("x.n_shingles") + F.col("y.n_shingles")) + 1e-6
-    longer = F.col("x.n_shingles") - F.col("y.n_shingles")
-    possible = (2 * F.col("x.own") - longer <= differing) & (2 * F.col("y.own") + longer <= differing)
-    return (strangers.join(others.hint("merge"), "band").where((F.col("x.group") != F.col("y.group")) & possible)
-            .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
+    able = checkpointed(grouped.where("node != hub.node").join(sized.hint("merge"), "node")
+                        .withColumn("hub_node", F.col("hub.node")).join(home.hint("merge"), "hub_node")
+                        .select("band", "node", "hub", "group", (F.col("group") != F.col("home")).alias("outside")))
+    strangers = able.where("outside")
+    asking = checkpointed(strangers.select("node", "group").distinct()
+                          .join(_buckets(strangers, sketches).hint("merge"), "node").withColumnRenamed("bucket", "block"))
+    blocks = (strangers.join(asking.select("node", "block").hint("merge"), "node").groupBy("band", "block")
+              .agg(F.min("group").alias("low"), F.max("group").alias("high")))
+    asked = (able.select("band", "node", "group").join(blocks.hint("merge"), "band")
+             .where("low != group OR high != group").select("block", "node", "group").distinct())
+    asked = checkpointed(asked.join(_buckets(able, sketches).hint("merge"), "node"))
+    asking = asking.join(asked.select("block", "bucket").distinct().hint("merge"), "block")
+    sent = checkpointed(asked.withColumn("outside", F.lit(False)).unionByName(asking.withColumn("outside", F.lit(True))))
+    sets = (texts.join(sent.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+            .mapInArrow(_set_rows(width), "node long, shingles array<long>"))
+    return (sent.join(sets.hint("merge"), "node").groupBy("block", "bucket")
+            .applyInArrow(_links_between_groups(round(100 * similarity)), "a long, b long"))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

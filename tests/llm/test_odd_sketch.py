@@ -3,6 +3,7 @@
 import random
 import re
 
+from starflux.llm import odd_sketch
 from starflux.llm.odd_sketch import most_odd_bits, similar_documents
 from tests.llm.conftest import ODD_TEXTS, prose
 
@@ -61,6 +62,24 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert len({c for _, c in wanted.values()}) < len(wanted) - 60
 
 
+def test_texts_outside_a_large_group_are_linked_to_it_once(spark, monkeypatch):
+    rng = random.Random(3)
+    base = prose(rng, 150)
+    later = edited(rng, base, 3)
+    copies = [edited(rng, text, edits) for text, edits in ((base, 1), (later, 1), (later, 2)) for _ in range(60)]
+    texts = dict(enumerate([base, *copies]))
+    links = []
+
+    def components(edges):
+        links.append(edges.distinct().count())
+        return found_components(edges)
+
+    found_components = odd_sketch.components
+    monkeypatch.setattr(odd_sketch, "components", components)
+    assert groups(spark, texts, 4) == expected(texts, 4)
+    assert links[0] < 2 * len(texts)
+
+
 def test_empty_table_and_sketch_limit(spark):
     assert not similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect()
     assert most_odd_bits(1.0) == 0 < most_odd_bits(0.9) < most_odd_bits(0.8) < 512
